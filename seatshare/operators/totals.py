@@ -26,9 +26,11 @@ def attach_group_aggregates(
     and rows with a missing key still see the total of their group.
     """
     if not keys:
-        totals = df.agg(*[expr.alias(name) for name, expr in aggregates.items()])
-        # Exactly one row: a broadcast of it is bounded by construction.
-        return df.crossJoin(F.broadcast(totals))
+        # A whole-table aggregate is a scalar subquery: computed once, with
+        # partial aggregation, and read by every row as a constant.
+        packed = df.agg(F.struct(*[expr.alias(name) for name, expr in aggregates.items()]).alias("__t"))
+        scalar = packed.scalar()
+        return df.withColumns({name: scalar.getField(name) for name in aggregates})
     aliases = {k: f"__grp_{i}" for i, k in enumerate(keys)}
     totals = df.groupBy(*[F.col(k).alias(aliases[k]) for k in keys]).agg(
         *[expr.alias(name) for name, expr in aggregates.items()]
