@@ -29,10 +29,12 @@ from seatshare.functions.columns import (
 from seatshare.operators.ranking import number_rows
 from seatshare.operators.reshape import explode_pieces, unpivot_columns
 from seatshare.operators.totals import attach_group_aggregates, attach_group_sum
+from seatshare.sources.csvio import read_csv
 from seatshare.sources.tables import load
 
 ESTIMATE_COLUMNS = ["est_2000", "est_2010", "est_2017"]
 ID_COLUMNS = ["polity", "county", "municipality"]
+ESTIMATES_TEXT_SCHEMA = ", ".join(f"{c} string" for c in ID_COLUMNS + ESTIMATE_COLUMNS)
 # Estimate year used for the current population.
 CURRENT_YEAR = "2017"
 # Outlier threshold for chart labels.
@@ -51,6 +53,15 @@ def estimates_long(estimates: DataFrame) -> DataFrame:
     )
 
 
+def estimates_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Long typed estimates from CSV files of the wide table.
+
+    Every column is read as text (``NA`` is null, nothing trimmed, CRLF or LF
+    line ends), then unpivoted and parsed as in ``estimates_long``.
+    """
+    return estimates_long(read_csv(spark, path, ESTIMATES_TEXT_SCHEMA))
+
+
 def tidy_population(estimates: DataFrame, year: str = CURRENT_YEAR) -> DataFrame:
     """Complete rows only, lowercased, for one estimate year.
 
