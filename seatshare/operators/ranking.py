@@ -14,7 +14,10 @@ a bucket and ties are broken there by the remaining sort keys: the result is
 the same as a single window's ``row_number``.
 
 The bucket bounds come from exact aggregates, so a recomputed stage after a
-lost executor yields the same buckets and the same numbers.
+lost executor yields the same buckets and the same numbers.  The sort key must
+itself be deterministic: a key built from a floating-point sum of many rows
+may differ in its last bit between two computations, so callers sum such keys
+exactly (in decimal) first.
 """
 
 from __future__ import annotations
@@ -56,9 +59,12 @@ def number_rows(
     span = F.col("__rk_hi") - F.col("__rk_lo")
     slot = F.when(
         span > 0,
-        F.least(
-            F.floor((F.col("__rk_key") - F.col("__rk_lo")) / span * buckets),
-            F.lit(buckets - 1),
+        F.greatest(
+            F.least(
+                F.floor((F.col("__rk_key") - F.col("__rk_lo")) / span * buckets),
+                F.lit(buckets - 1),
+            ),
+            F.lit(0),
         ),
     ).otherwise(F.lit(0))
     work = work.withColumn(

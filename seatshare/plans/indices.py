@@ -113,8 +113,12 @@ def index_global_rank(rows: DataFrame) -> DataFrame:
 def unit_order_by_index(rows: DataFrame) -> DataFrame:
     """Mean and median house index per unit with chart positions in the polity."""
     vals = rows.where(F.col("rep_index").isNotNull())
+    # The mean is summed in decimal so it is the same whatever order the rows
+    # arrive in; a floating-point sum can differ in its last bit between two
+    # computations of the same plan, and the positions must agree with it.
     per_unit = vals.groupBy("polity", "state").agg(
-        F.avg("rep_index").alias("mean_index"), F.median("rep_index").alias("median_index")
+        F.avg(F.col("rep_index").cast("decimal(38,18)")).cast("double").alias("mean_index"),
+        F.median("rep_index").alias("median_index"),
     )
     out = number_rows(per_unit, ["polity"], "mean_index", False, [F.asc("state")], "pos_mean")
     out = number_rows(out, ["polity"], "median_index", False, [F.asc("state")], "pos_median")
