@@ -40,7 +40,7 @@ CURRENT_YEAR = "2017"
 # Outlier threshold for chart labels.
 LABEL_THRESHOLD = 20
 # Ward notes and other parenthesised parts, with the white space before them.
-PARENTHETICAL = r"\s*\([^)]+\)"
+PARENTHETICAL = r"\s*\([^)]*\)"
 
 
 def estimates_long(estimates: DataFrame) -> DataFrame:
