@@ -33,6 +33,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if abs(v) < 1e-12:
+            return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
@@ -47,7 +49,11 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(df: DataFrame, sql: str, data_dir: str) -> int:
-    """Both sides hold the same multiset of rows (floats to 9 significant digits)."""
+    """Both sides hold the same multiset of rows.
+
+    Floats are compared to 9 significant digits, and magnitudes below 1e-12
+    count as zero: two correct evaluation orders differ by rounding noise.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, data_dir)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
