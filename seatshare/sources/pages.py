@@ -58,7 +58,8 @@ def fetches_per_url(pages: DataFrame) -> DataFrame:
     body = pages.select(F.col("page_id").alias("__pid"), "fetched_at", "html")
     joined = best.join(body, F.col("__winner") == F.col("__pid"), "left")
     return joined.select(
-        "url", F.col("__pid").alias("page_id"), "fetched_at", "html", F.col("n_fetches").cast("bigint")
+        "url", F.col("__pid").alias("page_id"), F.col("fetched_at").cast("timestamp").alias("fetched_at"), "html",
+        F.col("n_fetches").cast("bigint"),
     )
 
 
