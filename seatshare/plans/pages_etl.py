@@ -35,7 +35,7 @@ from seatshare.sources.pages import (
     table_rows,
     url_polity,
 )
-from seatshare.sources.tables import fresh_output_folder, load
+from seatshare.sources.tables import cut_lineage, fresh_output_folder, load
 
 WIKITABLE = "table.wikitable"
 HEADLINE = ".mw-headline"
@@ -92,7 +92,8 @@ def _page_polity(pages: DataFrame) -> DataFrame:
 def population_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(population, subgroup)`` panels from historical population pages."""
     current = current_pages(pages, "Historical_population")
-    parsed = parse_pages(current, [], WIKITABLE)
+    # Both panels come from one parse of each page.
+    parsed = cut_lineage(parse_pages(current, [], WIKITABLE))
     polity = _page_polity(current)
     population = census_table_values(parsed, polity, POPULATION_TABLES, "population")
     subgroup = census_table_values(parsed, polity, (SUBGROUP_TABLE,), "subgroup_pop")
@@ -129,7 +130,8 @@ def seat_table(pages: DataFrame, codes: DataFrame) -> DataFrame:
 def roster_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(roster_rows, county_headings)`` from house member pages."""
     current = current_pages(pages, "House_members")
-    parsed = parse_pages(current, [HEADLINE], WIKITABLE)
+    # Table counts, rows and headlines all come from one parse of each page.
+    parsed = cut_lineage(parse_pages(current, [HEADLINE], WIKITABLE))
     polity = _page_polity(current)
     counts = table_counts(parsed).withColumn("__counties", F.col("n_tables") - ROSTER_TABLE_OFFSET)
     rows = table_rows(parsed).where(
@@ -165,7 +167,8 @@ def infobox_pairs(current: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.regexp_extract("url", INFOBOX_URL, 1).alias("polity"),
         F.regexp_extract("url", INFOBOX_URL, 2).cast("int").alias("sd_id"),
     )
-    parsed = parse_pages(boxes.select("page_id", "html"), [INFO_TITLE, INFO_CONTENT], None)
+    # Cell counts, titles and contents all come from one parse of each page.
+    parsed = cut_lineage(parse_pages(boxes.select("page_id", "html"), [INFO_TITLE, INFO_CONTENT], None))
     nodes = parsed.where(F.col("kind") == "node")
     per_page = nodes.groupBy("page_id").agg(
         F.count_if(F.col("selector") == INFO_TITLE).alias("n_titles"),
@@ -258,11 +261,6 @@ def census_etl_from_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     population, subgroup = population_tables(pages)
     seats = seat_table(pages, load(spark, data_dir, "unit_codes"))
     folder = fresh_output_folder(spark, "census_etl")
-    # Written tables cut the lineage: the CSVs and the result reuse one parse.
-    population.write.mode("overwrite").parquet(f"{folder}/_population")
-    subgroup.write.mode("overwrite").parquet(f"{folder}/_subgroup")
-    population = spark.read.parquet(f"{folder}/_population")
-    subgroup = spark.read.parquet(f"{folder}/_subgroup")
     census = census_panel(population, subgroup)
     write_csv(population, f"{folder}/population")
     write_csv(subgroup, f"{folder}/subgroup")
@@ -285,9 +283,7 @@ def roster_etl_from_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """House member pages to the normalized roster, written as CSV."""
     roster, headings = roster_tables(_pages(spark, data_dir))
     folder = fresh_output_folder(spark, "roster_etl")
-    roster.write.mode("overwrite").parquet(f"{folder}/_rows")
-    headings.write.mode("overwrite").parquet(f"{folder}/_headings")
-    normalized = normalize_roster(spark.read.parquet(f"{folder}/_rows"), spark.read.parquet(f"{folder}/_headings"))
+    normalized = normalize_roster(roster, headings)
     write_csv(normalized, f"{folder}/roster")
     return normalized
 
@@ -307,8 +303,7 @@ def crosswalk_etl_from_pages_job(spark: SparkSession, data_dir: str) -> DataFram
     wanted = latest_fetches(pages.join(urls.select(F.col("sd_url").alias("url")), "url", "left_semi"))
     facts, mismatches = infobox_pairs(wanted)
     folder = fresh_output_folder(spark, "crosswalk_etl")
-    facts.write.mode("overwrite").parquet(f"{folder}/_facts")
-    crosswalk = crosswalk_from_facts(spark.read.parquet(f"{folder}/_facts"))
+    crosswalk = crosswalk_from_facts(facts)
     write_csv(mismatches, f"{folder}/mismatched_pages")
     write_csv(crosswalk, f"{folder}/crosswalk")
     return crosswalk

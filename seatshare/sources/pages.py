@@ -107,6 +107,10 @@ def parse_pages(
                     add(int(pid), "tables", table_sel, n_tables, None, None, None)
                     for t_idx, r_idx, cells in rows:
                         add(int(pid), "row", table_sel, t_idx, r_idx, None, cells)
+            if not out["page_id"]:
+                # An empty frame would carry float columns that Arrow cannot
+                # turn into the list of cells.
+                continue
             frame = pd.DataFrame(out)
             frame["node_idx"] = frame["node_idx"].astype("Int32")
             frame["row_idx"] = frame["row_idx"].astype("Int32")

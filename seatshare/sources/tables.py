@@ -49,3 +49,14 @@ def fresh_output_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` inside the shared folder."""
     base = shared_folder(spark)
     return f"{base}/seatshare-out/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared folder and read it from there.
+
+    Used where an expensive stage (parsing pages) feeds several branches of a
+    plan: each branch would otherwise recompute it.  The checkpoint is
+    reliable, so a lost executor rereads the files instead of reparsing.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
