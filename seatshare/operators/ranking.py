@@ -4,20 +4,26 @@
 single task; an unpartitioned window sorts the whole table in one task.  When
 one group holds a large share of all rows that task becomes the bottleneck.
 
-Here each row first gets a value bucket: the group's exact minimum and maximum
-of the primary sort key split its range into ``buckets`` equal slices, and
-nulls go to a final bucket.  Rows are numbered inside ``(group, bucket)``,
-which spreads one hot group over many tasks.  Bucket sizes are counted (a
-small table of at most ``buckets + 1`` rows per group), turned into running
-offsets and added back.  Buckets follow the primary key, so equal keys share
-a bucket and ties are broken there by the remaining sort keys: the result is
-the same as a single window's ``row_number``.
-
-The bucket bounds come from exact aggregates, so a recomputed stage after a
-lost executor yields the same buckets and the same numbers.  The sort key must
-itself be deterministic: a key built from a floating-point sum of many rows
-may differ in its last bit between two computations, so callers sum such keys
-exactly (in decimal) first.
+Here each row first gets a value bucket computed from its own sort key alone:
+the sign, the binary exponent and one of ``slices`` equal slices of the
+octave (so about ``slices`` buckets per doubling of the value).  The bucket
+is exactly monotone in the key, because the exponent from ``log2`` is
+corrected with exact comparisons against powers of two, and dividing by a
+power of two is exact.  Nulls go to a final bucket.  Rows are numbered inside
+``(group, bucket)``, which spreads one hot group over many tasks.  Bucket sizes
+are then counted (one small row per used bucket), turned into running offsets
+and added back.  Equal keys share a bucket and ties are broken there by the
+remaining sort keys, so the result equals a single window's ``row_number``.
+
+The buckets need no aggregate over the input, so the input plan is evaluated
+twice (numbering and bucket sizes) rather than once more for a range.  A
+recomputed stage after a lost executor yields the same buckets and the same
+numbers.  The sort key must itself be deterministic: a key built from a
+floating-point sum of many rows may differ in its last bit between two
+computations, so callers sum such keys exactly (in decimal) first.
+
+Rows with exactly equal keys stay in one bucket; a group dominated by one key
+value is numbered by one task per such value.
 """
 
 from __future__ import annotations
@@ -25,9 +31,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatshare.operators.totals import attach_group_aggregates
+# Slices per octave of the key's magnitude.
+DEFAULT_SLICES = 16
+# Largest binary exponent of a double (and one past the smallest, subnormals included).
+_EXP_SPAN = 1100
+_INF_BUCKET = 10_000_000
+_NAN_BUCKET = _INF_BUCKET + 1
+_NULL_BUCKET = _INF_BUCKET + 2
 
-DEFAULT_BUCKETS = 64
+
+def _magnitude_bucket(a: Column, slices: int) -> Column:
+    """Bucket of a finite, positive double: binary exponent and slice of the octave."""
+    two = F.lit(2.0)
+    guess = F.floor(F.log2(a))
+    exp = (
+        F.when(F.pow(two, guess) > a, guess - 1)
+        .when(F.pow(two, guess + 1) <= a, guess + 1)
+        .otherwise(guess)
+    )
+    mantissa = a / F.pow(two, exp)  # in [1, 2), exact
+    slot = F.least(F.floor((mantissa - 1) * slices), F.lit(slices - 1))
+    return (exp + _EXP_SPAN) * slices + slot + 1
+
+
+def value_bucket(key: Column, slices: int = DEFAULT_SLICES) -> Column:
+    """Monotone bucket of a numeric key in ascending order (NaN above all numbers, null last)."""
+    x = key.cast("double")
+    mag = _magnitude_bucket(F.abs(x), slices)
+    return (
+        F.when(x.isNull(), F.lit(_NULL_BUCKET))
+        .when(F.isnan(x), F.lit(_NAN_BUCKET))
+        .when(x == float("inf"), F.lit(_INF_BUCKET))
+        .when(x == float("-inf"), F.lit(-_INF_BUCKET))
+        .when(x == 0, F.lit(0))
+        .when(x > 0, mag)
+        .otherwise(-mag)
+        .cast("bigint")
+    )
 
 
 def number_rows(
@@ -37,7 +77,7 @@ def number_rows(
     descending: bool,
     tiebreak: list[Column],
     name: str,
-    buckets: int = DEFAULT_BUCKETS,
+    slices: int = DEFAULT_SLICES,
     dtype: str = "int",
 ) -> DataFrame:
     """Number rows from 1 within each ``partition_by`` group.
@@ -47,39 +87,17 @@ def number_rows(
     type ``dtype`` (``"bigint"`` for groups beyond two billion rows).
     """
     k = F.col(key) if isinstance(key, str) else key
-    signed = k.cast("double")
+    bucket = value_bucket(k, slices)
     if descending:
-        signed = -signed
-    work = df.withColumn("__rk_key", signed)
-    work = attach_group_aggregates(
-        work,
-        partition_by,
-        {"__rk_lo": F.min("__rk_key"), "__rk_hi": F.max("__rk_key")},
-    )
-    span = F.col("__rk_hi") - F.col("__rk_lo")
-    slot = F.when(
-        span > 0,
-        F.greatest(
-            F.least(
-                F.floor((F.col("__rk_key") - F.col("__rk_lo")) / span * buckets),
-                F.lit(buckets - 1),
-            ),
-            F.lit(0),
-        ),
-    ).otherwise(F.lit(0))
-    work = work.withColumn(
-        "__rk_bucket",
-        F.when(F.col("__rk_key").isNull(), F.lit(buckets)).otherwise(slot).cast("int"),
-    ).drop("__rk_lo", "__rk_hi")
-
-    inner = Window.partitionBy(*partition_by, "__rk_bucket").orderBy(
-        F.asc_nulls_last("__rk_key"), *tiebreak
-    )
+        # Reverse the number order but keep nulls last.
+        bucket = F.when(k.isNull(), bucket).otherwise(-bucket)
+    work = df.withColumns({"__rk_bucket": bucket, "__rk_key": k})
+
+    key_order = F.desc_nulls_last("__rk_key") if descending else F.asc_nulls_last("__rk_key")
+    inner = Window.partitionBy(*partition_by, "__rk_bucket").orderBy(key_order, *tiebreak)
     work = work.withColumn("__rk_local", F.row_number().over(inner))
 
-    sizes = work.groupBy(*partition_by, "__rk_bucket").agg(
-        F.count(F.lit(1)).alias("__rk_size")
-    )
+    sizes = work.groupBy(*partition_by, "__rk_bucket").agg(F.count(F.lit(1)).alias("__rk_size"))
     running = Window.partitionBy(*partition_by).orderBy("__rk_bucket")
     offsets = sizes.withColumn(
         "__rk_offset",
@@ -96,7 +114,8 @@ def number_rows(
         e = F.col(c).eqNullSafe(F.col(f"__rk_j{i}"))
         cond = e if cond is None else cond & e
     if not partition_by:
-        # At most buckets + 1 rows: bounded, safe to broadcast.
+        # One row per used bucket: bounded by the bucket range (about 70,000
+        # rows at the default slices), safe to broadcast.
         renamed = F.broadcast(renamed)
     out = work.join(renamed, on=cond, how="inner")
     out = out.withColumn(name, (F.col("__rk_offset") + F.col("__rk_local")).cast(dtype))

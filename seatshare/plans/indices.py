@@ -17,7 +17,7 @@ from seatshare.functions.columns import log_band, log_ratio, plain_number, ratio
 from seatshare.operators.ranking import number_rows
 from seatshare.operators.totals import attach_group_aggregates, attach_group_count, attach_group_sum
 from seatshare.plans.seats import tidy_seat_panel
-from seatshare.sources.tables import load
+from seatshare.sources.tables import cut_lineage, load
 
 # Census years of the house report.
 REPORT_YEARS = (1800, 1870, 1940, 2010)
@@ -179,21 +179,26 @@ def index_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_quantiles(_rows(spark, data_dir))
 
 
+# The ranking jobs read their index table several times (numbering, bucket
+# sizes, group counts); it is written once to the shared folder so the input
+# tables are scanned once instead of once per reading.
+
+
 def index_global_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global rank of all unit-years by house index."""
-    return index_global_rank(_rows(spark, data_dir))
+    return index_global_rank(cut_lineage(_rows(spark, data_dir)))
 
 
 def unit_order_by_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart order of units by mean and median house index."""
-    return unit_order_by_index(_rows(spark, data_dir))
+    return unit_order_by_index(cut_lineage(_rows(spark, data_dir)))
 
 
 def senate_index_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senate-index ranking for 2010 with labels on the extremes."""
-    return senate_index_ranking(house_index_report_job(spark, data_dir))
+    return senate_index_ranking(cut_lineage(house_index_report_job(spark, data_dir)))
 
 
 def house_ranked_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """House index positions per polity and year for charts."""
-    return house_ranked_series(house_index_report_job(spark, data_dir))
+    return house_ranked_series(cut_lineage(house_index_report_job(spark, data_dir)))

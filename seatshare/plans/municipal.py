@@ -30,7 +30,7 @@ from seatshare.operators.ranking import number_rows
 from seatshare.operators.reshape import explode_pieces, unpivot_columns
 from seatshare.operators.totals import attach_group_aggregates, attach_group_sum
 from seatshare.sources.csvio import read_csv
-from seatshare.sources.tables import load
+from seatshare.sources.tables import cut_lineage, load
 
 ESTIMATE_COLUMNS = ["est_2000", "est_2010", "est_2017"]
 ID_COLUMNS = ["polity", "county", "municipality"]
@@ -187,4 +187,5 @@ def municipal_house_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipal_ranked_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart series of the municipal house index."""
-    return municipal_ranked_series(municipal_house_index_job(spark, data_dir))
+    # The numbering reads the index twice (numbers and bucket sizes): it is written once.
+    return municipal_ranked_series(cut_lineage(municipal_house_index_job(spark, data_dir)))

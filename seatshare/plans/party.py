@@ -15,7 +15,7 @@ from seatshare.operators.ranking import number_rows
 from seatshare.operators.reshape import one_hot
 from seatshare.operators.totals import attach_group_count
 from seatshare.plans.indices import REPORT_YEARS, house_index_report, log_index_rows, report_label
-from seatshare.sources.tables import load
+from seatshare.sources.tables import cut_lineage, load
 
 # Party words that get an indicator column, in this order.
 PARTIES = ("Democrat", "Republican", "Independent", "Libertarian")
@@ -126,7 +126,8 @@ def delegation_party_report_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def party_ranked_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """2010 senate-index ranking grouped by delegation party."""
-    return party_ranked_series(delegation_party_report_job(spark, data_dir))
+    # Two numberings and a group count read the report: it is written once.
+    return party_ranked_series(cut_lineage(delegation_party_report_job(spark, data_dir)))
 
 
 def party_indicator_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +147,5 @@ def member_state_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_index_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violin-chart densities of the house index per delegation party."""
-    return party_index_density(delegation_party_report_job(spark, data_dir))
+    # Ranks, group statistics and value weights all read the report: it is written once.
+    return party_index_density(cut_lineage(delegation_party_report_job(spark, data_dir)))

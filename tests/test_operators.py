@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatshare.operators.density import kernel_density
-from seatshare.operators.ranking import number_rows
+from seatshare.operators.ranking import number_rows, value_bucket
 from seatshare.operators.totals import attach_group_count, attach_group_sum, strict_sum
 
 
@@ -42,7 +42,7 @@ def _skewed_rows(n: int = 600, seed: int = 7):
 
 
 def _brute_numbers(rows, descending, by_group=True):
-    """row_number with nulls last and row_id as the tie-breaker."""
+    """row_number with nulls last, NaN above every number and row_id as the tie-breaker."""
     groups = {}
     for rid, grp, v in rows:
         groups.setdefault(grp if by_group else "*", []).append((rid, v))
@@ -51,19 +51,46 @@ def _brute_numbers(rows, descending, by_group=True):
         def key(t):
             rid, v = t
             if v is None:
-                return (1, 0.0, rid)
-            return (0, -v if descending else v, rid)
+                return (2, 0.0, rid)
+            if math.isnan(v):
+                return (0 if descending else 1, 0.0, rid)
+            if v == 0:
+                v = 0.0  # -0.0 and 0.0 are equal keys
+            return (1 if descending else 0, -v if descending else v, rid)
         for pos, (rid, _) in enumerate(sorted(members, key=key), start=1):
             out[rid] = pos
     return out
 
 
+# Doubles at the edges of the bucket arithmetic: zeros of both signs,
+# infinities, NaN, subnormals, the extremes and the neighbours of powers of two.
+AWKWARD = [
+    0.0, -0.0, math.inf, -math.inf, math.nan, 5e-324, -5e-324, 2.2250738585072014e-308,
+    1.7976931348623157e308, -1.7976931348623157e308, 1.0, -1.0, 3.0, 0.1, -0.3,
+    *(math.ldexp(1.0, e) for e in (-1074, -1022, -3, 1, 10, 52, 1023)),
+    *(math.nextafter(math.ldexp(1.0, e), 0.0) for e in (-1021, -3, 1, 10, 53, 1023)),
+    *(math.nextafter(math.ldexp(1.0, e), math.inf) for e in (-1022, -3, 1, 10, 53)),
+    *(-math.nextafter(math.ldexp(1.0, e), 0.0) for e in (-3, 1, 10)),
+    1.0 + 1 / 16, math.nextafter(1.0 + 1 / 16, 0.0), 1.0 + 15 / 16, math.nextafter(2.0, 0.0),
+]
+
+
+def test_value_bucket_is_monotone_on_awkward_doubles(spark):
+    ordered = sorted((v for v in AWKWARD if not math.isnan(v)))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(ordered)] + [(len(ordered), math.nan), (len(ordered) + 1, None)],
+                               "i int, v double")
+    for slices in (1, 16, 64):
+        got = [r.b for r in df.select("i", value_bucket(F.col("v"), slices).alias("b")).orderBy("i").collect()]
+        assert all(a <= b for a, b in zip(got, got[1:])), (slices, got)
+        assert got[ordered.index(0.0)] == got[ordered.index(0.0) + 1]  # -0.0 and 0.0 share a bucket
+
+
 @pytest.mark.parametrize("descending", [False, True])
-@pytest.mark.parametrize("buckets", [1, 4, 64])
-def test_number_rows_matches_single_window(spark, descending, buckets):
-    rows = _skewed_rows()
+@pytest.mark.parametrize("slices", [1, 4, 64])
+def test_number_rows_matches_single_window(spark, descending, slices):
+    rows = _skewed_rows() + [(10_000 + i, "hot" if i % 2 else "g1", v) for i, v in enumerate(AWKWARD * 2)]
     df = spark.createDataFrame(rows, "row_id int, grp string, v double")
-    got = number_rows(df, ["grp"], "v", descending, [F.asc("row_id")], "n", buckets=buckets)
+    got = number_rows(df, ["grp"], "v", descending, [F.asc("row_id")], "n", slices=slices)
     assert got.columns == ["row_id", "grp", "v", "n"]
     result = {r.row_id: r.n for r in got.collect()}
     assert result == _brute_numbers(rows, descending)
@@ -72,7 +99,7 @@ def test_number_rows_matches_single_window(spark, descending, buckets):
 def test_number_rows_over_whole_table(spark):
     rows = _skewed_rows(seed=11)
     df = spark.createDataFrame(rows, "row_id int, grp string, v double")
-    got = number_rows(df, [], "v", True, [F.asc("row_id")], "n", buckets=8, dtype="bigint")
+    got = number_rows(df, [], "v", True, [F.asc("row_id")], "n", slices=8, dtype="bigint")
     result = {r.row_id: r.n for r in got.collect()}
     assert result == _brute_numbers(rows, True, by_group=False)
     assert sorted(result.values()) == list(range(1, len(rows) + 1))
