@@ -15,7 +15,7 @@ from seatshare.operators.projection import albers
 from seatshare.operators.scale import rescale_by_group
 from seatshare.plans.indices import REPORT_YEARS, house_index_report, log_index_rows
 from seatshare.plans.seats import seat_population_panel_job
-from seatshare.sources.tables import load
+from seatshare.sources.tables import cut_lineage, load
 
 # Census years drawn as map facets.
 MAP_YEARS = (1790, 1820, 1850, 1900, 1930, 1950, 1980, 1990, 2010)
@@ -64,6 +64,9 @@ def projected_choropleth(panel: DataFrame, vertices: DataFrame, years: tuple[int
     joined = v.join(p, ["polity", "name"], "inner").withColumn(
         "share_pct", F.bround(F.col("share_pop") * 100, 0)
     )
+    # The colour range is joined back to the frame it was taken from: the
+    # frame is written once instead of projecting and joining twice.
+    joined = cut_lineage(joined)
     scaled = rescale_by_group(joined, ["polity"], "share_pct", "fill", None)
     return scaled.select("polity", "name", "year", "group", "order", "x", "y", "share_pct", "fill")
 
