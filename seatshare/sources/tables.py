@@ -33,8 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
     machine-local folder is not visible to every executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured and not context_dir:
+        # Set on a running session: checkpoints need it on the context too.
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = context_dir
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
