@@ -188,3 +188,20 @@ def test_density_integrates_to_about_one(spark):
     area = float(np.sum((ys[1:] + ys[:-1]) / 2 * np.diff(xs)))
     # The grid stops at the data's extremes, so a little mass lies outside it.
     assert 0.9 < area <= 1.0
+
+
+def test_number_rows_is_the_same_under_other_task_layouts(spark):
+    # A recomputed stage (after a lost executor) must give every row the same number.
+    rows = _skewed_rows(n=900, seed=19)
+    df = spark.createDataFrame(rows, "row_id int, grp string, v double")
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("1", "7", "32"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            shuffled = df.repartition(int(partitions), "row_id")
+            got = number_rows(shuffled, ["grp"], "v", True, [F.asc("row_id")], "n")
+            results.append({r.row_id: r.n for r in got.collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2] == _brute_numbers(rows, True)
