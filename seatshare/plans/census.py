@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seatshare.functions.columns import log_band, log_ratio, ratio
 from seatshare.operators.scale import rescale_by_group
 from seatshare.operators.totals import attach_group_aggregates, attach_group_sum
-from seatshare.sources.tables import load
+from seatshare.sources.tables import cut_lineage, load
 
 # Historical weight of the subgroup in the apportionment base.
 SUBGROUP_WEIGHT = 0.6
@@ -225,4 +225,6 @@ def unmatched_unit_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_color_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour positions of senator power for maps."""
-    return metric_color_scale(senator_power_report_job(spark, data_dir))
+    # The colour range is joined back to the panel it was taken from: the
+    # panel is written once instead of being rebuilt for each side.
+    return metric_color_scale(cut_lineage(senator_power_report_job(spark, data_dir)))
