@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 import pytest
 
 from seatshare.plans import crosswalk, pages_etl, streams
+from seatshare.sources import html as html_helper
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -205,3 +207,17 @@ def test_district_urls_cover_missing_numbers(spark, page_dir):
     facts = spark.createDataFrame([("P1", 3, "Towns:", "A")], "polity string, sd_id int, category string, value string")
     urls = [r.sd_url for r in crosswalk.district_urls(facts).orderBy("sd_id").collect()]
     assert urls == [f"https://atlas.example/P1/upper-district-{n}/overview" for n in (1, 2, 3)]
+
+
+def test_runs_of_unclosed_tags_parse_in_linear_time():
+    # Made-up broken page: thousands of unclosed and stray tags around a table.
+    page = (
+        "<p>intro" + "<b>x" * 20000 + "<div>block" * 500 + "</span>" * 5000
+        + "<table class='wikitable'><tr>" + "<i>" * 5000 + "".join(f"<td>{i}" for i in range(500)) + "</table>"
+    )
+    start = time.perf_counter()
+    nodes, rows, n_tables = html_helper.extract(page, ["p"], "table.wikitable")
+    assert time.perf_counter() - start < 10
+    assert n_tables == 1
+    assert rows[0][2] == [str(i) for i in range(500)]
+    assert len(nodes) == 1 and nodes[0][2].startswith("intro")
