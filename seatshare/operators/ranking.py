@@ -31,13 +31,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Slices per octave of the key's magnitude.
+# Slices per octave of the key's magnitude: within groups, and over a whole
+# table, where all rows share one set of buckets and finer slices keep each
+# bucket (one task) small.
 DEFAULT_SLICES = 16
-# Largest binary exponent of a double (and one past the smallest, subnormals included).
+WHOLE_TABLE_SLICES = 256
+# Offset that makes every binary exponent of a double positive (the smallest,
+# subnormal, is -1074; the largest is 1023).
 _EXP_SPAN = 1100
-_INF_BUCKET = 10_000_000
-_NAN_BUCKET = _INF_BUCKET + 1
-_NULL_BUCKET = _INF_BUCKET + 2
+
+
+def _top_buckets(slices: int) -> tuple[int, int, int]:
+    """Buckets for +inf, NaN and null: above every finite magnitude bucket."""
+    inf = (2 * _EXP_SPAN + 2) * slices
+    return inf, inf + 1, inf + 2
 
 
 def _magnitude_bucket(a: Column, slices: int) -> Column:
@@ -58,11 +65,12 @@ def value_bucket(key: Column, slices: int = DEFAULT_SLICES) -> Column:
     """Monotone bucket of a numeric key in ascending order (NaN above all numbers, null last)."""
     x = key.cast("double")
     mag = _magnitude_bucket(F.abs(x), slices)
+    inf_bucket, nan_bucket, null_bucket = _top_buckets(slices)
     return (
-        F.when(x.isNull(), F.lit(_NULL_BUCKET))
-        .when(F.isnan(x), F.lit(_NAN_BUCKET))
-        .when(x == float("inf"), F.lit(_INF_BUCKET))
-        .when(x == float("-inf"), F.lit(-_INF_BUCKET))
+        F.when(x.isNull(), F.lit(null_bucket))
+        .when(F.isnan(x), F.lit(nan_bucket))
+        .when(x == float("inf"), F.lit(inf_bucket))
+        .when(x == float("-inf"), F.lit(-inf_bucket))
         .when(x == 0, F.lit(0))
         .when(x > 0, mag)
         .otherwise(-mag)
@@ -77,7 +85,7 @@ def number_rows(
     descending: bool,
     tiebreak: list[Column],
     name: str,
-    slices: int = DEFAULT_SLICES,
+    slices: int | None = None,
     dtype: str = "int",
 ) -> DataFrame:
     """Number rows from 1 within each ``partition_by`` group.
@@ -85,7 +93,11 @@ def number_rows(
     Order: ``key`` (numeric) descending or ascending with nulls last, then the
     ``tiebreak`` sort expressions.  Returns ``df`` with a column ``name`` of
     type ``dtype`` (``"bigint"`` for groups beyond two billion rows).
+    ``slices`` defaults to ``DEFAULT_SLICES`` within groups and
+    ``WHOLE_TABLE_SLICES`` without ``partition_by``.
     """
+    if slices is None:
+        slices = DEFAULT_SLICES if partition_by else WHOLE_TABLE_SLICES
     k = F.col(key) if isinstance(key, str) else key
     bucket = value_bucket(k, slices)
     if descending:
@@ -114,8 +126,9 @@ def number_rows(
         e = F.col(c).eqNullSafe(F.col(f"__rk_j{i}"))
         cond = e if cond is None else cond & e
     if not partition_by:
-        # One row per used bucket: bounded by the bucket range (about 70,000
-        # rows at the default slices), safe to broadcast.
+        # One row per used bucket: at most 2 * (2 * 1100 + 2) * slices + 3
+        # rows (about 1.1 million at the whole-table default, a few tens of
+        # MB), and usually far fewer: safe to broadcast.
         renamed = F.broadcast(renamed)
     out = work.join(renamed, on=cond, how="inner")
     out = out.withColumn(name, (F.col("__rk_offset") + F.col("__rk_local")).cast(dtype))
