@@ -221,3 +221,35 @@ def test_runs_of_unclosed_tags_parse_in_linear_time():
     assert n_tables == 1
     assert rows[0][2] == [str(i) for i in range(500)]
     assert len(nodes) == 1 and nodes[0][2].startswith("intro")
+
+
+def test_page_stream_resumes_after_a_restart(spark):
+    # Made-up fetches: the second file holds a late, older fetch of one url
+    # (it must not replace the newer copy), a new url and a newer refetch.
+    schema = "page_id bigint, url string, fetched_at timestamp, html string"
+    folder = tempfile.mkdtemp(prefix="seatshare-stream-")
+    source, table, checkpoint = f"{folder}/source", f"{folder}/table", f"{folder}/checkpoint"
+    first = [
+        (1, "https://x.example/a", T0 + dt.timedelta(hours=2), "<p>a2</p>"),
+        (2, "https://x.example/c", T0, "<p>c0</p>"),
+        (3, "https://x.example/d", T0, None),
+    ]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(source)
+    streams.run_latest_pages(spark, source, table, checkpoint)
+    after_first = {r.url: r.page_id for r in streams.read_latest_pages(spark, table).collect()}
+    assert after_first == {"https://x.example/a": 1, "https://x.example/c": 2}
+
+    second = [
+        (4, "https://x.example/a", T0, "<p>a0 arrives late</p>"),
+        (5, "https://x.example/b", T0, "<p>b0</p>"),
+        (6, "https://x.example/c", T0 + dt.timedelta(hours=1), "<p>c1</p>"),
+        (7, "https://x.example/d", T0 + dt.timedelta(hours=1), None),
+    ]
+    spark.createDataFrame(second, schema).write.mode("append").parquet(source)
+    streams.run_latest_pages(spark, source, table, checkpoint, files_per_batch=1)
+    expected = {"https://x.example/a": 1, "https://x.example/b": 5, "https://x.example/c": 6}
+    assert {r.url: r.page_id for r in streams.read_latest_pages(spark, table).collect()} == expected
+
+    # Nothing new: a third run leaves the table as it is.
+    streams.run_latest_pages(spark, source, table, checkpoint)
+    assert {r.url: r.page_id for r in streams.read_latest_pages(spark, table).collect()} == expected
