@@ -9,6 +9,7 @@ same value for the same words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,18 +90,34 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], raw
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Find and hash the words of every row; ``fold_case`` lower-cases A to Z first."""
-    bounds, data = utf8_bytes(texts)
-    if fold_case:
-        data = data + (((data >= 65) & (data <= 90)) * np.uint8(32))
+def word_bounds(data: np.ndarray, bounds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end positions of all words; no word runs across ``bounds``."""
     inside = ~WHITE_SPACE[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
-    edge[bounds] = True
+    if bounds is not None:
+        edge[bounds] = True
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1] | edge[1:-1]
     closes[:-1] &= ~inside[1:] | edge[1:-1]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def row_slices(batch: pa.RecordBatch, text: int, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``most_bytes`` of text in column ``text``."""
+    bounds, _ = utf8_bytes(batch.column(text))
+    begin = 0
+    while begin < batch.num_rows:
+        end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + most_bytes, side="right")) - 1)
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
+def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
+    """Find and hash the words of every row; ``fold_case`` lower-cases A to Z first."""
+    bounds, data = utf8_bytes(texts)
+    if fold_case:
+        data = data + (((data >= 65) & (data <= 90)) * np.uint8(32))
+    start, end = word_bounds(data, bounds)
     hashes = np.empty(len(start), dtype=np.uint64)
     for lo in range(0, len(start), _WORDS_PER_BLOCK):
         s, e = start[lo : lo + _WORDS_PER_BLOCK], end[lo : lo + _WORDS_PER_BLOCK]
