@@ -2,13 +2,18 @@
 
 Many tokenizers drop white space and never join text across it.  For these, a
 text's ids are the ids of its words in order, so each distinct word needs one
-tokenizer call per worker and the rest is a table look-up.  For any other
-tokenizer the whole text is encoded in one call.
+tokenizer call per worker and the rest is a table look-up.  Where the tokenizer
+also splits letters from ASCII punctuation, a word that ends in punctuation is
+looked up in two parts.  For any other tokenizer the whole text is encoded in one
+call.
 """
 
 from __future__ import annotations
 
 import os
+import string
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
@@ -17,7 +22,8 @@ from tokenizers import Tokenizer
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Words remembered per worker: two generations of this many, some 100 MB each.
 REMEMBERED_WORDS = 400_000
-_ID_BYTES = 4
+UNKNOWN = "\0"
+_TAIL = string.punctuation + string.digits
 
 
 def tokenizer_text(folder: str | None = None, name: str = WORD_VOCABULARY) -> str:
@@ -36,7 +42,25 @@ def without_limits(text: str) -> Tokenizer:
 
 def pack_ids(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return b"".join(i.to_bytes(_ID_BYTES, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class LetterTable(dict):
+    """Maps a letter to the way the tokenizer's model spells it, for ``str.translate``.
+
+    Letters that the tokenizer turns into more than one piece, or that may combine
+    with the letter before them, map to ``UNKNOWN``.
+    """
+
+    def __init__(self, pieces: Callable[[str], list[str]]):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, code: int) -> str:
+        found = self.pieces(chr(code))
+        combines = 0x1100 <= code <= 0x11FF
+        self[code] = found[0] if len(found) == 1 and not combines else UNKNOWN
+        return self[code]
 
 
 class TextEncoder(dict):
@@ -45,19 +69,44 @@ class TextEncoder(dict):
     def __init__(self, text: str):
         super().__init__()
         self.tokenizer = without_limits(text)
+        self.model = self.tokenizer.model
         self.older: dict[bytes, bytes] = {}
         probes = ("a b", "a \n\t b", "it 's 5 6 !", "\r\x0b\x0ca b ")
         self.by_word = all(
             self._encode(p) == b"".join(self._encode(w) for w in p.split()) for p in probes
         )
+        self.letters = LetterTable(self._pieces)
+        stem = string.ascii_lowercase
+        self.splits_tail = self.by_word and all(
+            self._pieces(stem + c + end)[0] == stem for c in _TAIL for end in ("", "s", "!")
+        )
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model is asked to encode for a text."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normal.normalize_str(text) if normal else text
+        return [piece for piece, _ in split.pre_tokenize_str(text)] if split else [text]
 
     def _encode(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode("utf-8")
+        if self.splits_tail:
+            stem = text.rstrip(_TAIL)
+            if stem.isalpha():
+                if len(stem) < len(text):
+                    at = len(stem.encode("utf-8"))
+                    return self[word[:at]] + self[word[at:]]
+                piece = text.translate(self.letters)
+                if UNKNOWN not in piece:
+                    return pack_ids([token.id for token in self.model.tokenize(piece)])
+        return self._encode(text)
+
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            ids = self._encode(word.decode("utf-8"))
+            ids = self._learn(word)
         if len(self) >= REMEMBERED_WORDS:
             self.older = dict(self)
             self.clear()
