@@ -168,10 +168,10 @@ def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = load(spark, data_dir, "documents", ["doc_id", "text"]).withColumnRenamed("doc_id", "path")
     found = findings_by_path(versions, cut_lineage(scan(versions, empty_ledger(spark))))
     spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
-    counts = [
-        F.size(F.filter("findings", lambda f, kind=r.kind: f["kind"] == kind)).cast("bigint").alias(f"n_{r.kind}")
-        for r in RULES
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     return found.select(
-        F.col("path").alias("doc_id"), *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans")
+        F.col("path").alias("doc_id"), *[count(r.kind) for r in RULES], F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans")
     )
