@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seatshare.llm.tokens import SharedTokenizer
+from seatshare.llm.words import row_slices
 from seatshare.sources.tables import load
 from seatshare.sources.workers import ship_package
 
@@ -41,6 +42,7 @@ LOOK_AHEAD = 32
 LEAVES = "__row bigint, doc_id bigint, __leaf int, __text string"
 ENCODED_LEAVES = f"{LEAVES}, __ids binary, __starts binary, __first binary"
 ENCODED = "doc_id bigint, ids binary"
+DECODED = f"{ENCODED}, decoded string"
 
 
 class Encoding(NamedTuple):
@@ -134,21 +136,37 @@ def join_all(tokenizer: Tokenizer, parts: list[Encoding]) -> Encoding:
     return parts[0]
 
 
-def encode(documents: DataFrame, tokenizer: SharedTokenizer, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def decode_ids(tokenizer: Tokenizer, ids: bytes) -> str:
+    """The text that the tokenizer makes of packed ids, special tokens included."""
+    return tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
+
+
+def encode(
+    documents: DataFrame, tokenizer: SharedTokenizer, leaf_chars: int = LEAF_CHARS, with_decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every row.
 
-    A null text counts as empty and has no ids.  Rows are kept one for one, also
-    repeated ones; columns other than ``doc_id`` and ``text`` are ignored.
+    ``with_decoded`` adds the ``decoded`` text in the same pass, which saves sending all
+    ids to a second set of Python workers.  A null text counts as empty and has no ids.
+    Rows are kept one for one, also repeated ones; columns other than ``doc_id`` and
+    ``text`` are ignored.
     """
     ship_package(documents.sparkSession)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.length("text") > leaf_chars
 
+    def result(doc_ids: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
+        columns = {"doc_id": doc_ids, "ids": pa.array(ids, pa.binary())}
+        if with_decoded:
+            whole = tokenizer.encoder().tokenizer
+            columns["decoded"] = pa.array([decode_ids(whole, i) for i in ids], pa.string())
+        return pa.RecordBatch.from_pydict(columns)
+
     def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = tokenizer.encoder().ids
         for batch in batches:
-            found = [ids(t) for t in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
+            for part in row_slices(batch, 1):
+                yield result(part.column(0), [ids(t) for t in part.column(1).to_pylist()])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,8 +187,8 @@ def encode(documents: DataFrame, tokenizer: SharedTokenizer, leaf_chars: int = L
             found = [encode_text(whole, t) for t in batch.column(3).to_pylist()]
             for name, values in (
                 ("__ids", [e.ids for e in found]),
-                ("__starts", [e.starts for e in found]),
-                ("__first", [e.first for e in found]),
+                ("__starts", [e.starts.astype(np.int32) for e in found]),
+                ("__first", [e.first.astype(np.int32) for e in found]),
             ):
                 batch = batch.append_column(name, pa.array([v.tobytes() for v in values], pa.binary()))
             yield batch
@@ -181,44 +199,43 @@ def encode(documents: DataFrame, tokenizer: SharedTokenizer, leaf_chars: int = L
             Encoding(
                 r["__text"],
                 np.frombuffer(r["__ids"], "<u4"),
-                np.frombuffer(r["__starts"], np.int64),
-                np.frombuffer(r["__first"], np.int64),
+                np.frombuffer(r["__starts"], np.int32),
+                np.frombuffer(r["__first"], np.int32),
             )
             for r in rows
         ]
         ids = join_all(tokenizer.encoder().tokenizer, parts).ids.tobytes()
-        return pa.table({"doc_id": pa.array([rows[0]["doc_id"]], pa.int64()), "ids": pa.array([ids], pa.binary())})
+        return pa.Table.from_batches([result(pa.array([rows[0]["doc_id"]], pa.int64()), [ids])])
 
-    short = texts.where(~is_long).select("doc_id", F.col("text").cast("binary")).mapInArrow(encode_short, ENCODED)
+    schema = DECODED if with_decoded else ENCODED
+    short = texts.where(~is_long).select("doc_id", F.col("text").cast("binary")).mapInArrow(encode_short, schema)
     numbered = texts.where(is_long).select(F.monotonically_increasing_id().alias("__row"), "doc_id", "text")
     encoded = (
         numbered.mapInArrow(cut, LEAVES)
         .repartition("__row", "__leaf")
         .mapInArrow(encode_leaves, ENCODED_LEAVES)
     )
-    return short.unionByName(encoded.groupBy("__row").applyInArrow(join_leaves, ENCODED))
+    return short.unionByName(encoded.groupBy("__row").applyInArrow(join_leaves, schema))
 
 
 def decode(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """Add ``decoded``, the text that the tokenizer makes of ``ids``, special tokens included."""
+    """``doc_id``, ``ids`` and their ``decoded`` text, special tokens included."""
+    ship_package(encoded.sparkSession)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = tokenizer.encoder().tokenizer
         for batch in batches:
-            found = [
-                whole.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
-                for ids in batch.column(1).to_pylist()
-            ]
+            found = [decode_ids(whole, ids) for ids in batch.column(1).to_pylist()]
             yield batch.append_column("decoded", pa.array(found, pa.string()))
 
-    return encoded.select("doc_id", "ids").mapInArrow(texts, f"{ENCODED}, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(texts, DECODED)
 
 
 def bpe_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all of ``documents``; digests of the ids and of the decoded text."""
     tokenizer = SharedTokenizer(spark)
     documents = load(spark, data_dir, "documents", ["doc_id", "text"])
-    return decode(encode(documents, tokenizer), tokenizer).select(
+    return encode(documents, tokenizer, with_decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -52,6 +52,8 @@ RULES = (
     Rule("hex", r"[0-9a-f]{32,}", least=32),
 )
 
+REDACTED = "[REDACTED]"
+SPANS = "array<struct<start:bigint,size:bigint>>"
 LEDGER = "blob_id string, rules array<string>, findings array<struct<start:bigint,place:int,kind:string,rule:string,end:bigint>>"
 
 
@@ -163,6 +165,35 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rul
     )
 
 
+def redact(documents: DataFrame, ledger: DataFrame, marker: str = REDACTED) -> DataFrame:
+    """``documents`` with ``marker`` in place of every finding; overlapping findings share one.
+
+    Findings are looked up by the text itself, so repeated ids do no harm.  Texts without
+    findings, null ones included, stay as they are.
+    """
+    found = ledger.select("blob_id", F.explode("findings").alias("f")).groupBy("blob_id").agg(
+        F.sort_array(F.collect_set("f")).alias("findings")
+    )
+
+    def add(seen: Column, f: Column) -> Column:
+        clear = F.struct(seen["end"].alias("start"), (f["start"] - seen["end"]).alias("size"))
+        apart = (f["start"] >= seen["end"]) & ((f["start"] > seen["end"]) | (seen["end"] == 0))
+        return F.struct(
+            F.greatest(seen["end"], f["end"]).alias("end"),
+            F.when(apart, F.concat(seen["clear"], F.array(clear))).otherwise(seen["clear"]).alias("clear"),
+        )
+
+    start = F.struct(F.lit(0).cast("bigint").alias("end"), F.array().cast(SPANS).alias("clear"))
+    rest = F.array(F.struct(F.col("__cover.end").alias("start"), F.length("text").cast("bigint").alias("size")))
+    parts = F.transform(
+        F.concat("__cover.clear", rest), lambda s: F.substr("text", (s["start"] + 1).cast("int"), s["size"].cast("int"))
+    )
+    covers = found.select(F.col("blob_id").alias("__blob"), F.aggregate("findings", start, add).alias("__cover"))
+    joined = documents.withColumn("__id", blob_id(F.col("text"))).join(covers, F.col("__id") == F.col("__blob"), "left")
+    text = F.when(F.col("__blob").isNull(), F.col("text")).otherwise(F.array_join(parts, marker))
+    return joined.withColumn("text", text).select(*documents.columns)
+
+
 def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all of ``documents``: counts per kind, spans and a digest of the spans."""
     versions = load(spark, data_dir, "documents", ["doc_id", "text"]).withColumnRenamed("doc_id", "path")

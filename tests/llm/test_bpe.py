@@ -60,4 +60,6 @@ def test_every_row_round_trips(spark, whole):
     assert sorted((r.doc_id, bytes(r.ids), r.decoded) for r in got) == sorted(
         (i, pack_ids(ids), whole.decode(ids, skip_special_tokens=False)) for i, ids in want
     )
+    again = encode(documents, tokenizer, leaf_chars=200, with_decoded=True).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, got))
     assert encode(documents.limit(0), tokenizer).collect() == []
