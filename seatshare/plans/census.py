@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from seatshare.functions.columns import log_band, log_ratio, ratio
 from seatshare.operators.scale import rescale_by_group
 from seatshare.operators.totals import attach_group_aggregates, attach_group_sum
-from seatshare.sources.tables import cut_lineage, load
+from seatshare.sources.csvio import write_csv
+from seatshare.sources.tables import cut_lineage, fresh_output_folder, load
 
 # Historical weight of the subgroup in the apportionment base.
 SUBGROUP_WEIGHT = 0.6
@@ -177,14 +178,20 @@ def metric_color_scale(panel: DataFrame, metric: str = "senator_power") -> DataF
 # ---------------------------------------------------------------- entry points
 
 
-def census_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Census panel with free and apportioned population."""
+def _census_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return census_panel(load(spark, data_dir, "unit_population"), load(spark, data_dir, "unit_subgroup"))
 
 
+def census_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census panel with free and apportioned population, also written as CSV."""
+    panel = cut_lineage(_census_panel(spark, data_dir))
+    write_csv(panel, f"{fresh_output_folder(spark, 'census_panel')}/census")
+    return panel
+
+
 def population_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's share of the polity's apportioned population per year."""
-    panel = census_panel_job(spark, data_dir)
+    panel = _census_panel(spark, data_dir)
     return population_share(panel).select(*KEYS, "apportioned_pop", "total_pop", "share_pop")
 
 

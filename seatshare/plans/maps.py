@@ -59,16 +59,17 @@ def projected_choropleth(panel: DataFrame, vertices: DataFrame, years: tuple[int
     computed before the join to the panel.
     """
     projected = project_vertices(vertices.select("polity", "region", *VERTEX_COLUMNS))
-    p = panel.where(F.col("year").isin(list(years))).select("polity", "name", "year", "share_pop")
+    p = panel.where(F.col("year").isin(list(years))).select(
+        "polity", "name", "year", F.bround(F.col("share_pop") * 100, 0).alias("share_pct")
+    )
     v = named_vertices(projected.select("polity", "region", "group", "order", "x", "y"))
-    joined = v.join(p, ["polity", "name"], "inner").withColumn(
-        "share_pct", F.bround(F.col("share_pop") * 100, 0)
+    # Colours span the units that are drawn; the panel has few rows, the outlines many.
+    drawn = named_vertices(vertices.select("polity", "region").distinct()).select("polity", "name")
+    coloured = cut_lineage(p.join(drawn, ["polity", "name"], "left_semi"))
+    coloured = rescale_by_group(coloured, ["polity"], "share_pct", "fill", None)
+    return v.join(coloured, ["polity", "name"], "inner").select(
+        "polity", "name", "year", "group", "order", "x", "y", "share_pct", "fill"
     )
-    # The colour range is joined back to the frame it was taken from: the
-    # frame is written once instead of projecting and joining twice.
-    joined = cut_lineage(joined)
-    scaled = rescale_by_group(joined, ["polity"], "share_pct", "fill", None)
-    return scaled.select("polity", "name", "year", "group", "order", "x", "y", "share_pct", "fill")
 
 
 # ---------------------------------------------------------------- entry points
@@ -78,9 +79,14 @@ def _vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "map_vertices", ["polity", "region", *VERTEX_COLUMNS])
 
 
+def _map_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Whole census years are kept, so totals and shares stay as they are.
+    return seat_population_panel_job(spark, data_dir, MAP_YEARS)
+
+
 def choropleth_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices with population share and senator power for the map years."""
-    return choropleth_frame(seat_population_panel_job(spark, data_dir), _vertices(spark, data_dir))
+    return choropleth_frame(_map_panel(spark, data_dir), _vertices(spark, data_dir))
 
 
 def house_index_map_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +108,4 @@ def albers_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projected_choropleth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw-ready projected map data with colour positions."""
-    return projected_choropleth(seat_population_panel_job(spark, data_dir), _vertices(spark, data_dir))
+    return projected_choropleth(_map_panel(spark, data_dir), _vertices(spark, data_dir))

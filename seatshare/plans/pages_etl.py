@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from seatshare.functions.columns import collapse_space, nearest_decade, strip_newlines, whole_number
 from seatshare.operators.totals import attach_group_aggregates, attach_group_sum
 from seatshare.plans.census import census_panel
-from seatshare.plans.crosswalk import clean_category, crosswalk_from_facts
+from seatshare.plans.crosswalk import clean_category, crosswalk_from_categories, district_urls
 from seatshare.plans.municipal import normalize_roster
 from seatshare.sources.csvio import write_csv
 from seatshare.sources.pages import (
@@ -36,6 +36,7 @@ from seatshare.sources.pages import (
     url_polity,
 )
 from seatshare.sources.tables import cut_lineage, fresh_output_folder, load
+from seatshare.sources.workers import ship_package
 
 WIKITABLE = "table.wikitable"
 HEADLINE = ".mw-headline"
@@ -75,7 +76,8 @@ def census_table_values(parsed: DataFrame, page_polity: DataFrame, tables: tuple
     rows = table_rows(parsed).where(F.col("table_idx").isin(list(tables)))
     rows = _with_header(rows, 1).where(F.col("row_idx") > 1)
     cells = rows.select("page_id", "header", "cells", F.posexplode("header").alias("__pos", "__head"))
-    cells = cells.where((F.col("__pos") > 0) & ((F.col("__head") != "Admitted") | F.col("__head").isNull()))
+    # A null header is padding under a longer row, not a column.
+    cells = cells.where((F.col("__pos") > 0) & (F.col("__head") != "Admitted"))
     out = cells.select(
         "page_id",
         F.regexp_replace(F.element_at("cells", 1), FOOTNOTE, "").alias("name"),
@@ -111,7 +113,7 @@ def seat_table(pages: DataFrame, codes: DataFrame) -> DataFrame:
         "page_id", "cells", "__code_pos", F.posexplode("header").alias("__pos", "__head")
     ).where(
         (F.col("__pos") + 1 != F.col("__code_pos"))
-        & ((F.col("__head") != "Statehood order") | F.col("__head").isNull())
+        & (F.col("__head") != "Statehood order")
     )
     tidy = cells.select(
         "page_id",
@@ -157,7 +159,7 @@ def roster_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def infobox_pairs(current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(facts, mismatches)`` from current info-box pages.
+    """``(facts, mismatches)`` from current info-box pages; facts name their ``url``.
 
     A page whose numbers of title and content cells differ yields no facts and
     one mismatch row ``(page_id, url, n_titles, n_contents)``.
@@ -178,8 +180,8 @@ def infobox_pairs(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     titles = select_nodes(parsed, INFO_TITLE).withColumnRenamed("text", "__title")
     contents = select_nodes(parsed, INFO_CONTENT).withColumnRenamed("text", "__content")
     pairs = titles.join(contents, ["page_id", "node_idx"], "inner").join(bad.select("page_id"), "page_id", "left_anti")
-    facts = pairs.join(boxes.select("page_id", "polity", "sd_id"), "page_id", "inner").select(
-        "polity", "sd_id",
+    facts = pairs.join(boxes.select("page_id", "url", "polity", "sd_id"), "page_id", "inner").select(
+        "url", "polity", "sd_id",
         clean_category("__title").alias("category"),
         strip_newlines("__content").alias("value"),
     )
@@ -195,13 +197,7 @@ def district_page_urls(pages: DataFrame) -> DataFrame:
         F.regexp_extract("url", INFOBOX_URL, 1).alias("polity"),
         F.regexp_extract("url", INFOBOX_URL, 2).cast("int").alias("sd_id"),
     )
-    top = stored.groupBy("polity").agg(F.max("sd_id").alias("__n"))
-    ids = top.select("polity", F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("sd_id"))
-    url = F.concat(
-        F.lit("https://atlas.example/"), F.col("polity"), F.lit("/upper-district-"),
-        F.col("sd_id").cast("string"), F.lit("/overview"),
-    )
-    return ids.select("polity", F.col("sd_id").cast("int").alias("sd_id"), url.alias("sd_url"))
+    return district_urls(stored)
 
 
 # ---------------------------------------------------------------- entry points
@@ -211,15 +207,95 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "source_pages")
 
 
+def page_cells(pages: DataFrame) -> DataFrame:
+    """Every table cell of ``pages`` with its text: ``(page_id, table_idx, row_idx, col_idx, text)``."""
+    rows = table_rows(parse_pages(pages, [], "table"))
+    cells = rows.select("page_id", "table_idx", "row_idx", F.posexplode("cells").alias("__at", "text"))
+    return cells.select("page_id", "table_idx", "row_idx", (F.col("__at") + 1).alias("col_idx"), "text")
+
+
+def clean_column_name(header: F.Column) -> F.Column:
+    """Lower case, with ``_`` for each run of other characters than letters and digits; never empty."""
+    name = F.regexp_replace(F.lower(F.coalesce(header, F.lit(""))), r"[^\p{L}\p{Nd}]+", "_")
+    name = F.regexp_replace(name, "^_|_$", "")
+    return F.when((name == "") | name.rlike(r"^\p{Nd}"), F.concat(F.lit("x"), name)).otherwise(name)
+
+
+def unique_names(names: list[str]) -> list[str]:
+    """Append ``_n`` to the n-th of equal names until all differ."""
+    while len(set(names)) < len(names):
+        seen: dict[str, int] = {}
+        renamed = []
+        for name in names:
+            seen[name] = seen.get(name, 0) + 1
+            renamed.append(f"{name}_{seen[name]}" if seen[name] > 1 else name)
+        names = renamed
+    return names
+
+
+def table_records(pages: DataFrame) -> DataFrame:
+    """One row per cell below a table's first row, under a clean name made from that row."""
+    ship_package(pages.sparkSession)
+    rows = cut_lineage(table_rows(parse_pages(pages, [], "table")))
+    unique = F.udf(unique_names, "array<string>")
+    heads = rows.where("row_idx = 1").select("page_id", "table_idx", unique(F.transform("cells", clean_column_name)).alias("names"))
+    named = rows.where("row_idx > 1").join(heads, ["page_id", "table_idx"])
+    cells = named.select("page_id", "table_idx", "row_idx", "cells", F.posexplode("names").alias("__at", "column_name"))
+    value = F.get("cells", F.col("__at"))
+    return cells.select(
+        "page_id", "table_idx", "row_idx", (F.col("__at") + 1).alias("col_idx"), "column_name",
+        F.when(value != "", value).alias("value"),
+    )
+
+
+def cell_revisions(pages: DataFrame) -> DataFrame:
+    """Table cells whose text differs between a fetch and the successful fetch before it."""
+    fetches = pages.where(F.col("html").isNotNull())
+    in_order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    narrow = fetches.select("url", "page_id", "fetched_at")
+    steps = narrow.withColumn("prev_page_id", F.lag("page_id").over(in_order)).where(F.col("prev_page_id").isNotNull())
+    steps = cut_lineage(steps)
+    compared = steps.select("page_id").union(steps.select("prev_page_id")).distinct()
+    cells = cut_lineage(page_cells(fetches.join(compared, "page_id", "left_semi")).where("text <> ''"))
+    place = ["page_id", "table_idx", "row_idx", "col_idx"]
+    earlier = cells.withColumnsRenamed({"page_id": "prev_page_id", "text": "old_text"}).join(
+        steps.select("page_id", "prev_page_id"), "prev_page_id"
+    )
+    later = cells.join(steps.select("page_id"), "page_id", "left_semi").withColumnRenamed("text", "new_text")
+    both = later.join(earlier.drop("prev_page_id"), place, "full")
+    changed = both.where(~F.col("old_text").eqNullSafe(F.col("new_text")))
+    return changed.join(steps, "page_id").select(
+        "url", "page_id", "prev_page_id", "fetched_at", *place[1:], "old_text", "new_text"
+    )
+
+
+def page_table_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table of every url's current page as records under clean column names."""
+    current = cut_lineage(latest_fetches(_pages(spark, data_dir)).select("page_id", "url", "html"))
+    return table_records(current).join(current.select("page_id", "url"), "page_id").select(
+        "url", "table_idx", "row_idx", "col_idx", "column_name", "value"
+    )
+
+
+def page_figure_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table figures that changed from one fetch of a page to the next."""
+    return cell_revisions(_pages(spark, data_dir))
+
+
 def pages_for_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current copy of every stored url with its fetch count."""
     return fetches_per_url(_pages(spark, data_dir))
 
 
-def page_nodes_by_selector_job(spark: SparkSession, data_dir: str, selector: str = "span.mw-headline") -> DataFrame:
-    """Text of nodes matching a selector on every stored page."""
+def page_nodes_by_selector_job(
+    spark: SparkSession, data_dir: str, selector: str = "span.mw-headline", positions: list[int] | None = None
+) -> DataFrame:
+    """Text of nodes matching a selector on every stored page, at ``positions`` (from 1) if given."""
     parsed = parse_pages(_pages(spark, data_dir), [selector], None)
-    return select_nodes(parsed, selector).select(F.col("page_id").cast("bigint"), F.col("node_idx").cast("int"), "text")
+    nodes = select_nodes(parsed, selector)
+    if positions is not None:
+        nodes = nodes.where(F.col("node_idx").isin(positions))
+    return nodes.select(F.col("page_id").cast("bigint"), F.col("node_idx").cast("int"), "text")
 
 
 def page_table_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,13 +331,14 @@ def seat_table_from_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_etl_from_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages to population, subgroup, seat and census tables, written as CSV.
 
-    Returns the census table.  Each output folder is overwritten.
+    Returns the census table.  Each run writes a folder of its own; readers take the
+    latest (``latest_output_folder``).
     """
     pages = _pages(spark, data_dir)
-    population, subgroup = population_tables(pages)
+    population, subgroup = (cut_lineage(t) for t in population_tables(pages))
     seats = seat_table(pages, load(spark, data_dir, "unit_codes"))
     folder = fresh_output_folder(spark, "census_etl")
-    census = census_panel(population, subgroup)
+    census = cut_lineage(census_panel(population, subgroup))
     write_csv(population, f"{folder}/population")
     write_csv(subgroup, f"{folder}/subgroup")
     write_csv(seats, f"{folder}/seats")
@@ -283,7 +360,7 @@ def roster_etl_from_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """House member pages to the normalized roster, written as CSV."""
     roster, headings = roster_tables(_pages(spark, data_dir))
     folder = fresh_output_folder(spark, "roster_etl")
-    normalized = normalize_roster(roster, headings)
+    normalized = cut_lineage(normalize_roster(roster, headings))
     write_csv(normalized, f"{folder}/roster")
     return normalized
 
@@ -293,7 +370,7 @@ def district_facts_from_pages_job(spark: SparkSession, data_dir: str) -> DataFra
     facts, mismatches = infobox_pairs(latest_fetches(_pages(spark, data_dir)))
     folder = fresh_output_folder(spark, "district_facts")
     write_csv(mismatches, f"{folder}/mismatched_pages")
-    return facts
+    return facts.drop("url")
 
 
 def crosswalk_etl_from_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +380,7 @@ def crosswalk_etl_from_pages_job(spark: SparkSession, data_dir: str) -> DataFram
     wanted = latest_fetches(pages.join(urls.select(F.col("sd_url").alias("url")), "url", "left_semi"))
     facts, mismatches = infobox_pairs(wanted)
     folder = fresh_output_folder(spark, "crosswalk_etl")
-    crosswalk = crosswalk_from_facts(facts)
+    crosswalk = cut_lineage(crosswalk_from_categories(facts))
     write_csv(mismatches, f"{folder}/mismatched_pages")
     write_csv(crosswalk, f"{folder}/crosswalk")
     return crosswalk

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from seatshare.functions.columns import nearest_decade, ratio
 from seatshare.operators.totals import attach_group_sum
 from seatshare.plans.census import senator_power_panel
-from seatshare.sources.tables import load
+from seatshare.sources.csvio import write_csv
+from seatshare.sources.tables import cut_lineage, fresh_output_folder, load
 
 PANEL_COLUMNS = ["polity", "state", "year", "n_reps", "state_name", "total_reps"]
 
@@ -109,14 +110,20 @@ def seat_population_panel(shares: DataFrame, power: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 
-def seat_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tidy seat panel from the published seat table and the code lookup."""
+def _seat_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy_seat_panel(load(spark, data_dir, "unit_seats"), load(spark, data_dir, "unit_codes"))
 
 
+def seat_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tidy seat panel from the published seat table and the code lookup, also written as CSV."""
+    panel = cut_lineage(_seat_panel(spark, data_dir))
+    write_csv(panel, f"{fresh_output_folder(spark, 'seat_panel')}/seats")
+    return panel
+
+
 def seat_share_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's share of its polity's house seats per census year."""
-    return seat_share(seat_panel_job(spark, data_dir))
+    return seat_share(_seat_panel(spark, data_dir))
 
 
 def top_seat_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +141,16 @@ def seat_period_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seat_period_duplicates(load(spark, data_dir, "unit_seats"))
 
 
-def seat_population_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seat shares and senator power side by side, keeping unmatched rows."""
-    power = senator_power_panel(load(spark, data_dir, "unit_population"), load(spark, data_dir, "unit_subgroup"))
-    return seat_population_panel(seat_share_panel_job(spark, data_dir), power)
+def seat_population_panel_job(
+    spark: SparkSession, data_dir: str, years: tuple[int, ...] | None = None
+) -> DataFrame:
+    """Seat shares and senator power side by side, keeping unmatched rows.
+
+    With ``years`` only those census years are read and joined.
+    """
+    seats, population, subgroup = (load(spark, data_dir, t) for t in ("unit_seats", "unit_population", "unit_subgroup"))
+    if years is not None:
+        seats = seats.where(nearest_decade("year").isin(list(years)))
+        population = population.where(F.col("year").isin(list(years)))
+    shares = seat_share(tidy_seat_panel(seats, load(spark, data_dir, "unit_codes")))
+    return seat_population_panel(shares, senator_power_panel(population, subgroup))

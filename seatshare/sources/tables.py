@@ -8,6 +8,7 @@ the scan reads just those columns and filters reach the Parquet reader.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +51,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_output_folder(spark: SparkSession, job: str) -> str:
-    """A new, unused folder for one run of ``job`` inside the shared folder."""
-    base = shared_folder(spark)
-    return f"{base}/seatshare-out/{job}/{uuid.uuid4().hex}"
+    """A new, unused folder for one run of ``job`` inside the shared folder.
+
+    Nothing written by an earlier run is touched; names sort by the time of the run.
+    """
+    return f"{shared_folder(spark)}/seatshare-out/{job}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def latest_output_folder(spark: SparkSession, job: str, output: str) -> str | None:
+    """Folder of ``output`` from the latest run of ``job`` that finished writing it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    pattern = path(f"{shared_folder(spark)}/seatshare-out/{job}/*/{output}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((status.getPath().getParent().toString() for status in found or []), default=None)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -64,3 +75,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Like ``cut_lineage``, but the result is a table of known size, so Spark can tell a
+    small side of a join, which it may broadcast, from a large one.
+    """
+    folder = fresh_output_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

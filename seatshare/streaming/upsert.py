@@ -1,77 +1,38 @@
 """Streaming upsert of crawled pages: one current fetch per url.
 
-A crawler keeps appending fetches.  The current copy of a url is its fetch
-with html and the latest ``fetched_at`` (ties to the larger ``page_id``);
-fetches can arrive late and out of order, so an older fetch seen later must
-never replace a newer one.
-
-``newest_fetches`` is a keyed stateful operator
-(``groupBy(url).applyInPandasWithState``): the state of a url is only the
-``(fetched_at, page_id)`` of its best fetch so far, so the state store stays
-small even when pages are large.  For each micro-batch it emits exactly the
-urls whose current copy changed, with the winning row.
-
-The sink is a keyed change table: every micro-batch writes the changed rows to
-its own folder ``batch_id=N`` (overwritten if the batch is replayed, so a
-restart neither loses nor repeats rows), and a reader takes, per key, the row
-from the highest batch.  Writes cost only the changed rows; the read is one
-shuffle on the key.  Progress (source offsets and operator state) lives in the
-checkpoint folder, which must be on storage shared by the cluster.
+A crawler keeps appending fetches.  The current copy of a url is its fetch with html and
+the latest ``fetched_at`` (ties to the larger ``page_id``); fetches can arrive late and
+out of order, so an older fetch seen later must never replace a newer one.
+
+The stream keeps no state of its own.  Each micro-batch is reduced to the newest fetch of
+each url and written to its own folder ``batch_id=N``, overwritten if the batch is
+replayed, so a restart neither loses nor repeats rows.  A reader takes the newest fetch of
+each url over all batches, whatever order they came in.  ``compact`` writes that result as
+a snapshot, from which later reads start.  Progress lives in the checkpoint folder, which
+must be on storage shared by the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 PAGE_SCHEMA = "page_id bigint, url string, fetched_at timestamp, html string"
-BATCH_COLUMN = "batch_id"
-
-_STATE_SCHEMA = "ts bigint, page_id bigint"
-_CHANGED_SCHEMA = "url string, page_id bigint, ts bigint, html string"
-
-
-def _newest_per_url(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the url's row when a fetch in this batch beats its best so far."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["ts", "page_id"]).iloc[-1]
-        cand = (int(top["ts"]), int(top["page_id"]))
-        if best is None or cand > best[0]:
-            best = (cand, top["html"])
-    if best is None:
-        return
-    if state.exists:
-        ts, pid = state.get
-        if (int(ts), int(pid)) >= best[0]:
-            return
-    state.update(best[0])
-    yield pd.DataFrame(
-        {"url": [key[0]], "page_id": [best[0][1]], "ts": [best[0][0]], "html": [best[1]]}
-    )
-
-
-def newest_fetches(pages: DataFrame) -> DataFrame:
-    """Changed current copies ``(url, page_id, fetched_at, html)`` of a page stream.
-
-    Failed fetches (null html) never become current.  Use with output mode
-    ``update``.
-    """
-    ok = pages.where(F.col("html").isNotNull()).select(
-        "url", "page_id", F.unix_micros("fetched_at").alias("ts"), "html"
-    )
-    changed = ok.groupBy("url").applyInPandasWithState(
-        _newest_per_url, _CHANGED_SCHEMA, _STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
-    )
-    return changed.select("url", "page_id", F.timestamp_micros("ts").alias("fetched_at"), "html")
+BATCH, SNAPSHOT = "batch_id", "snapshot"
+
+
+def newest_per_url(fetches: DataFrame) -> DataFrame:
+    """Of the rows of each ``url`` the one with the latest ``fetched_at``, then ``page_id``."""
+    rest = [c for c in fetches.columns if c != "url"]
+    newest = F.max_by(F.struct(*rest), F.struct("fetched_at", "page_id")).alias("__row")
+    return fetches.groupBy("url").agg(newest).select("url", "__row.*").select(*fetches.columns)
+
+
+def successful(pages: DataFrame) -> DataFrame:
+    """Fetches that have html; failed ones never become current."""
+    return pages.where(F.col("html").isNotNull()).select("url", "page_id", "fetched_at", "html")
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -91,57 +52,44 @@ def page_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
-def write_changes(table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's changed rows to ``table``."""
+def finished_parts(spark: SparkSession, table: str) -> dict[str, list[int]]:
+    """Numbers of the batches and snapshots whose write finished (they hold ``_SUCCESS``)."""
+    fs, pattern = _fs_and_path(spark, f"{table}/*/_SUCCESS")
+    parts: dict[str, list[int]] = {BATCH: [], SNAPSHOT: []}
+    for status in fs.globStatus(pattern) or []:
+        kind, _, number = status.getPath().getParent().getName().partition("=")
+        if kind in parts:
+            parts[kind].append(int(number))
+    return parts
+
 
-    def write(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest row of every url (``schema`` names the row's columns)."""
+    parts = finished_parts(spark, table)
+    start = max(parts[SNAPSHOT], default=-1)
+    folders = [f"{table}/{BATCH}={n}" for n in parts[BATCH] if n > start]
+    folders += [f"{table}/{SNAPSHOT}={start}"] if start >= 0 else []
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return newest_per_url(spark.read.schema(schema).parquet(*folders))
 
-    return write
 
+def compact(spark: SparkSession, table: str, schema: str) -> None:
+    """Write the current rows as a snapshot up to the latest batch; older files are kept."""
+    parts = finished_parts(spark, table)
+    last = max(parts[BATCH], default=-1)
+    if last > max(parts[SNAPSHOT], default=-1):
+        read_current(spark, table, schema).write.parquet(f"{table}/{SNAPSHOT}={last}")
 
-def committed_batches(spark: SparkSession, table: str) -> list[str]:
-    """Folders of batches whose write finished (they hold a ``_SUCCESS`` marker)."""
-    fs, hpath = _fs_and_path(spark, table)
-    if not fs.exists(hpath):
-        return []
-    folders = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                folders.append(status.getPath().toString())
-    return folders
 
+def run_to_end(pages: DataFrame, prepare: Callable[[DataFrame], DataFrame], table: str, checkpoint: str) -> None:
+    """Write ``prepare(batch)`` for everything the source holds now, then stop.
 
-def read_current(spark: SparkSession, table: str, key: str, schema: str) -> DataFrame:
-    """Per ``key``, the row written by the latest batch (``schema`` names the row columns)."""
-    folders = committed_batches(spark, table)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.option("basePath", table).parquet(*folders)
-    cols = [c for c in spark.createDataFrame([], schema).columns]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(BATCH_COLUMN)).alias("__row"))
-    return latest.select("__row.*")
-
-
-def run_to_end(
-    changes: DataFrame,
-    sink: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    name: str,
-) -> None:
-    """Process everything the source holds now, then stop.
-
-    Started again with the same checkpoint, it continues after the last
-    committed batch.
+    Started again with the same checkpoint, it continues after the last committed batch.
     """
-    query = (
-        changes.writeStream.queryName(name)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+
+    query = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    query.trigger(availableNow=True).start().awaitTermination()
