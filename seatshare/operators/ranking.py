@@ -103,36 +103,24 @@ def number_rows(
     if descending:
         # Reverse the number order but keep nulls last.
         bucket = F.when(k.isNull(), bucket).otherwise(-bucket)
+    # Structs compare equal field by field, nulls included, so numbering and join share
+    # one set of keys and the rows are shuffled once.
+    keys = ["__rk_group", "__rk_bucket"] if partition_by else ["__rk_bucket"]
     work = df.withColumns({"__rk_bucket": bucket, "__rk_key": k})
+    if partition_by:
+        work = work.withColumn("__rk_group", F.struct(*partition_by))
 
     key_order = F.desc_nulls_last("__rk_key") if descending else F.asc_nulls_last("__rk_key")
-    inner = Window.partitionBy(*partition_by, "__rk_bucket").orderBy(key_order, *tiebreak)
-    work = work.withColumn("__rk_local", F.row_number().over(inner))
-
-    sizes = work.groupBy(*partition_by, "__rk_bucket").agg(F.count(F.lit(1)).alias("__rk_size"))
-    running = Window.partitionBy(*partition_by).orderBy("__rk_bucket")
-    offsets = sizes.withColumn(
-        "__rk_offset",
-        F.coalesce(
-            F.sum("__rk_size").over(running.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("__rk_size")
-    join_keys = [*partition_by, "__rk_bucket"]
-    cond = None
-    renamed = offsets
-    for i, c in enumerate(join_keys):
-        renamed = renamed.withColumnRenamed(c, f"__rk_j{i}")
-        e = F.col(c).eqNullSafe(F.col(f"__rk_j{i}"))
-        cond = e if cond is None else cond & e
+    work = work.withColumn("__rk_local", F.row_number().over(Window.partitionBy(*keys).orderBy(key_order, *tiebreak)))
+
+    sizes = work.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rk_size"))
+    running = Window.partitionBy(*keys[:-1]).orderBy("__rk_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__rk_offset", F.coalesce(F.sum("__rk_size").over(running), F.lit(0))).drop("__rk_size")
     if not partition_by:
         # One row per used bucket: at most 2 * (2 * 1100 + 2) * slices + 3
         # rows (about 1.1 million at the whole-table default, a few tens of
         # MB), and usually far fewer: safe to broadcast.
-        renamed = F.broadcast(renamed)
-    out = work.join(renamed, on=cond, how="inner")
+        offsets = F.broadcast(offsets)
+    out = work.join(offsets, on=keys, how="inner")
     out = out.withColumn(name, (F.col("__rk_offset") + F.col("__rk_local")).cast(dtype))
-    return out.drop(
-        "__rk_key", "__rk_bucket", "__rk_local", "__rk_offset",
-        *[f"__rk_j{i}" for i in range(len(join_keys))],
-    )
+    return out.select(*[c for c in df.columns if c != name], name)
