@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatshare.sources.tables import fresh_output_folder, load
+from seatshare.sources.tables import fresh_output_folder, load, store
 from seatshare.sources.workers import ship_package
 
 CAPTURES_PER_FILE = 4000
@@ -73,16 +73,13 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, date: str =
     payload and a null ``url`` leaves out the target.  Rows that repeat both id and
     payload have the same record ids, so they read back as one capture.
     """
-    spark = pages.sparkSession
-    shared = fresh_output_folder(spark, "shared_payloads")
-    first_captures(pages, least_bytes).write.parquet(shared)
     body = pages.select(
         "page_id",
         F.regexp_replace("url", r"[\x00-\x20]+", "%20").alias("url"),
         F.coalesce("html", F.lit("")).alias("html"),
     ).withColumn("own_digest", base32_sha1(F.col("html")))
-    # Read back, the shared payloads have a known size: few are broadcast, many are not.
-    known = spark.read.parquet(shared)
+    # Few shared payloads are broadcast, many are not.
+    known = store(first_captures(pages, least_bytes), "shared_payloads")
     rows = body.join(known, F.col("own_digest") == F.col("digest"), "left")
 
     revisits = F.col("first_id").isNotNull() & (F.col("first_id") != F.col("page_id"))
@@ -192,10 +189,11 @@ def assemble(records: DataFrame) -> DataFrame:
 
     Requests and metadata join the response or revisit that they are concurrent to.  A
     capture without one of them has a null there; records that name no known response
-    belong to no capture.
+    belong to no capture.  Drop columns of ``records`` that are not needed, payloads above
+    all, before they are shuffled here.
     """
     answers = records.where(F.col("record_type").isin("response", "revisit")).dropDuplicates(["record_id"])
-    captures = answers.select("record_id", F.struct(*[F.col(c) for c in RECORD_FIELDS]).alias("response"))
+    captures = answers.select("record_id", F.struct(*[F.col(c) for c in records.columns]).alias("response"))
     for kind in ("request", "metadata"):
         others = records.where(F.col("record_type") == kind).dropDuplicates(["concurrent_to"])
         nested = F.struct("record_id", "target_uri", "fields").alias(kind)
@@ -205,23 +203,35 @@ def assemble(records: DataFrame) -> DataFrame:
     return captures
 
 
+def measure_payloads(records: DataFrame) -> DataFrame:
+    """Replace payloads by the size and digest that they have, and revisits' by those they state."""
+    whole = F.col("record_type") == "response"
+    return records.withColumns(
+        {
+            "payload_bytes": F.when(whole, F.octet_length("payload").cast("bigint")).otherwise(F.col("payload_bytes")),
+            "payload_digest": F.when(whole, base32_sha1(F.col("payload"))).otherwise(F.col("payload_digest")),
+        }
+    ).drop("payload")
+
+
 def warc_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all of ``pages``, read the archives back and describe each page's capture."""
     folder = fresh_output_folder(spark, "warc")
     write_warc(load(spark, data_dir, "pages", ["page_id", "url", "html"]), folder)
-    response = F.col("response")
-    is_response = response["record_type"] == "response"
-    captures = assemble(read_warc(spark, folder)).select(
-        "record_id",
+    captures = assemble(measure_payloads(read_warc(spark, folder))).select(
         F.col("metadata.fields")["page-id"].cast("bigint").alias("page_id"),
-        F.when(is_response, F.octet_length(response["payload"]))
-        .otherwise(response["payload_bytes"]).cast("bigint").alias("payload_bytes"),
-        F.when(is_response, base32_sha1(response["payload"]))
-        .otherwise(response["payload_digest"]).alias("payload_digest"),
-        response["record_type"].alias("record_type"),
-        response["refers_to"].alias("original"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
+        "record_id",
+        # A response stands for itself: one shared null key would meet in a single task.
+        F.coalesce("response.refers_to", "record_id").alias("original"),
     )
-    pages = captures.select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"))
-    return captures.join(pages, "original", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    originals = captures.select(F.col("record_id").alias("original"), F.col("page_id").alias("original_page"))
+    return captures.join(originals, "original", "left").select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original_page")).alias("refers_to"),
     )
