@@ -237,7 +237,7 @@ def table_records(pages: DataFrame) -> DataFrame:
     """One row per cell below a table's first row, under a clean name made from that row."""
     ship_package(pages.sparkSession)
     rows = cut_lineage(table_rows(parse_pages(pages, [], "table")))
-    unique = F.udf(unique_names, "array<string>")
+    unique = F.udf(lambda names: unique_names(names), "array<string>")
     heads = rows.where("row_idx = 1").select("page_id", "table_idx", unique(F.transform("cells", clean_column_name)).alias("names"))
     named = rows.where("row_idx > 1").join(heads, ["page_id", "table_idx"])
     cells = named.select("page_id", "table_idx", "row_idx", "cells", F.posexplode("names").alias("__at", "column_name"))
