@@ -31,7 +31,7 @@ def test_seated_units_use_the_latest_apportionment(spark):
     seats = table(
         spark, SEATS, ("P", "A", 1789, 9), ("P", "A", 1793, 2), ("P", "A", 1793, 2), ("P", "B", 1793, 1),
         ("P", "C", 1793, 0), ("P", "?", 1793, 4), ("P", "B", 1789, None),
-    )
+    )
     codes = table(spark, CODES, ("P", "A", "Ash"), ("P", "B", "Birch"), ("P", "C", "Cedar"))
     people = table(spark, PEOPLE, ("P", "Ash", 1790, 50), ("P", "Ash", 1790, 60), ("P", "Birch", 1790, 40), ("P", "Cedar", 1790, 5))
     units = fairness.seated_units(seats, codes, people, "population")
@@ -55,7 +55,7 @@ def test_party_representation(spark):
     members = table(
         spark, "polity string, state string, type string, party string",
         ("P", "a", "sen", "X"), ("P", "a", "sen", "Y"), ("P", "b", "sen", "X"), ("P", "b", "rep", "Y"), ("P", "?", "sen", "Y"),
-    )
+    )
     codes = table(spark, CODES, ("P", "a", "A"), ("P", "b", "B"))
     people = table(spark, PEOPLE, ("P", "A", 2010, 80), ("P", "B", 2010, 20), ("P", "B", 2000, 900))
     rows = {r.party: r for r in fairness.party_representation(members, codes, people).collect()}

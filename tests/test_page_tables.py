@@ -58,7 +58,7 @@ def test_table_records(spark):
     assert sorted((r.row_idx, r.col_idx, r.column_name, r.value) for r in got) == [
         (2, 1, "seats", "1"), (2, 2, "seats_2", None), (2, 3, "seats_2_2", "3"), (2, 4, "x1790", "4"),
         (2, 5, "x", "5"), (2, 6, "né_à", "6"), (2, 7, "x_2", "7"),
-    ]
+    ]
 
 
 def test_cell_revisions(spark):
@@ -73,7 +73,7 @@ def test_cell_revisions(spark):
     got = pages_etl.cell_revisions(pages).collect()
     assert sorted((r.page_id, r.prev_page_id, r.row_idx, r.col_idx, r.old_text, r.new_text) for r in got) == [
         (3, 4, 1, 2, "B", "b"), (3, 4, 2, 1, "c", None), (4, 1, 1, 2, "b", "B"),
-    ]
+    ]
 
 
 def test_population_ignores_cells_beyond_the_header(spark):

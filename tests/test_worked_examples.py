@@ -45,7 +45,7 @@ def test_delegation_party_report(spark):
     got = party.delegation_party_report(party.delegations(table), report(spark)).collect()
     assert sorted((r.state, r.n_dem, r.party, r.year) for r in got) == [
         ("A", 1, "Split / Other", 1800), ("B", 2, "Democrat", 1800), ("C", 3, None, None), ("D", 0, "Republican", None)
-    ]
+    ]
 
 
 def test_municipal_house_index(spark):
