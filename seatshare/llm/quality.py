@@ -141,7 +141,7 @@ def learned_limits(measured: DataFrame, spread: float = SPREAD, least_group: int
     return both.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), *limits)
 
 
-def judge(measured: DataFrame) -> DataFrame:
+def apply_rules(measured: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to the measurements.
 
     Null languages and sources form groups of their own.  ``measured`` is read twice
@@ -161,8 +161,8 @@ def judge(measured: DataFrame) -> DataFrame:
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements and verdict for all of ``documents``."""
+    """Measurements and decision for all of ``documents``."""
     documents = load(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
-    return judge(cut_lineage(measure(documents))).select(
+    return apply_rules(cut_lineage(measure(documents))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )

@@ -13,7 +13,7 @@ from seatshare.llm.tokens import SharedTokenizer, TextEncoder, pack_ids, tokeniz
 FRAGMENTS = [
     "the ", "unbreakable", "'re", "'ll", "''s", "12345", "<|endoftext|>", "<|END", "e\u0301", "J\u030c", "\u0323\u0302",
     "ᄒ\u1161\u11ab", "中文字", "ß", "İ", "\u00a0", "\x1c", "\u2003", " \n\t", "***", "?!", "🙂", "ΑΣ ", "aaaaaaaaaaaaa",
-]
+]
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from seatshare.llm import jaccard
-from seatshare.llm.components import connected_components
+from seatshare.llm.components import connected_components, merge_components
 
 SCHEMA = "set_id string, doc_id bigint, text string, root string"
 
@@ -70,12 +70,18 @@ def test_repeated_ids_and_no_rows(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def grouped(roots):
+    groups = {}
+    for r in roots.collect():
+        groups.setdefault(r.root, set()).add(r.node)
+    return sorted(map(sorted, groups.values()))
+
+
 def test_components_of_chains_stars_and_cliques(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 260)]
     clique = [(i, j) for i in range(300, 310) for j in range(300, i)]
     roots = connected_components(spark.createDataFrame([*chain, *star, *clique, (9, 9)], "a bigint, b bigint"))
-    groups = {}
-    for r in roots.collect():
-        groups.setdefault(r.root, set()).add(r.node)
-    assert sorted(map(sorted, groups.values())) == [[7, *range(200, 260)], [*range(100, 161)], [*range(300, 310)]]
+    assert grouped(roots) == [[7, *range(200, 260)], [*range(100, 161)], [*range(300, 310)]]
+    more = spark.createDataFrame([(110, 310), (301, 302), (1, 2), (2, 205)], "a bigint, b bigint")
+    assert grouped(merge_components(roots, more)) == [[1, 2, 7, *range(200, 260)], [*range(100, 161), 310], [*range(300, 310)]]

@@ -69,7 +69,7 @@ def test_secret_scan(spark, folder, texts):
         kinds = [kind for kind, _, _ in found]
         assert tuple(r) == (
             r.doc_id, kinds.count("assign"), kinds.count("access"), kinds.count("hex"), sha256(spans), spans
-        )
+        )
 
 
 def test_quality_rules(spark, folder, texts):

@@ -61,7 +61,7 @@ def test_word_hashes_depend_on_the_word_alone():
     texts = pa.array(["one two\tthree", None, "", " two ", "ONE two three two one\x0cone", "é\x85é"])
     words = split_words(texts, fold_case=True)
     found = [[bytes(words.data[s:e]).decode() for s, e in zip(words.start[a:b], words.end[a:b])]
-             for a, b in zip(words.first, words.first[1:])]
+             for a, b in zip(words.first, words.first[1:])]
     assert found == [words_of((t or "").lower()) for t in texts.to_pylist()]
     by_word = {}
     for word, value in zip(sum(found, []), words.hash.tolist(), strict=True):

@@ -1,4 +1,4 @@
-"""Quality measurements against plain Python, and verdicts on made-up corpora."""
+"""Quality measurements against plain Python, and decisions on made-up corpora."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from seatshare.llm.quality import judge, measure
+from seatshare.llm.quality import apply_rules, measure
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, word string, n_words string"
 
@@ -42,10 +42,10 @@ def test_limits_follow_the_group(spark):
     # Markup is usual in one source and not in the other.
     rows = [(i, text("*" if i % 2 else ""), None, f"s{i % 2}", "", "") for i in range(600)]
     odd = [(1000, text("*"), None, "s0", "", ""), (1001, None, None, "s0", "", ""), (1002, text(""), "xx", None, "", "")]
-    verdicts = {r.doc_id: r.kept for r in judge(measure(spark.createDataFrame(rows + odd, SCHEMA)).cache()).collect()}
-    assert all(verdicts[i] for i in range(600))
-    assert (verdicts[1000], verdicts[1001], verdicts[1002]) == (False, False, True)
+    kept = {r.doc_id: r.kept for r in apply_rules(measure(spark.createDataFrame(rows + odd, SCHEMA)).cache()).collect()}
+    assert all(kept[i] for i in range(600))
+    assert (kept[1000], kept[1001], kept[1002]) == (False, False, True)
 
 
 def test_empty_table(spark):
-    assert judge(measure(spark.createDataFrame([], SCHEMA))).collect() == []
+    assert apply_rules(measure(spark.createDataFrame([], SCHEMA))).collect() == []
