@@ -7,7 +7,8 @@ from the sizes of the two sets:
 
 1. **A first block of columns.** Documents of similar enough sets must share one of the
    first ``n - least overlap + 1`` shingles in any fixed order.  Only these columns are
-   multiplied.  Shingles that many documents hold come last in the order.
+   multiplied.  Shingles that many documents hold come last in the order, so most columns
+   are short.
 2. **Blocks of rows.** The documents of a column are compared in blocks, so that a column
    held by very many documents becomes many tasks.  A pair goes on only if its sizes
    allow enough overlap and the parities of their shingles in hash bins, each of which
@@ -15,8 +16,8 @@ from the sizes of the two sets:
 3. **All columns** are then counted for the pairs that are left.
 
 Documents with equal sets are one row of the matrix.  Groups need links, not all pairs: a
-first pass follows each document's nearest candidates, and a second one compares only
-documents that the first has not already brought together.
+first pass compares each document with the first one that it may link to, and a second one
+only documents that the first has not already brought together.
 """
 
 from __future__ import annotations
@@ -28,18 +29,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatshare.llm.components import connected_components
+from seatshare.llm.components import connected_components, merge_components
 from seatshare.llm.words import mix, row_slices, shingles, split_words
-from seatshare.sources.tables import cut_lineage, load
+from seatshare.sources.tables import cut_lineage, load, store
 from seatshare.sources.workers import ship_package
 
 SHINGLE_WORDS = 4
 PERCENT = 85
 PARITY_BINS = 1024
-# Shingles counted as frequent: the most frequent ones, a table of at most 512 KB.
-FREQUENT_SHINGLES = 65_536
-FREQUENT_IN_SLICE = 4
-SLICE_BYTES = 1 << 24
+# Hash bins whose weights order the columns, and how many of them travel in one row.
+WEIGHT_BINS, WEIGHTS_PER_ROW = 1 << 20, 1 << 10
 BLOCK_ROWS = 4096
 
 PROFILES = "doc_id bigint, set_id bigint, n_shingles bigint, first_shingles array<bigint>, parity binary"
@@ -52,30 +51,72 @@ def sets_of(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield shingles(words.of(row), size)
 
 
+def set_name(found: np.ndarray) -> int:
+    """A 64-bit hash of a whole set, as Spark's ``bigint``."""
+    return int(mix(np.array([mix(found).sum() + np.uint64(len(found))], dtype=np.uint64)).view(np.int64)[0])
+
+
+def pack_set(found: np.ndarray) -> bytes:
+    """The upper six bytes of every hash: enough to count overlaps, a quarter less to ship."""
+    return (found >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    """The hashes of ``pack_set``, still in order."""
+    hashes = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
+    hashes[:, :6] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
+    return hashes.view(np.uint64).ravel()
+
+
 def parities(found: np.ndarray) -> bytes:
     """For each hash bin, whether it holds an odd number of the set's shingles."""
     bins = (found & np.uint64(PARITY_BINS - 1)).astype(np.int64)
     return np.packbits((np.bincount(bins, minlength=PARITY_BINS) & 1).astype(bool)).tobytes()
 
 
-def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
-    """Sorted hashes of the most frequent shingles.
+def column_weights(documents: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of the corpus fall in each of ``WEIGHT_BINS`` hash bins.
 
-    They only decide the order of the columns: any list gives the same links.  Each slice
-    of documents reports the shingles that it holds repeatedly.
+    A shingle that many documents hold makes its bin heavy.  The weights only order the
+    columns, so a bin that is heavy for another reason costs nothing but time.
     """
+    blocks = WEIGHT_BINS // WEIGHTS_PER_ROW
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(WEIGHT_BINS, dtype=np.int64)
         for batch in batches:
-            for part in row_slices(batch, 0, SLICE_BYTES):
-                found, counts = np.unique(np.concatenate(list(sets_of(part.column(0), size))), return_counts=True)
-                often = counts >= FREQUENT_IN_SLICE
-                columns = [pa.array(found[often].view(np.int64)), pa.array(counts[often].astype(np.int64))]
-                yield pa.record_batch(columns, ["shingle", "docs"])
+            for part in row_slices(batch, 0):
+                found = np.concatenate(list(sets_of(part.column(0), size)))
+                total += np.bincount(weight_bin(found), minlength=WEIGHT_BINS)
+        rows = [row.astype(np.uint32).tobytes() for row in total.reshape(blocks, -1)]
+        yield pa.record_batch([pa.array(range(blocks), pa.int32()), pa.array(rows, pa.binary())], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                totals[block] = totals.get(block, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.int64)
+        rows = [t.tobytes() for t in totals.values()]
+        yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array(rows, pa.binary())], ["block", "counts"])
+
+    schema = "block int, counts binary"
+    summed = documents.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    weights = np.zeros((blocks, WEIGHTS_PER_ROW), dtype=np.int64)
+    for row in summed.collect():  # 8 MB in all, whatever the corpus holds
+        weights[row["block"]] = np.frombuffer(row["counts"], dtype=np.int64)
+    return weights.ravel()
+
 
-    counted = documents.select("text").mapInArrow(count, "shingle bigint, docs bigint")
-    top = counted.groupBy("shingle").agg(F.sum("docs").alias("docs")).orderBy(F.desc("docs"), "shingle")
-    return np.sort(np.array([r["shingle"] for r in top.limit(FREQUENT_SHINGLES).collect()], dtype=np.int64)).view(np.uint64)
+def weight_bin(found: np.ndarray) -> np.ndarray:
+    """The weight bin of every shingle hash."""
+    return (found % np.uint64(WEIGHT_BINS)).astype(np.int64)
+
+
+def first_columns(found: np.ndarray, order: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a set that a similar set must share one of: the first in ``order``."""
+    count = len(found) - -(-percent * len(found) // 100) + 1
+    place = (order[weight_bin(found)] << np.uint64(44)) | (found >> np.uint64(20))
+    return found[np.argpartition(place, count - 1)[:count]]
 
 
 def profile(documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -84,16 +125,19 @@ def profile(documents: DataFrame, size: int, percent: int) -> DataFrame:
     ``set_id`` is a hash of the whole set.  Copies within a batch list their first
     shingles once.
     """
-    frequent = documents.sparkSession.sparkContext.broadcast(np.sort(frequent_shingles(documents, size)))
+    # Only the order of the weights matters; ranks fit the bits above the hash.
+    ranks = np.unique(column_weights(documents, size), return_inverse=True)[1].astype(np.uint32)
+    order = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = order.value.astype(np.uint64)
         for batch in batches:
             listed: set[int] = set()
             for part in row_slices(batch, 1):
                 ids, sizes, first, bits = [], [], [], []
                 for found in sets_of(part.column(1), size):
                     count = len(found)
-                    name = int(mix(np.array([mix(found).sum() + np.uint64(count)], dtype=np.uint64)).view(np.int64)[0])
+                    name = set_name(found)
                     ids.append(name)
                     sizes.append(count)
                     bits.append(parities(found))
@@ -101,9 +145,7 @@ def profile(documents: DataFrame, size: int, percent: int) -> DataFrame:
                         first.append([])
                         continue
                     listed.add(name)
-                    late = np.isin(found, frequent.value, assume_unique=True)
-                    ordered = np.concatenate((found[~late], found[late]))
-                    first.append(ordered[: count - -(-percent * count // 100) + 1].view(np.int64))
+                    first.append(first_columns(found, rank, percent).view(np.int64))
                 yield pa.record_batch(
                     [
                         part.column(0),
@@ -166,10 +208,11 @@ def in_blocks(columns: DataFrame) -> DataFrame:
     )
 
 
-def candidates(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def candidates(rows: DataFrame, percent: int, leading: bool) -> DataFrame:
     """Pairs ``(a, b)`` of sets in different ``root`` groups that may link.
 
-    ``nearest`` keeps, of each set in each column, the next and the previous candidate.
+    ``leading`` keeps one pair for each set in each column, with the first set in order
+    that it may link to: near copies then gather around few sets.
     """
     columns = ["shingle", "left", "right", "block", "set_id", "n_shingles", "parity", "root"]
 
@@ -180,25 +223,27 @@ def candidates(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
         parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(size), -1)
         group = np.cumsum(np.append(False, (np.diff(shingle) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)))
         within = left == right
-        pairs, apart = [], 1
-        has_next, has_previous = np.zeros(len(size), dtype=bool), np.zeros(len(size), dtype=bool)
+        found, apart = [np.zeros((2, 0), dtype=np.int64)], 1
         i = np.arange(len(size))
+        earliest, later = np.full(len(size), -1), np.full(len(size), -1)
         while len(i := i[i + apart < len(size)]) and len(i := i[group[i] == group[i + apart]]):
             a = i[(root[i] != root[i + apart]) & (within[i] | (block[i] != block[i + apart]))]
             b = a + apart
             fits = (100 * size[a] >= percent * size[b]) & (100 * size[b] >= percent * size[a])
-            if nearest:
-                fits &= ~has_next[a] | ~has_previous[b]
             a, b = a[fits], b[fits]
             differ = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
             fits = (100 + percent) * differ <= (100 - percent) * (size[a] + size[b])
             a, b = a[fits], b[fits]
-            has_next[a] = has_previous[b] = True
-            pairs.append(np.stack((name[a], name[b])))
+            if leading:
+                earliest[b], later[a] = a, b
+            else:
+                found.append(np.stack((name[a], name[b])))
             apart += 1
-        found = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
-        found = np.unique(np.sort(found, axis=0), axis=1)
-        return pa.record_batch([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64())], ["a", "b"])
+        if leading:
+            partner = np.where(earliest >= 0, earliest, later)
+            found.append(np.stack((name[partner >= 0], name[partner[partner >= 0]])))
+        pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+        return pa.record_batch([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], ["a", "b"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Hold back the last group until it is complete; a block bounds its size.
@@ -231,8 +276,8 @@ def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+            for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                x, y = unpack_set(left), unpack_set(right)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -243,16 +288,17 @@ def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(count, "a bigint, b bigint")
 
 
-def whole_sets(documents: DataFrame, size: int) -> DataFrame:
-    """``set_id`` and all ``shingles`` (packed 64-bit hashes) of ``documents``."""
+def whole_sets(texts: DataFrame, size: int) -> DataFrame:
+    """``set_id`` and all ``shingles`` of every ``text``."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch, 1):
-                found = [s.tobytes() for s in sets_of(part.column(1), size)]
-                yield pa.record_batch([part.column(0), pa.array(found, pa.binary())], ["set_id", "shingles"])
+            for part in row_slices(batch, 0):
+                found = list(sets_of(part.column(0), size))
+                columns = [pa.array(map(set_name, found), pa.int64()), pa.array(map(pack_set, found), pa.binary())]
+                yield pa.record_batch(columns, ["set_id", "shingles"])
 
-    return documents.select("set_id", "text").mapInArrow(hashes, "set_id bigint, shingles binary")
+    return texts.select("text").mapInArrow(hashes, "set_id bigint, shingles binary")
 
 
 def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -271,25 +317,25 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
     )
     blocks = cut_lineage(in_blocks(cut_lineage(shared_columns(profiles))))
     rows = blocks.join(by_set.drop("reader"), "set_id")
-    near = cut_lineage(candidates(rows.withColumn("root", F.col("set_id")), percent, nearest=True))
-
-    # Every set with any candidate is among the nearest ones of some column.
-    suspects = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
-    readers = suspects.join(by_set.select("set_id", "reader"), "set_id")
-    texts = documents.select("doc_id", "text").join(readers, F.col("doc_id") == F.col("reader"))
-    sets = cut_lineage(whole_sets(texts, size).dropDuplicates(["set_id"]))
-    first = cut_lineage(links(near, sets, percent))
+    leading = store(candidates(rows.withColumn("root", F.col("set_id")), percent, leading=True), "leading_pairs")
+
+    # Every set with any candidate is in one of these pairs.
+    suspects = leading.select(F.col("a").alias("set_id")).union(leading.select("b")).distinct()
+    readers = by_set.join(suspects, "set_id", "left_semi").select(F.col("reader").alias("doc_id")).distinct()
+    readers = store(readers.sort("doc_id"), "readers")
+    sets = cut_lineage(whole_sets(documents.join(readers, "doc_id", "left_semi"), size))
+    first = store(links(leading, sets, percent), "links")
     roots = connected_components(first)
 
     known = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     known = known.withColumn("root", F.coalesce("root", "set_id"))
-    others = candidates(known, percent, nearest=False).join(near, ["a", "b"], "left_anti")
-    second = links(others, sets, percent)
+    others = store(candidates(known, percent, leading=False).join(leading, ["a", "b"], "left_anti"), "other_pairs")
+    second = store(links(others, sets, percent), "links")
 
     # Documents with the same id, or the same set, belong together too.
     same_id = filled.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
     several = filled.join(same_id.select("doc_id", "a"), "doc_id").select("a", F.col("set_id").alias("b"))
-    roots = connected_components(first.union(second).union(several))
+    roots = merge_components(roots, second.union(several))
     placed = profiles.select("doc_id", "set_id", "n_shingles").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left"
     )
