@@ -20,8 +20,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-# Words remembered per worker: two generations of this many, some 100 MB each.
-REMEMBERED_WORDS = 400_000
+# Words remembered per worker: two generations of this many, some 40 MB each.  Workers keep
+# them between jobs, so they count against the memory of whatever runs next.
+REMEMBERED_WORDS = 150_000
 UNKNOWN = "\0"
 _TAIL = string.punctuation + string.digits
 
