@@ -10,7 +10,8 @@ stages but the last return the columns of ``documents``.
 * ``repeated_passages``: passages of 50 words that an earlier document holds are cut out;
   documents that lose all their words are dropped.
 * ``secrets``: credentials and keys in the texts are replaced by a marker.
-* ``packing``: the texts are encoded and packed into sequences; one row per piece.
+* ``packing``: the texts are encoded and packed into sequences; one row per piece, with its
+  token ids.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in the training sequences."""
+    """The token ids of each piece of each document and where they go in the training sequences."""
     return packing.pack_documents(docs, SharedTokenizer(spark))
 
 

@@ -11,12 +11,11 @@ at most ``capacity`` rows however large the corpus is:
 
 The plan says which ranks of each length go where.  Spark ranks the pieces of
 every length (in slices, so that a very common length is no single task's work)
-and each piece looks up its place.
+and each piece looks up its place.  Token ids travel compressed and come out packed.
 """
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
 
@@ -32,8 +31,13 @@ from seatshare.sources.workers import ship_package
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-PLACED = f"{PIECES}, sequence_id bigint, offset bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, compressed_ids binary"
+PLACED = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
+
+# Ids are stored and shuffled once each; this takes well under half of their size.
+CODEC = "zstd"
+# Rows expanded at a time, which bounds a worker's memory whatever the batch size.
+ROWS_AT_ONCE = 500
 
 
 def cut_pieces(
@@ -42,24 +46,25 @@ def cut_pieces(
     """Encode every document and cut the ones longer than ``capacity``.
 
     A null text is an empty document: one piece that holds just the end id.
+    ``compressed_ids`` are the piece's packed ids, end id included, under ``CODEC``.
     Columns of ``documents`` other than ``doc_id`` and ``text`` are ignored.
     """
     end, width = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.encoder().ids
+        encode, codec = tokenizer.encoder().ids, pa.Codec(CODEC)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids = encode(text) + end
                 for at in range(0, len(ids), width):
                     piece = ids[at : at + width]
-                    rows.append((doc_id, at // width, at // 4, len(piece) // 4, zlib.crc32(piece)))
+                    rows.append((doc_id, at // width, at // 4, len(piece) // 4, codec.compress(piece, asbytes=True)))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                ["doc_id", "piece", "start", "length", "compressed_ids"],
             )
 
     ship_package(documents.sparkSession)
@@ -158,7 +163,7 @@ def rank_by_length(pieces: DataFrame) -> DataFrame:
     """
     slices = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
-    inside = Window.partitionBy("length", "slice").orderBy("doc_id", "piece", "ids_crc32")
+    inside = Window.partitionBy("length", "slice").orderBy("doc_id", "piece", "compressed_ids")
     before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         sliced.groupBy("length", "slice").agg(F.count(F.lit(1)).alias("size"))
@@ -175,7 +180,9 @@ def rank_by_length(pieces: DataFrame) -> DataFrame:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece a ``sequence_id`` and the ``offset`` where it starts there.
 
-    Sequences are filled from offset 0 without gaps.  ``pieces`` is evaluated more
+    Sequences are filled from offset 0 without gaps: the ``ids`` of a sequence's pieces,
+    joined in the order of their offsets, are its tokens.  They are packed as
+    little-endian unsigned 32-bit integers.  ``pieces`` is evaluated more
     than once and should be stored.  An empty table stays empty.
     """
     spark = pieces.sparkSession
@@ -184,24 +191,31 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, ranks, each, sequences, offsets = table.value.T
-        key = (lengths << 44) + ranks
-        for batch in batches:
-            length, rank = (batch.column(n).to_numpy() for n in ("length", "rank"))
-            step = np.searchsorted(key, (length << 44) + rank, side="right") - 1
-            nth = rank - ranks[step]
-            sequence = sequences[step] + nth // each[step]
-            offset = offsets[step] + nth % each[step] * length
-            kept = batch.select(["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield kept.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        key, codec = (lengths << 44) + ranks, pa.Codec(CODEC)
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                length, rank = (batch.column(n).to_numpy() for n in ("length", "rank"))
+                step = np.searchsorted(key, (length << 44) + rank, side="right") - 1
+                nth = rank - ranks[step]
+                sequence = sequences[step] + nth // each[step]
+                offset = offsets[step] + nth % each[step] * length
+                compressed = batch.column("compressed_ids").to_pylist()
+                ids = [codec.decompress(c, 4 * n, asbytes=True) for c, n in zip(compressed, length.tolist(), strict=True)]
+                kept = batch.select(["doc_id", "piece", "start", "length"]).append_column("ids", pa.array(ids, pa.binary()))
+                yield kept.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     return rank_by_length(pieces).mapInArrow(place, PLACED)
 
 
 def pack_documents(documents: DataFrame, tokenizer: SharedTokenizer, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Encode, cut and pack ``documents`` (``doc_id``, ``text``): one row per piece."""
+    """Encode, cut and pack ``documents`` (``doc_id``, ``text``): one row per piece, with its token ids."""
     return pack(cut_lineage(cut_pieces(documents, tokenizer, capacity)), capacity)
 
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of ``documents`` packed into sequences of at most 4096 tokens."""
-    return pack_documents(load(spark, data_dir, "documents", ["doc_id", "text"]), SharedTokenizer(spark))
+    """All of ``documents`` packed into sequences of at most 4096 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(load(spark, data_dir, "documents", ["doc_id", "text"]), SharedTokenizer(spark))
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
 
 import pytest
 
@@ -58,6 +59,8 @@ def test_token_counts(spark, folder, ids):
 def test_packing(spark, folder, ids):
     rows = packing.packing_job(spark, folder).collect()
     assert sum(r.length for r in rows) == sum(len(x) + 1 for x in ids.values())
+    for r in rows:
+        assert r.ids_crc32 == zlib.crc32(pack_ids([*ids[r.doc_id], 1][r.start : r.start + r.length]))
     used = len({r.sequence_id for r in rows})
     assert used <= 1.02 * sum(r.length for r in rows) / 4096 + 1
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import random
-import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from tokenizers import Tokenizer
 
 from seatshare.llm.packing import PackingPlan, pack_documents
-from seatshare.llm.tokens import SharedTokenizer, tokenizer_text
+from seatshare.llm.tokens import SharedTokenizer, pack_ids, tokenizer_text
 
 SCHEMA = "source string, doc_id bigint, text string, length string, piece string"
 
@@ -73,10 +72,9 @@ def test_documents_round_trip(spark):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         for piece, start in enumerate(range(0, len(ids), 256)):
             part = ids[start : start + 256]
-            raw = b"".join(x.to_bytes(4, "little") for x in part)
-            want.add((i, piece, start, len(part), zlib.crc32(raw)))
+            want.add((i, piece, start, len(part), pack_ids(part)))
     assert len(got) == len(want)
-    assert {tuple(r)[:5] for r in got} == want
+    assert {(r.doc_id, r.piece, r.start, r.length, bytes(r.ids)) for r in got} == want
     assert_gapless([(r.length, r.sequence_id, r.offset) for r in got], 256)
 
 

@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from seatshare.llm.tokens import pack_ids, tokenizer_text, without_limits
 from seatshare.sources.tables import load
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -61,6 +62,12 @@ def test_packing_keeps_every_document(stages):
     packed, documents = stages["packing"], stages["secrets"]
     assert packed.select("doc_id").distinct().count() == documents.count()
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
+    ids = {}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        ids[r.doc_id] = ids.get(r.doc_id, b"") + r.ids
+    tokenizer = without_limits(tokenizer_text())
+    for r in documents.collect():
+        assert ids[r.doc_id] == pack_ids([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1])
 
 
 def test_empty_table(spark, stages, tmp_path):
