@@ -122,24 +122,28 @@ def matches(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def scan(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """New ledger rows for the blobs of ``versions`` (``path``, ``text``) with pending rules.
 
-    Append them to the ledger.  Of the versions that share a blob one is read.
+    Append them to the ledger.  Of the versions that share a blob one is read, also
+    where whole rows are repeated.
     """
-    named = versions.select("path", "text", blob_id(F.col("text")).alias("blob_id"))
+    named = versions.select(F.xxhash64("path").alias("place"), "text", blob_id(F.col("text")).alias("blob_id"))
     seen = ledger.select("blob_id", F.explode("rules").alias("rule")).groupBy("blob_id").agg(
         F.collect_set("rule").alias("seen")
     )
     all_rules = F.array(*[F.lit(r.name) for r in rules])
     pending = (
         named.groupBy("blob_id")
-        .agg(F.min("path").alias("reader"))
+        .agg(F.min("place").alias("reader"))
         .join(seen, "blob_id", "left")
         .withColumn("pending", F.array_except(all_rules, F.coalesce("seen", F.array().cast("array<string>"))))
         .where(F.size("pending") > 0)
         .select("reader", F.col("blob_id").alias("unseen"), "pending")
     )
     pending = cut_lineage(pending)
-    reading = F.col("path").eqNullSafe(F.col("reader")) & (F.col("blob_id") == F.col("unseen"))
-    blobs = named.join(pending, reading).select("blob_id", F.coalesce("text", F.lit("")).alias("text"), "pending")
+    reading = (F.col("place") == F.col("reader")) & (F.col("blob_id") == F.col("unseen"))
+    # A blob has one reader, so this leaves one row per blob; with the join's own keys
+    # the texts are not shuffled again.
+    once = named.join(pending, reading).dropDuplicates(["place", "blob_id"])
+    blobs = once.select("blob_id", F.coalesce("text", F.lit("")).alias("text"), "pending")
     findings = matches(blobs, rules).groupBy("blob_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "place", "kind", "rule", "end"))).alias("findings")
     )
