@@ -11,6 +11,10 @@ has an anchor, the smallest hash of the shorter word runs inside it, and windows
 that share an anchor form one row.  Equal windows have equal anchors, so grouping
 by anchor loses none.  Text that repeats within one batch is settled there first;
 however often a passage occurs, each batch sends it at most once.
+
+Where a passage is common, the windows across its edges hold different neighbouring
+text but often share an anchor inside the passage.  Anchors with very many windows are
+therefore found first, and their windows travel one by one, each under its own hash.
 """
 
 from __future__ import annotations
@@ -28,6 +32,11 @@ from seatshare.sources.tables import load
 from seatshare.sources.workers import ship_package
 
 WINDOW_WORDS = 50
+# Windows under one anchor that a task may have to hold, at some 100 bytes each.
+MOST_WINDOWS = 500_000
+# Anchors with fewer windows in a batch of a few MB are not counted there.  An anchor of
+# one passage in one document has at most as many windows as a window has words.
+COUNTED_WINDOWS = 100
 
 # A row holds ``count`` windows from word ``start`` on: either their hashes, still to
 # be compared, or none when all of them are known to repeat an earlier document.
@@ -82,17 +91,24 @@ def _settle(
         repeats[open_windows] = later_copies(hashes[open_windows], doc[run][open_windows])
     begin = np.cumsum(count) - count
     at = np.flatnonzero(repeats)
-    fresh = np.append(True, (np.diff(at) != 1) | (np.diff(run[at]) != 0))[: len(at)]
-    first = at[fresh]
-    lengths = np.diff(np.append(np.flatnonzero(fresh), len(at)))
-    runs = run[first]
+    runs = run[at]
+    word = start[runs] + at - begin[runs]
+    apart = (np.diff(word) != 1) | (np.diff(doc[runs]) != 0) | (np.diff(key[runs]) != 0)
+    first = np.flatnonzero(np.append(True, apart)[: len(at)])
+    lengths = np.diff(np.append(first, len(at)))
+    runs = runs[first]
     # Known intervals are spread by their document, not by the text they share.
-    known = _batch(doc[runs] * 0x9E3779B1 + key[runs], doc[runs], key[runs], start[runs] + first - begin[runs], lengths)
+    known = _batch(doc[runs] * 0x9E3779B1 + key[runs], doc[runs], key[runs], word[first], lengths)
     return known, np.add.reduceat(repeats, begin) == count if len(count) else np.zeros(0, dtype=bool)
 
 
-def window_runs(texts: pa.Array, doc: np.ndarray, key: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
-    """The windows of a few documents as rows of ``WINDOW_RUNS``."""
+def window_runs(
+    texts: pa.Array, doc: np.ndarray, key: np.ndarray, window: int, common: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The windows of a few documents as rows of ``WINDOW_RUNS``.
+
+    Windows whose anchor is in ``common`` have their own hash as anchor instead.
+    """
     words = split_words(texts)
     part = max(1, window // 4)
     hashes = window_hashes(words.hash, window)
@@ -104,6 +120,8 @@ def window_runs(texts: pa.Array, doc: np.ndarray, key: np.ndarray, window: int)
     if not len(whole):
         return
     hashes, anchors, row = hashes[whole], anchors[whole], row[whole]
+    if len(common):
+        anchors = np.where(np.isin(anchors, common), hashes, anchors)
     begin = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])))
     count = np.diff(np.append(begin, len(whole)))
     row, anchor = row[begin], anchors[begin].view(np.int64)
@@ -117,18 +135,53 @@ def window_runs(texts: pa.Array, doc: np.ndarray, key: np.ndarray, window: int)
     yield _batch(anchor[left], doc[row][left], key[row][left], start[left], count[left], hashes=packed)
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key`` and intervals (``start``, ``count``) of repeated windows.
+def common_anchors(documents: DataFrame, window: int, most_windows: int) -> np.ndarray:
+    """Anchors that more than ``most_windows`` windows share, after each batch is settled.
 
-    ``documents`` has ``doc_id``, ``text`` and ``text_key``, a hash of the text that
-    tells apart rows with the same id.
+    A batch leaves out anchors with fewer than ``COUNTED_WINDOWS`` windows, so a count may
+    be short by that many for each batch.
     """
+    least, none = min(COUNTED_WINDOWS, most_windows), np.zeros(0, dtype=np.uint64)
+
+    def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch, 1):
+                doc, key = part.column(0).to_numpy(), part.column(2).to_numpy()
+                for runs in window_runs(part.column(1), doc, key, window, none):
+                    if runs.column("hashes").null_count:
+                        continue
+                    anchor, at = np.unique(runs.column("anchor").to_numpy(), return_inverse=True)
+                    windows = np.bincount(at, runs.column("count").to_numpy(), len(anchor)).astype(np.int64)
+                    many = windows >= least
+                    yield pa.record_batch([pa.array(anchor[many]), pa.array(windows[many])], ["anchor", "windows"])
+
+    counted = documents.mapInArrow(count_windows, "anchor bigint, windows bigint").groupBy("anchor").agg(
+        F.sum("windows").alias("windows")
+    )
+    found = counted.where(F.col("windows") > most_windows).select("anchor").collect()
+    return np.array([r.anchor for r in found], dtype=np.int64).view(np.uint64)
+
+
+def spread_windows(documents: DataFrame, window: int, most_windows: int = MOST_WINDOWS) -> DataFrame:
+    """All windows as ``WINDOW_RUNS``, so that equal ones share an anchor and ``common_anchors`` are split."""
+    documents = documents.select("doc_id", "text", "text_key")
+    common = common_anchors(documents, window, most_windows)
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch, 1):
                 doc, key = part.column(0).to_numpy(), part.column(2).to_numpy()
-                yield from window_runs(part.column(1), doc, key, window)
+                yield from window_runs(part.column(1), doc, key, window, common)
+
+    return documents.mapInArrow(hash_windows, WINDOW_RUNS)
+
+
+def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, most_windows: int = MOST_WINDOWS) -> DataFrame:
+    """``doc_id``, ``text_key`` and intervals (``start``, ``count``) of repeated windows.
+
+    ``documents`` has ``doc_id``, ``text`` and ``text_key``, a hash of the text that
+    tells apart rows with the same id.  It is evaluated twice.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows arrive in anchor order: hold back the last anchor until it is complete.
@@ -158,8 +211,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         return pa.Table.from_batches([*known.to_batches(), found]).combine_chunks().to_batches()[0] if len(known) else found
 
     return (
-        documents.select("doc_id", "text", "text_key")
-        .mapInArrow(hash_windows, WINDOW_RUNS)
+        spread_windows(documents, window, most_windows)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(compare, WINDOW_RUNS)
@@ -184,13 +236,16 @@ def cut_words(text: bytes, spans: list[dict], window: int) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), int(gone.sum())
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, window: int = WINDOW_WORDS, most_windows: int = MOST_WINDOWS
+) -> DataFrame:
     """``documents`` without repeated passages, plus ``n_words`` and ``n_removed``.
 
     Layout between the words that stay is kept, and a text that loses no word is
     unchanged.  A null text stays null and counts no words.  Rows with equal ids do not
     take text from each other, so repeated rows get equal results.  Existing columns
     named ``n_words`` or ``n_removed`` are replaced; other columns are passed through.
+    Anchors with more than ``most_windows`` windows are split among tasks.
     """
     ship_package(documents.sparkSession)
     documents = documents.drop("n_words", "n_removed")
@@ -198,7 +253,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     keyed = documents.withColumn("__key", F.xxhash64("text"))
     named = keyed.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("__key").alias("text_key"))
     spans = (
-        repeated_windows(named, window)
+        repeated_windows(named, window, most_windows)
         .groupBy(F.col("doc_id").alias("__doc"), F.col("text_key").alias("__text_key"))
         .agg(F.collect_list(F.struct("start", "count")).alias("__spans"))
     )

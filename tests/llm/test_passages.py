@@ -7,8 +7,9 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from seatshare.llm.passages import remove_repeated_passages
+from seatshare.llm.passages import COUNTED_WINDOWS, remove_repeated_passages, spread_windows
 from seatshare.llm.words import row_slices, split_words, window_hashes
 
 SCHEMA = "doc_id bigint, n_removed string, text string, start string"
@@ -49,10 +50,33 @@ def test_matches_brute_force(spark, seed, window):
     got = remove_repeated_passages(documents, window).collect()
     assert sorted((r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in got) == expected(rows, window)
     assert {r.start for r in got} == {"kept"}
+    split = remove_repeated_passages(documents, window, 3).collect()
+    assert sorted(map(tuple, split), key=str) == sorted(map(tuple, got), key=str)
     texts = dict(rows[:-3])
     assert all(r.text == texts[r.doc_id] for r in got if r.n_removed == 0 and r.doc_id in texts and r.doc_id != 2001)
 
 
+def test_windows_around_a_common_passage_are_spread(spark):
+    rng = random.Random(6)
+    shared = " ".join(f"s{i}" for i in range(30))
+
+    def own():
+        return " ".join(f"w{rng.randrange(10**9)}" for _ in range(25))
+
+    rows = [(i, f"{own()} {shared} {own()}") for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    keyed = documents.withColumn("text_key", F.xxhash64("text"))
+
+    def most_under_one_anchor(most_windows):
+        runs = spread_windows(keyed, 20, most_windows).where("hashes is not null")
+        return runs.groupBy("anchor").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0]
+
+    assert most_under_one_anchor(10**6) > 1000
+    assert most_under_one_anchor(200) <= 200 + 4 * COUNTED_WINDOWS  # four batches
+    got = remove_repeated_passages(documents, 20, 200).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in got) == expected(rows, 20)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
