@@ -6,7 +6,7 @@ stages but the last return the columns of ``documents``.
 
 * ``language``: documents whose main language cannot be told are dropped; ``lang`` becomes
   the language found.
-* ``near_duplicates``: of each group of similar documents the one with the smallest id stays.
+* ``near_duplicates``: of each group of similar texts the one with the smallest id stays.
 * ``repeated_passages``: passages of 50 words that an earlier document holds are cut out;
   documents that lose all their words are dropped.
 * ``secrets``: credentials and keys in the texts are replaced by a marker.
@@ -36,12 +36,23 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without near copies of smaller id; one row for each id."""
-    groups = jaccard.similar_groups(docs, NEAR_SHINGLE_WORDS, NEAR_PERCENT)
-    firsts = groups.where("component_id = doc_id").select("doc_id").distinct()
-    once = Window.partitionBy("doc_id").orderBy("text")
+    """Documents without near copies of smaller id, and one of each repeated row.
+
+    Texts are judged one by one, also where they share an id; those without an id come last.
+    """
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    texts = rows.select(F.col("__row").alias("doc_id"), "text")
+    groups = jaccard.similar_groups(texts, NEAR_SHINGLE_WORDS, NEAR_PERCENT)
+    members = groups.select(F.col("doc_id").alias("__row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")
+    firsts = (
+        members.join(rows.select("__row", "doc_id").distinct(), "__row")
+        .groupBy("component_id").agg(F.min(order).alias("first"))
+        .select(F.col("first.__row").alias("__row"))
+    )
+    once = Window.partitionBy("__row").orderBy("text")
     return (
-        docs.join(firsts, "doc_id", "left_semi")
+        rows.join(firsts, "__row", "left_semi")
         .withColumn("__nth", F.row_number().over(once))
         .where("__nth = 1")
         .select(*docs.columns)

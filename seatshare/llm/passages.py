@@ -32,6 +32,7 @@ from seatshare.sources.tables import load
 from seatshare.sources.workers import ship_package
 
 WINDOW_WORDS = 50
+NO_ID = 2**63 - 1
 # Windows under one anchor that a task may have to hold, at some 100 bytes each.
 MOST_WINDOWS = 500_000
 # Anchors with fewer windows in a batch of a few MB are not counted there.  An anchor of
@@ -243,22 +244,23 @@ def remove_repeated_passages(
 
     Layout between the words that stay is kept, and a text that loses no word is
     unchanged.  A null text stays null and counts no words.  Rows with equal ids do not
-    take text from each other, so repeated rows get equal results.  Existing columns
+    take text from each other, so repeated rows get equal results.  Rows without an id
+    come after all others.  Existing columns
     named ``n_words`` or ``n_removed`` are replaced; other columns are passed through.
     Anchors with more than ``most_windows`` windows are split among tasks.
     """
     ship_package(documents.sparkSession)
     documents = documents.drop("n_words", "n_removed")
     columns = documents.columns
-    keyed = documents.withColumn("__key", F.xxhash64("text"))
-    named = keyed.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("__key").alias("text_key"))
+    keyed = documents.withColumn("__key", F.xxhash64("text")).withColumn("__id", F.coalesce("doc_id", F.lit(NO_ID)))
+    named = keyed.select(F.col("__id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col("__key").alias("text_key"))
     spans = (
         repeated_windows(named, window, most_windows)
         .groupBy(F.col("doc_id").alias("__doc"), F.col("text_key").alias("__text_key"))
         .agg(F.collect_list(F.struct("start", "count")).alias("__spans"))
     )
     joined = keyed.join(
-        spans, (F.col("doc_id") == F.col("__doc")) & (F.col("__key") == F.col("__text_key")), "left"
+        spans, (F.col("__id") == F.col("__doc")) & (F.col("__key") == F.col("__text_key")), "left"
     ).select(*columns, "__spans")
     place = columns.index("text")
 

@@ -11,6 +11,7 @@ from seatshare.llm.tokens import pack_ids, tokenizer_text, without_limits
 from seatshare.sources.tables import load
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+REST = "lang string, source string, n_chars bigint"
 
 
 def run_stages(spark, docs, folder):
@@ -70,5 +71,18 @@ def test_packing_keeps_every_document(stages):
         assert ids[r.doc_id] == pack_ids([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1])
 
 
+def test_texts_that_share_an_id_or_have_none_are_judged_alone(spark):
+    rng = random.Random(12)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(120)) for _ in range(5))
+    # Made up for the test: ids 2 and null stand for several documents each.
+    rows = [(1, a), (2, a + " end"), (2, b), (2, c), (2, c), (None, d), (None, e), (None, b + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], f"doc_id bigint, text string, {REST}")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").localCheckpoint()
+    want = sorted([(1, a), (2, b), (2, c), (0, d), (0, e)])
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == want
+    left = corpus_pipeline.without_repeated_passages(spark, kept, "")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == want
+
+
 def test_empty_table(spark, stages, tmp_path):
     assert run_stages(spark, stages["language"].limit(0), str(tmp_path))["packing"].count() == 0
