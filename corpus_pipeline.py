@@ -4,8 +4,8 @@ Each stage is ``(name, function)``; the function takes ``(spark, docs, data_dir)
 returns a DataFrame that is written out and read again as the next one's ``docs``.  All
 stages but the last return the columns of ``documents``.
 
-* ``language``: documents whose main language cannot be told are dropped; ``lang`` becomes
-  the language found.
+* ``language``: documents whose language cannot be told are dropped; ``lang`` becomes the
+  language found, or the main one of several.
 * ``near_duplicates``: of each group of similar texts the one with the smallest id stays.
 * ``repeated_passages``: passages of 50 words that an earlier document holds are cut out;
   documents that lose all their words are dropped.
@@ -23,16 +23,14 @@ from seatshare.llm import jaccard, languages, packing, passages, secrets
 from seatshare.llm.tokens import SharedTokenizer
 from seatshare.sources.tables import cut_lineage, fresh_output_folder, load
 
-LEAST_LANGUAGE_SHARE = 0.5
 NEAR_SHINGLE_WORDS, NEAR_PERCENT = 5, 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a main language, under that language."""
+    """Documents in one or more known languages, under the main one."""
     model = languages.fit(docs.where(~languages.held_out(F.col("doc_id"))))
     found = languages.predict(docs, model)
-    clear = (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
-    return found.where(clear).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.where(F.col("lang_pred") != languages.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from seatshare.llm import languages
 from seatshare.llm.tokens import pack_ids, tokenizer_text, without_limits
 from seatshare.sources.tables import load
 
@@ -84,5 +85,17 @@ def test_texts_that_share_an_id_or_have_none_are_judged_alone(spark):
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == want
 
 
+def test_documents_in_several_languages_stay(spark, data_root):
+    docs = load(spark, f"{data_root}/sf0.01", "documents").select(*COLUMNS)
+    by_language = {}
+    for r in docs.where("length(text) > 900").select("lang", "text").limit(2000).collect():
+        by_language.setdefault(r.lang, r.text)
+    mixed = " ".join(by_language[x][:900] for x in sorted(by_language)[:4])
+    row = spark.createDataFrame([(10**9, mixed, None, "s", 0)], docs.schema)
+    model = languages.fit(docs)
+    assert languages.predict(row, model).first().score < 0.5
+    assert corpus_pipeline.known_language(spark, docs.union(row), "").where("doc_id = 1000000000").count() == 1
+
+
 def test_empty_table(spark, stages, tmp_path):
     assert run_stages(spark, stages["language"].limit(0), str(tmp_path))["packing"].count() == 0
