@@ -4,26 +4,20 @@
 single task; an unpartitioned window sorts the whole table in one task.  When
 one group holds a large share of all rows that task becomes the bottleneck.
 
-Here each row first gets a value bucket computed from its own sort key alone:
-the sign, the binary exponent and one of ``slices`` equal slices of the
-octave (so about ``slices`` buckets per doubling of the value).  The bucket
-is exactly monotone in the key, because the exponent from ``log2`` is
-corrected with exact comparisons against powers of two, and dividing by a
-power of two is exact.  Nulls go to a final bucket.  Rows are numbered inside
-``(group, bucket)``, which spreads one hot group over many tasks.  Bucket sizes
-are then counted (one small row per used bucket), turned into running offsets
-and added back.  Equal keys share a bucket and ties are broken there by the
-remaining sort keys, so the result equals a single window's ``row_number``.
+Here the rows are range-partitioned on the group, the sort key *and* its
+tie-breakers, so a large group is cut wherever the sampled bounds fall, also in the
+middle of a run of equal or null keys.  Each task sorts its range and knows the
+place of every row in it.  One small row per task then gives the number of rows
+in all earlier ranges, and one row per group the place where the group begins:
 
-The buckets need no aggregate over the input, so the input plan is evaluated
-twice (numbering and bucket sizes) rather than once more for a range.  A
-recomputed stage after a lost executor yields the same buckets and the same
-numbers.  The sort key must itself be deterministic: a key built from a
-floating-point sum of many rows may differ in its last bit between two
-computations, so callers sum such keys exactly (in decimal) first.
+    number in group = rows in earlier ranges + place in range - start of group
 
-Rows with exactly equal keys stay in one bucket; a group dominated by one key
-value is numbered by one task per such value.
+Bounds are sampled, so two computations of the same plan may cut the rows at
+different points.  The sorted rows are therefore written once to the shared
+folder and both sums read them from there; a lost executor rereads the files.
+
+Only rows that are equal in the group, the key and every tie-breaker stay together.
+Their order among themselves is not defined, as with a window.
 """
 
 from __future__ import annotations
@@ -31,51 +25,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Slices per octave of the key's magnitude: within groups, and over a whole
-# table, where all rows share one set of buckets and finer slices keep each
-# bucket (one task) small.
-DEFAULT_SLICES = 16
-WHOLE_TABLE_SLICES = 256
-# Offset that makes every binary exponent of a double positive (the smallest,
-# subnormal, is -1074; the largest is 1023).
-_EXP_SPAN = 1100
-
-
-def _top_buckets(slices: int) -> tuple[int, int, int]:
-    """Buckets for +inf, NaN and null: above every finite magnitude bucket."""
-    inf = (2 * _EXP_SPAN + 2) * slices
-    return inf, inf + 1, inf + 2
+from seatshare.operators.totals import attach_group_aggregates
+from seatshare.sources.tables import cut_lineage
 
+# ``monotonically_increasing_id`` keeps the task in the high bits and the row in these.
+_ROW_BITS = 33
 
-def _magnitude_bucket(a: Column, slices: int) -> Column:
-    """Bucket of a finite, positive double: binary exponent and slice of the octave."""
-    two = F.lit(2.0)
-    guess = F.floor(F.log2(a))
-    exp = (
-        F.when(F.pow(two, guess) > a, guess - 1)
-        .when(F.pow(two, guess + 1) <= a, guess + 1)
-        .otherwise(guess)
-    )
-    mantissa = a / F.pow(two, exp)  # in [1, 2), exact
-    slot = F.least(F.floor((mantissa - 1) * slices), F.lit(slices - 1))
-    return (exp + _EXP_SPAN) * slices + slot + 1
 
-
-def value_bucket(key: Column, slices: int = DEFAULT_SLICES) -> Column:
-    """Monotone bucket of a numeric key in ascending order (NaN above all numbers, null last)."""
-    x = key.cast("double")
-    mag = _magnitude_bucket(F.abs(x), slices)
-    inf_bucket, nan_bucket, null_bucket = _top_buckets(slices)
-    return (
-        F.when(x.isNull(), F.lit(null_bucket))
-        .when(F.isnan(x), F.lit(nan_bucket))
-        .when(x == float("inf"), F.lit(inf_bucket))
-        .when(x == float("-inf"), F.lit(-inf_bucket))
-        .when(x == 0, F.lit(0))
-        .when(x > 0, mag)
-        .otherwise(-mag)
-        .cast("bigint")
-    )
+def number_table(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add the place (from 1) of every row in the whole table under ``order``."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = cut_lineage(ordered.withColumn("__rk_at", F.monotonically_increasing_id()))
+    task = F.shiftright("__rk_at", _ROW_BITS)
+    sizes = placed.groupBy(task.alias("__rk_task")).agg(F.count(F.lit(1)).alias("__rk_size"))
+    # One row per task of the sort: as small as a table gets, whatever the data.
+    earlier = Window.orderBy("__rk_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("__rk_task", F.coalesce(F.sum("__rk_size").over(earlier), F.lit(0)).alias("__rk_before"))
+    out = placed.withColumn("__rk_task", task).join(F.broadcast(before), "__rk_task")
+    row = F.col("__rk_at").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return out.withColumn(name, F.col("__rk_before") + row + 1).select(*[c for c in df.columns if c != name], name)
 
 
 def number_rows(
@@ -85,42 +53,21 @@ def number_rows(
     descending: bool,
     tiebreak: list[Column],
     name: str,
-    slices: int | None = None,
     dtype: str = "int",
 ) -> DataFrame:
     """Number rows from 1 within each ``partition_by`` group.
 
-    Order: ``key`` (numeric) descending or ascending with nulls last, then the
-    ``tiebreak`` sort expressions.  Returns ``df`` with a column ``name`` of
-    type ``dtype`` (``"bigint"`` for groups beyond two billion rows).
-    ``slices`` defaults to ``DEFAULT_SLICES`` within groups and
-    ``WHOLE_TABLE_SLICES`` without ``partition_by``.
+    Order: ``key`` descending or ascending with nulls last, then the ``tiebreak``
+    sort expressions.  Rows with null in ``partition_by`` form groups of their own.
+    Returns ``df`` with a column ``name`` of type ``dtype`` (``"bigint"`` for groups
+    beyond two billion rows).
     """
-    if slices is None:
-        slices = DEFAULT_SLICES if partition_by else WHOLE_TABLE_SLICES
-    k = F.col(key) if isinstance(key, str) else key
-    bucket = value_bucket(k, slices)
-    if descending:
-        # Reverse the number order but keep nulls last.
-        bucket = F.when(k.isNull(), bucket).otherwise(-bucket)
-    # Structs compare equal field by field, nulls included, so numbering and join share
-    # one set of keys and the rows are shuffled once.
-    keys = ["__rk_group", "__rk_bucket"] if partition_by else ["__rk_bucket"]
-    work = df.withColumns({"__rk_bucket": bucket, "__rk_key": k})
+    key = F.col(key) if isinstance(key, str) else key
+    work = df.drop(name).withColumn("__rk_key", key)
+    in_key_order = F.desc_nulls_last("__rk_key") if descending else F.asc_nulls_last("__rk_key")
+    placed = number_table(work, [*[F.asc(c) for c in partition_by], in_key_order, *tiebreak], "__rk_place")
+    number = F.col("__rk_place")
     if partition_by:
-        work = work.withColumn("__rk_group", F.struct(*partition_by))
-
-    key_order = F.desc_nulls_last("__rk_key") if descending else F.asc_nulls_last("__rk_key")
-    work = work.withColumn("__rk_local", F.row_number().over(Window.partitionBy(*keys).orderBy(key_order, *tiebreak)))
-
-    sizes = work.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rk_size"))
-    running = Window.partitionBy(*keys[:-1]).orderBy("__rk_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__rk_offset", F.coalesce(F.sum("__rk_size").over(running), F.lit(0))).drop("__rk_size")
-    if not partition_by:
-        # One row per used bucket: at most 2 * (2 * 1100 + 2) * slices + 3
-        # rows (about 1.1 million at the whole-table default, a few tens of
-        # MB), and usually far fewer: safe to broadcast.
-        offsets = F.broadcast(offsets)
-    out = work.join(offsets, on=keys, how="inner")
-    out = out.withColumn(name, (F.col("__rk_offset") + F.col("__rk_local")).cast(dtype))
-    return out.select(*[c for c in df.columns if c != name], name)
+        placed = attach_group_aggregates(placed, partition_by, {"__rk_start": F.min("__rk_place")})
+        number = number - F.col("__rk_start") + 1
+    return placed.withColumn(name, number.cast(dtype)).select(*[c for c in df.columns if c != name], name)

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatshare.operators.density import kernel_density
-from seatshare.operators.ranking import number_rows, value_bucket
+from seatshare.operators.ranking import number_rows, number_table
 from seatshare.operators.totals import attach_group_count, attach_group_sum, strict_sum
 
 
@@ -62,7 +62,7 @@ def _brute_numbers(rows, descending, by_group=True):
     return out
 
 
-# Doubles at the edges of the bucket arithmetic: zeros of both signs,
+# Doubles that are easily misordered: zeros of both signs,
 # infinities, NaN, subnormals, the extremes and the neighbours of powers of two.
 AWKWARD = [
     0.0, -0.0, math.inf, -math.inf, math.nan, 5e-324, -5e-324, 2.2250738585072014e-308,
@@ -75,22 +75,12 @@ AWKWARD = [
 ]
 
 
-def test_value_bucket_is_monotone_on_awkward_doubles(spark):
-    ordered = sorted((v for v in AWKWARD if not math.isnan(v)))
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(ordered)] + [(len(ordered), math.nan), (len(ordered) + 1, None)],
-                               "i int, v double")
-    for slices in (1, 16, 64):
-        got = [r.b for r in df.select("i", value_bucket(F.col("v"), slices).alias("b")).orderBy("i").collect()]
-        assert all(a <= b for a, b in zip(got, got[1:])), (slices, got)
-        assert got[ordered.index(0.0)] == got[ordered.index(0.0) + 1]  # -0.0 and 0.0 share a bucket
-
-
 @pytest.mark.parametrize("descending", [False, True])
-@pytest.mark.parametrize("slices", [1, 4, 64])
-def test_number_rows_matches_single_window(spark, descending, slices):
+@pytest.mark.parametrize("tasks", [1, 4, 64])
+def test_number_rows_matches_single_window(spark, descending, tasks):
     rows = _skewed_rows() + [(10_000 + i, "hot" if i % 2 else "g1", v) for i, v in enumerate(AWKWARD * 2)]
-    df = spark.createDataFrame(rows, "row_id int, grp string, v double")
-    got = number_rows(df, ["grp"], "v", descending, [F.asc("row_id")], "n", slices=slices)
+    df = spark.createDataFrame(rows, "row_id int, grp string, v double").repartition(tasks)
+    got = number_rows(df, ["grp"], "v", descending, [F.asc("row_id")], "n")
     assert got.columns == ["row_id", "grp", "v", "n"]
     result = {r.row_id: r.n for r in got.collect()}
     assert result == _brute_numbers(rows, descending)
@@ -99,12 +89,39 @@ def test_number_rows_matches_single_window(spark, descending, slices):
 def test_number_rows_over_whole_table(spark):
     rows = _skewed_rows(seed=11)
     df = spark.createDataFrame(rows, "row_id int, grp string, v double")
-    got = number_rows(df, [], "v", True, [F.asc("row_id")], "n", slices=8, dtype="bigint")
+    got = number_rows(df, [], "v", True, [F.asc("row_id")], "n", dtype="bigint")
     result = {r.row_id: r.n for r in got.collect()}
     assert result == _brute_numbers(rows, True, by_group=False)
     assert sorted(result.values()) == list(range(1, len(rows) + 1))
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Keep the tasks of a shuffle apart, however few rows they hold."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("value", [None, 1.5])
+def test_one_group_of_equal_or_null_keys_is_numbered_by_many_tasks(spark, small_tasks, value):
+    rows = [(i * 7919 % 6007, "hot", value if i % 9 else float(i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "row_id int, grp string, v double").repartition(3)
+    got = number_rows(df, ["grp"], "v", False, [F.asc("row_id")], "n").withColumn("task", F.spark_partition_id())
+    found = got.collect()
+    assert {r.row_id: r.n for r in found} == _brute_numbers(rows, False)
+    of_one_key = [r.task for r in found if r.v == value]
+    tasks = set(of_one_key)
+    assert len(tasks) >= 6 and max(map(of_one_key.count, tasks)) < 2000
+
+
+def test_numbering_replaces_the_column_and_takes_empty_tables(spark):
+    df = spark.createDataFrame([(3, "x"), (1, "x"), (2, None)], "v int, n string")
+    assert sorted(map(tuple, number_rows(df, [], "v", True, [], "n").collect())) == [(1, 3), (2, 2), (3, 1)]
+    assert number_rows(df.where("v > 9"), ["n"], "v", True, [], "m").collect() == []
+    assert number_table(df.where("v > 9"), [F.asc("v")], "m").collect() == []
+
+
 def test_group_totals_keep_null_keys_and_all_null_groups(spark):
     rows = [("a", 1), ("a", 2), ("a", None), (None, 5), (None, None), ("b", None), ("b", None)]
     df = spark.createDataFrame(rows, "k string, x int")
