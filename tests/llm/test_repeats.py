@@ -84,7 +84,9 @@ def test_groups_list_all_occurrences(spark):
     texts, groups = dict(rows), {}
     for r in got:
         groups.setdefault(r.repeat, []).append((r.doc_id, texts[r.doc_id][r.start : r.start + r.length]))
-    assert all(sorted(i for i, _ in found) == [1, 2, 3] and len({t for _, t in found}) == 1 for found in groups.values())
+    assert all(len({t for _, t in found}) == 1 for found in groups.values())
+    # The space before the passage is common to the first two only.
+    assert {tuple(sorted(i for i, _ in found)) for found in groups.values()} == {(1, 2), (1, 2, 3)}
     covered = {r.start + k for r in got if r.doc_id == 3 for k in range(r.length)}
     assert covered == set(range(len(passage)))
 
