@@ -44,11 +44,13 @@ BLOCK_BYTES = 1 << 22
 STEP_BYTES = 1 << 20
 # Documents around one anchor that a task sorts at once, at some 100 bytes each.
 MOST_SHARING = 50_000
-PART_ROWS = 30_000
+PART_ROWS = 20_000
+# Occurrences of repeats that are held at a time.
+HELD_OCCURRENCES = 500_000
 
 BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
-REPEATS = "repeat bigint, length int, first_id bigint, id bigint, key bigint, start int"
-SPANS = ["id", "key", "start", "length"]
+REPEATS = pa.schema([("repeat", pa.int64()), ("length", pa.int32()), ("id", pa.int64()), ("start", pa.int32())])
+SPANS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
 
 
 def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -177,10 +179,10 @@ def prefix_tree(shared: np.ndarray) -> np.ndarray:
     return np.array(nodes, dtype=np.int64).reshape(-1, 3)
 
 
-def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Maximal strings of ``least`` bytes or more that texts of several ids hold.
 
-    Text ``i`` is ``data[bounds[i]:bounds[i + 1]]``.  Returns, for each occurrence, the number of
+    Text ``i`` is ``data[bounds[i]:bounds[i + 1]]``.  Yields, for each occurrence, the number of
     its repeat, the length, the smallest id, the text and the position in ``data``.
     """
     count = np.maximum(np.diff(bounds) - least + 1, 0)
@@ -230,8 +232,24 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least
     several = earliest < latest
     depth, first, end, earliest = (c[several] for c in (depth, first, end, earliest))
     size = end - first
-    member = _spread(first, size)
-    return np.repeat(np.arange(len(size)), size), np.repeat(depth, size), np.repeat(earliest, size), text[member], at[member]
+    turn = np.cumsum(size) // HELD_OCCURRENCES
+    for at_once in np.split(np.arange(len(size)), np.flatnonzero(np.diff(turn)) + 1):
+        member, times = _spread(first[at_once], size[at_once]), size[at_once]
+        yield *(np.repeat(c, times) for c in (at_once, depth[at_once], earliest[at_once])), text[member], at[member]
+
+
+def later_cover(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Text, position in ``data`` and length of what repeats cover in texts after their first one."""
+    change = np.zeros(len(data) + 1, dtype=np.int64)
+    for _, length, first_id, text, at in maximal_repeats(data, bounds, ids, least):
+        later = ids[text] > first_id
+        change += np.bincount(at[later], minlength=len(change)) - np.bincount((at + length)[later], minlength=len(change))
+    gone = np.append(np.cumsum(change)[:-1] > 0, False)
+    opens, closes = gone & ~np.append(False, gone[:-1]), gone.copy()
+    opens[bounds] = gone[bounds]
+    closes[:-1] &= ~gone[1:] | opens[1:]
+    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.searchsorted(bounds, start, "right") - 1, start, end - start
 
 
 def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -253,31 +271,33 @@ def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _scan_parts(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    names = [field.split()[0] for field in REPEATS.split(", ")]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_parts(batches):
-            known = table.filter(table["bytes"].is_null())
-            before = pa.array(np.full(len(known), np.iinfo(np.int64).min))
-            columns = [known[c].combine_chunks() for c in ("length", "id", "key", "start")]
-            yield pa.record_batch([pa.nulls(len(known), pa.int64()), columns[0], before, *columns[1:]], names)
-            rows = table.filter(table["bytes"].is_valid())
-            ids = rows["id"].to_numpy()
-            bounds, data = utf8_bytes(rows["bytes"].combine_chunks())
-            if len(data) < least:
-                continue
-            repeat, length, first_id, text, at = maximal_repeats(data, bounds, ids, least)
+def _table(columns: list, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def scan_for_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """All occurrences of all repeats (``REPEATS``)."""
+    for table in _whole_parts(batches):
+        known = table.filter(table["bytes"].is_null()).combine_chunks()
+        yield _table([[None] * len(known), *(known[c].to_pylist() for c in ("length", "id", "start"))], REPEATS)
+        rows = table.filter(table["bytes"].is_valid())
+        part, ids, start = (rows[c].to_numpy() for c in ("part", "id", "start"))
+        bounds, data = utf8_bytes(rows["bytes"].combine_chunks())
+        for repeat, length, _, text, at in maximal_repeats(data, bounds, ids, least):
             # Named by the part and the number in it, which other parts cannot share.
-            name = mix(rows["part"].to_numpy()[text].view(np.uint64) + repeat.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            columns = [
-                name.view(np.int64), length, first_id, ids[text], rows["key"].to_numpy()[text],
-                rows["start"].to_numpy()[text] + at - bounds[text],
-            ]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            name = mix(part[text].view(np.uint64) + repeat.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            yield _table([name.view(np.int64), length, ids[text], start[text] + at - bounds[text]], REPEATS)
 
-    return scan
+
+def scan_for_cover(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """What repeats cover in later documents (``SPANS``)."""
+    for table in _whole_parts(batches):
+        yield from table.filter(table["bytes"].is_null()).select(SPANS.names).to_batches()
+        rows = table.filter(table["bytes"].is_valid())
+        ids, key, start = (rows[c].to_numpy() for c in ("id", "key", "start"))
+        bounds, data = utf8_bytes(rows["bytes"].combine_chunks())
+        text, at, length = later_cover(data, bounds, ids, least)
+        yield _table([ids[text], key[text], start[text] + at - bounds[text], length], SPANS)
 
 
 def cut_repeats(rows: pa.Table, spans: pa.Table, least: int) -> pa.Table:
@@ -335,7 +355,8 @@ def _with_notes(rows: DataFrame, notes: DataFrame, work: Callable[[pa.Table, pa.
     return rows.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(work, schema)
 
 
-def _find_repeats(rows: DataFrame, copies: DataFrame, least: int, most_sharing: int) -> DataFrame:
+def _parts(rows: DataFrame, copies: DataFrame, least: int, most_sharing: int) -> DataFrame:
+    """The text around all shared anchors, each part sorted together in one task."""
     reported = _with_notes(
         rows, copies, lambda texts, known: report_anchors(texts, known, least), "block bigint, anchor bigint, documents int"
     )
@@ -346,7 +367,7 @@ def _find_repeats(rows: DataFrame, copies: DataFrame, least: int, most_sharing:
         rows, notes, lambda texts, known: text_around_anchors(texts, known, least),
         "part bigint, id bigint, key bigint, start int, length int, bytes binary",
     )
-    return around.repartition("part").sortWithinPartitions("part").mapInArrow(_scan_parts(least), REPEATS)
+    return around.repartition("part").sortWithinPartitions("part")
 
 
 def repeat_groups(documents: DataFrame, least: int = LEAST_BYTES, most_sharing: int = MOST_SHARING) -> DataFrame:
@@ -358,7 +379,8 @@ def repeat_groups(documents: DataFrame, least: int = LEAST_BYTES, most_sharing:
     """
     ship_package(documents.sparkSession)
     rows, _ = _in_blocks(documents.select("doc_id", "text"))
-    found = _find_repeats(rows, _whole_copies(rows), least, most_sharing)
+    parts = _parts(rows, _whole_copies(rows), least, most_sharing)
+    found = parts.mapInArrow(lambda batches: scan_for_groups(batches, least), "repeat bigint, length int, id bigint, start int")
     return found.select("repeat", "length", F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "start")
 
 
@@ -374,8 +396,10 @@ def remove_repeats(documents: DataFrame, least: int = LEAST_BYTES, most_sharing:
     ship_package(documents.sparkSession)
     rows, n_blocks = _in_blocks(documents.drop("kept", "n_bytes", "n_removed", "n_spans"))
     copies = _whole_copies(rows)
-    repeats = _find_repeats(rows, copies, least, most_sharing).where("id > first_id")
-    spans = repeats.select(_block(n_blocks).alias("block"), *SPANS)
+    spans = _parts(rows, copies, least, most_sharing).mapInArrow(
+        lambda batches: scan_for_cover(batches, least), "id bigint, key bigint, start int, length int"
+    )
+    spans = spans.withColumn("block", _block(n_blocks))
     counts = "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
     schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL(counts)])
     left = _with_notes(

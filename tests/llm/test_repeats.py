@@ -52,7 +52,8 @@ def test_matches_brute_force(spark, monkeypatch, seed, least, most_sharing):
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_suffix_arrays_find_every_maximal_repeat(seed):
+def test_suffix_arrays_find_every_maximal_repeat(monkeypatch, seed):
+    monkeypatch.setattr(repeats, "HELD_OCCURRENCES", 10)
     rng = random.Random(seed)
     texts = ["".join(rng.choices("ab\0", weights=[8, 3, 1], k=rng.randint(0, 30))).encode() for _ in range(12)]
     ids = np.array([rng.randrange(6) for _ in texts])
@@ -70,7 +71,8 @@ def test_suffix_arrays_find_every_maximal_repeat(seed):
     bounds = np.append(0, np.cumsum([len(t) for t in texts]))
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     groups = {}
-    for repeat, length, first, text, at in zip(*maximal_repeats(data, bounds, ids, 5), strict=True):
+    found = [occurrence for turn in maximal_repeats(data, bounds, ids, 5) for occurrence in zip(*turn, strict=True)]
+    for repeat, length, first, text, at in found:
         start = at - bounds[text]
         string = texts[text][start : start + length]
         groups.setdefault((repeat, string, first), set()).add((text, start))
