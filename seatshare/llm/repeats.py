@@ -15,9 +15,10 @@ around its anchor.
 3. **Removal.**  Every occurrence of a repeat in a later document than its first is cut out.
 
 A repeat that reaches beyond the text around one anchor is listed as several overlapping ones,
-which merge when they are cut out.  Anchors that very many documents share, such as
-those at the edges of a common passage, are split: each of their strings of ``least`` bytes is a part
-of its own, of which a block of documents sends one copy.
+which merge when they are cut out.  Text that documents of one block have in the same form is
+settled there, so that a block sends one copy of it.  Anchors that very many documents share,
+such as those at the edges of a common passage, are split: each of their strings of ``least`` bytes
+is a part of its own.
 """
 
 from __future__ import annotations
@@ -107,28 +108,26 @@ def _neighbours(order: np.ndarray, *columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def text_around_anchors(rows: pa.Table, notes: pa.Table, least: int) -> pa.Table:
-    """Text around the anchors in ``notes`` (``part``, ``id``, ``key``, ``start``, ``bytes``).
+def _digests(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of each string ``data[start:start + size]``."""
+    if not len(start):
+        return np.zeros(0, dtype=np.int64)
+    powers = np.multiply.accumulate(np.full(int(size.max()), 0xC2B2AE3D27D4EB4F, dtype=np.uint64))
+    terms = BYTE_HASHES[data[_spread(start, size)]] * powers[_spread(np.zeros_like(start), size)]
+    return mix(np.add.reduceat(terms, np.cumsum(size) - size)).view(np.int64)
 
-    Rows without bytes are strings of common anchors that an earlier document of the block holds.
+
+def text_around_anchors(rows: pa.Table, notes: pa.Table, least: int, settle: bool) -> pa.Table:
+    """Text around the anchors in ``notes``, as rows of ``AROUND``.
+
+    With ``settle``, and always around common anchors, text that an earlier document of the
+    block has in the same form is known to repeat: it is listed without its bytes.
     """
     is_copy = notes["anchor"].is_null()
     ids, keys, bounds, data = _texts(rows, notes.filter(is_copy))
     shared = notes.filter(pc.invert(is_copy)).sort_by("anchor")
     anchors, common = shared["anchor"].to_numpy(), shared["common"].to_numpy()
-    out = []
-
-    def add(part: np.ndarray, row: np.ndarray, start: np.ndarray, size: np.ndarray, with_text: bool) -> None:
-        columns = [part, ids[row], keys[row], start - bounds[row], size]
-        text = pa.nulls(len(row), pa.binary())
-        if with_text:
-            ends = np.append(0, np.cumsum(size)).astype(np.int32)
-            text = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(data[_spread(start, size)])])
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-        arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-        out.append(pa.table([*arrays, text], ["part", "id", "key", "start", "length", "bytes"]))
-
-    singles = []
+    pieces = [[np.zeros(0, dtype=np.int64)] * 6]
     for anchor, row, start, count in anchor_runs(bounds, data, least):
         at = np.searchsorted(anchors, anchor)
         hit = at < len(anchors)
@@ -136,26 +135,37 @@ def text_around_anchors(rows: pa.Table, notes: pa.Table, least: int) -> pa.Table
         often = hit.copy()
         often[hit] = common[at[hit]]
         few = hit & ~often
-        add(anchor[few], row[few], start[few], count[few] + least - 1, True)
-        if often.any():
-            singles.append((np.repeat(row[often], count[often]), _spread(start[often], count[often])))
-    if singles:
-        row, start = (np.concatenate(s) for s in zip(*singles, strict=True))
-        strings = np.lib.stride_tricks.sliding_window_view(BYTE_HASHES[data], least)
-        powers = np.multiply.accumulate(np.full(least, 0xC2B2AE3D27D4EB4F, dtype=np.uint64))
-        part = np.concatenate([mix((strings[s] * powers).sum(axis=1)) for s in np.array_split(start, len(start) // 50_000 + 1)]).view(np.int64)
-        order = np.lexsort((ids[row], part))
-        first = np.flatnonzero(_neighbours(order, part))
-        earliest = np.empty(len(part), dtype=np.int64)
-        earliest[order] = np.repeat(ids[row][order][first], np.diff(np.append(first, len(order))))
-        later = ids[row] > earliest
-        add(part[~later], row[~later], start[~later], np.full((~later).sum(), least), True)
-        row, start = row[later], start[later]
-        begin = np.flatnonzero(np.append(True, (np.diff(start) != 1) | (np.diff(row) != 0))[: len(row)])
-        count = np.diff(np.append(begin, len(row)))
-        # Known repeats need no comparison; they are dealt by their document.
-        add(ids[row[begin]], row[begin], start[begin], count + least - 1, False)
-    return pa.concat_tables(out) if out else pa.table([pa.array([], f.type) for f in AROUND], AROUND.names)
+        size = count[few] + least - 1
+        pieces.append([anchor[few], row[few], start[few], size, _digests(data, start[few], size), np.full(few.sum(), settle)])
+        single = _spread(start[often], count[often])
+        size = np.full(len(single), least)
+        digest = _digests(data, single, size)
+        pieces.append([digest, np.repeat(row[often], count[often]), single, size, digest, np.ones(len(single), dtype=bool)])
+    part, row, start, size, digest, settled = (np.concatenate(column) for column in zip(*pieces, strict=True))
+
+    order = np.argsort(digest)
+    first = np.flatnonzero(_neighbours(order, digest)) if len(order) else order
+    earliest = np.empty(len(digest), dtype=np.int64)
+    if len(order):
+        earliest[order] = np.repeat(np.minimum.reduceat(ids[row[order]], first), np.diff(np.append(first, len(order))))
+    known = (ids[row] > earliest) & settled.astype(bool)
+
+    def table(part: np.ndarray, row: np.ndarray, start: np.ndarray, size: np.ndarray, text: pa.Array) -> pa.Table:
+        columns = [part, ids[row], keys[row], start - bounds[row], size]
+        return pa.table([*(pa.array(c, f.type) for c, f in zip(columns, AROUND, strict=False)), text], schema=AROUND)
+
+    left = ~known
+    ends = np.append(0, np.cumsum(size[left])).astype(np.int32)
+    text = data[_spread(start[left], size[left])]
+    text = pa.Array.from_buffers(pa.binary(), int(left.sum()), [None, pa.py_buffer(ends), pa.py_buffer(text)])
+    open_text = table(part[left], row[left], start[left], size[left], text)
+    # Known text merges into long stretches, which need no comparison and are dealt by their document.
+    order = np.flatnonzero(known)[np.lexsort((start[known], row[known]))]
+    row, start, end = row[order], start[order], (start + size)[order]
+    begin = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] > end[:-1]))[: len(row)])
+    last = np.append(begin, len(row))[1:] - 1
+    stretch = table(ids[row[begin]], row[begin], start[begin], end[last] - start[begin], pa.nulls(len(begin), pa.binary()))
+    return pa.concat_tables([open_text, stretch])
 
 
 AROUND = pa.schema(
@@ -355,7 +365,7 @@ def _with_notes(rows: DataFrame, notes: DataFrame, work: Callable[[pa.Table, pa.
     return rows.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(work, schema)
 
 
-def _parts(rows: DataFrame, copies: DataFrame, least: int, most_sharing: int) -> DataFrame:
+def _parts(rows: DataFrame, copies: DataFrame, least: int, most_sharing: int, settle: bool) -> DataFrame:
     """The text around all shared anchors, each part sorted together in one task."""
     reported = _with_notes(
         rows, copies, lambda texts, known: report_anchors(texts, known, least), "block bigint, anchor bigint, documents int"
@@ -364,7 +374,7 @@ def _parts(rows: DataFrame, copies: DataFrame, least: int, most_sharing: int) ->
     shared = reported.withColumn("sharing", sharing).where("sharing > 1")
     notes = shared.select("block", "anchor", (F.col("sharing") > most_sharing).alias("common")).unionByName(copies, allowMissingColumns=True)
     around = _with_notes(
-        rows, notes, lambda texts, known: text_around_anchors(texts, known, least),
+        rows, notes, lambda texts, known: text_around_anchors(texts, known, least, settle),
         "part bigint, id bigint, key bigint, start int, length int, bytes binary",
     )
     return around.repartition("part").sortWithinPartitions("part")
@@ -379,7 +389,7 @@ def repeat_groups(documents: DataFrame, least: int = LEAST_BYTES, most_sharing:
     """
     ship_package(documents.sparkSession)
     rows, _ = _in_blocks(documents.select("doc_id", "text"))
-    parts = _parts(rows, _whole_copies(rows), least, most_sharing)
+    parts = _parts(rows, _whole_copies(rows), least, most_sharing, settle=False)
     found = parts.mapInArrow(lambda batches: scan_for_groups(batches, least), "repeat bigint, length int, id bigint, start int")
     return found.select("repeat", "length", F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "start")
 
@@ -396,7 +406,7 @@ def remove_repeats(documents: DataFrame, least: int = LEAST_BYTES, most_sharing:
     ship_package(documents.sparkSession)
     rows, n_blocks = _in_blocks(documents.drop("kept", "n_bytes", "n_removed", "n_spans"))
     copies = _whole_copies(rows)
-    spans = _parts(rows, copies, least, most_sharing).mapInArrow(
+    spans = _parts(rows, copies, least, most_sharing, settle=True).mapInArrow(
         lambda batches: scan_for_cover(batches, least), "id bigint, key bigint, start int, length int"
     )
     spans = spans.withColumn("block", _block(n_blocks))
