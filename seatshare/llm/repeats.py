@@ -42,12 +42,12 @@ ANCHOR_BYTES = 16
 NO_ID = 2**63 - 1
 # Text of the documents that are looked at together, and bytes hashed at a time.
 BLOCK_BYTES = 1 << 22
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 # Documents around one anchor that a task sorts at once, at some 100 bytes each.
 MOST_SHARING = 50_000
-PART_ROWS = 20_000
+PART_ROWS = 8_000
 # Occurrences of repeats that are held at a time.
-HELD_OCCURRENCES = 500_000
+HELD_OCCURRENCES = 200_000
 
 BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 REPEATS = pa.schema([("repeat", pa.int64()), ("length", pa.int32()), ("id", pa.int64()), ("start", pa.int32())])
@@ -156,7 +156,8 @@ def text_around_anchors(rows: pa.Table, notes: pa.Table, least: int, settle: boo
 
     left = ~known
     ends = np.append(0, np.cumsum(size[left])).astype(np.int32)
-    text = data[_spread(start[left], size[left])]
+    turns = np.array_split(np.flatnonzero(left), left.sum() // PART_ROWS + 1)
+    text = np.concatenate([data[_spread(start[turn], size[turn])] for turn in turns])
     text = pa.Array.from_buffers(pa.binary(), int(left.sum()), [None, pa.py_buffer(ends), pa.py_buffer(text)])
     open_text = table(part[left], row[left], start[left], size[left], text)
     # Known text merges into long stretches, which need no comparison and are dealt by their document.
