@@ -59,6 +59,12 @@ def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
 
 
+def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every string of ``size`` bytes, made step by step to keep little at once."""
+    steps = range(0, max(1, len(data) - size + 1), STEP_BYTES)
+    return np.concatenate([window_hashes(BYTE_HASHES[data[at : at + STEP_BYTES + size - 1]], size) for at in steps])
+
+
 def anchor_runs(bounds: np.ndarray, data: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
     """``anchor``, ``row``, ``start`` and ``count`` of neighbouring strings with the same anchor."""
     size = max(1, min(ANCHOR_BYTES, least // 2))
@@ -198,7 +204,7 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least
     """
     count = np.maximum(np.diff(bounds) - least + 1, 0)
     text, at = np.repeat(np.arange(len(count)), count), _spread(bounds[:-1], count)
-    hashes = window_hashes(BYTE_HASHES[data], least)[at]
+    hashes = string_hashes(data, least)[at]
     # Suffixes meet by their first ``least`` bytes.  The order of these groups has no meaning.
     order = np.argsort(hashes)
     begin = np.flatnonzero(_neighbours(order, hashes)) if len(order) else np.zeros(0, np.int64)
