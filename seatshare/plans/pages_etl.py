@@ -11,8 +11,8 @@ Four page layouts feed the apportionment data:
   table per county;
 * upper-district info boxes: title cells paired with content cells.
 
-Only each url's latest successful fetch is used.  Every page is parsed once;
-the long node/row table is then reshaped with Spark expressions.
+Only each url's latest successful fetch is used.  Every page is parsed once into a
+record with its polity, tables and texts, which Spark expressions take apart.
 """
 
 from __future__ import annotations
@@ -21,17 +21,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatshare.functions.columns import collapse_space, nearest_decade, strip_newlines, whole_number
-from seatshare.operators.totals import attach_group_aggregates, attach_group_sum
+from seatshare.operators.totals import attach_group_sum
 from seatshare.plans.census import census_panel
 from seatshare.plans.crosswalk import clean_category, crosswalk_from_categories, district_urls
 from seatshare.plans.municipal import normalize_roster
 from seatshare.sources.csvio import write_csv
+from seatshare.sources.html import ASCII_SPACE
 from seatshare.sources.pages import (
     fetches_per_url,
     latest_fetches,
+    page_records,
     parse_pages,
     select_nodes,
-    table_counts,
     table_rows,
     url_polity,
 )
@@ -60,68 +61,59 @@ def _path_ends(suffix: str) -> F.Column:
 
 
 def current_pages(pages: DataFrame, suffix: str) -> DataFrame:
-    """Latest successful fetch of each url whose path ends in ``/suffix``."""
-    return latest_fetches(pages.where(_path_ends(suffix))).select("page_id", "url", "html")
+    """``polity`` and ``html`` of the latest successful fetch of each url whose path ends in ``/suffix``."""
+    return latest_fetches(pages.where(_path_ends(suffix))).select(url_polity("url").alias("polity"), "html")
 
 
-def _with_header(rows: DataFrame, header_row: int) -> DataFrame:
-    """Attach the header row's cells to every row of the same table."""
-    w = Window.partitionBy("page_id", "table_idx")
-    header = F.first(F.when(F.col("row_idx") == header_row, F.col("cells")), ignorenulls=True).over(w)
-    return rows.withColumn("header", header)
+def _cell(cells: str | F.Column, place: int | F.Column) -> F.Column:
+    """Text of a cell (from 0) without outer white space; null beyond the row."""
+    return F.btrim(F.get(cells, F.lit(place) if isinstance(place, int) else place), F.lit(ASCII_SPACE))
 
 
-def census_table_values(parsed: DataFrame, page_polity: DataFrame, tables: tuple[int, ...], value: str) -> DataFrame:
-    """Long ``(polity, name, year, value)`` rows from census tables of parsed pages."""
-    rows = table_rows(parsed).where(F.col("table_idx").isin(list(tables)))
-    rows = _with_header(rows, 1).where(F.col("row_idx") > 1)
-    cells = rows.select("page_id", "header", "cells", F.posexplode("header").alias("__pos", "__head"))
+def census_table_values(records: DataFrame, tables: tuple[int, ...], value: str) -> DataFrame:
+    """Long ``(polity, name, year, value)`` rows from the census tables of page records."""
+    wanted = F.explode(F.array(*[F.get("tables", F.lit(t - 1)) for t in tables]))
+    rows = records.select("polity", wanted.alias("table")).select(
+        "polity", F.get("table", F.lit(0)).alias("header"), F.explode(F.slice("table", 2, F.size("table"))).alias("cells")
+    )
+    cells = rows.select("polity", "cells", F.posexplode("header").alias("at", "head"))
     # A null header is padding under a longer row, not a column.
-    cells = cells.where((F.col("__pos") > 0) & (F.col("__head") != "Admitted"))
-    out = cells.select(
-        "page_id",
-        F.regexp_replace(F.element_at("cells", 1), FOOTNOTE, "").alias("name"),
-        F.col("__head").try_cast("int").alias("year"),
-        whole_number(F.try_element_at("cells", F.col("__pos") + 1)).alias(value),
+    cells = cells.withColumn("head", F.btrim("head", F.lit(ASCII_SPACE))).where("at > 0 and head <> 'Admitted'")
+    return cells.select(
+        "polity",
+        # Names stay as printed, outer spaces included, but for footnotes.
+        F.regexp_replace(F.get("cells", F.lit(0)), FOOTNOTE, "").alias("name"),
+        F.col("head").try_cast("int").alias("year"),
+        whole_number(_cell("cells", F.col("at"))).alias(value),
     )
-    return out.join(page_polity, "page_id", "inner").select("polity", "name", "year", value)
-
-
-def _page_polity(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", url_polity("url").alias("polity"))
 
 
 def population_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(population, subgroup)`` panels from historical population pages."""
-    current = current_pages(pages, "Historical_population")
     # Both panels come from one parse of each page.
-    parsed = cut_lineage(parse_pages(current, [], WIKITABLE))
-    polity = _page_polity(current)
-    population = census_table_values(parsed, polity, POPULATION_TABLES, "population")
-    subgroup = census_table_values(parsed, polity, (SUBGROUP_TABLE,), "subgroup_pop")
+    records = cut_lineage(page_records(current_pages(pages, "Historical_population"), [], WIKITABLE))
+    population = census_table_values(records, POPULATION_TABLES, "population")
+    subgroup = census_table_values(records, (SUBGROUP_TABLE,), "subgroup_pop")
     return population, subgroup
 
 
 def seat_table(pages: DataFrame, codes: DataFrame) -> DataFrame:
     """Tidy seat panel from apportionment pages (years aligned, names, totals)."""
-    current = current_pages(pages, "Apportionment")
-    parsed = parse_pages(current, [], WIKITABLE)
-    rows = table_rows(parsed).where(F.col("table_idx") == SEAT_TABLE)
-    rows = _with_header(rows, SEAT_HEADER_ROW).where(F.col("row_idx") >= SEAT_FIRST_ROW)
-    rows = rows.withColumn("__code_pos", F.array_position("header", "Year"))
-    cells = rows.select(
-        "page_id", "cells", "__code_pos", F.posexplode("header").alias("__pos", "__head")
-    ).where(
-        (F.col("__pos") + 1 != F.col("__code_pos"))
-        & (F.col("__head") != "Statehood order")
+    records = page_records(current_pages(pages, "Apportionment"), [], WIKITABLE)
+    tables = records.select("polity", F.get("tables", F.lit(SEAT_TABLE - 1)).alias("table"))
+    header = F.transform(F.get("table", F.lit(SEAT_HEADER_ROW - 1)), lambda cell: F.btrim(cell, F.lit(ASCII_SPACE)))
+    rows = tables.select(
+        "polity", header.alias("header"), F.explode(F.slice("table", SEAT_FIRST_ROW, F.size("table"))).alias("cells")
     )
-    tidy = cells.select(
-        "page_id",
-        F.when(F.col("__code_pos") > 0, F.try_element_at("cells", F.col("__code_pos").cast("int"))).alias("state"),
-        nearest_decade(F.col("__head").try_cast("int")).alias("year"),
-        whole_number(F.try_element_at("cells", F.col("__pos") + 1)).alias("n_reps"),
+    # Unit codes stand in the column titled Year; without one there are no codes.
+    code_at = F.array_position("header", "Year").cast("int") - 1
+    cells = rows.select("polity", "cells", code_at.alias("code_at"), F.posexplode("header").alias("at", "head"))
+    tidy = cells.where("at <> code_at and head <> 'Statehood order'").select(
+        "polity",
+        F.when(F.col("code_at") >= 0, _cell("cells", F.col("code_at"))).alias("state"),
+        nearest_decade(F.col("head").try_cast("int")).alias("year"),
+        whole_number(_cell("cells", F.col("at"))).alias("n_reps"),
     )
-    tidy = tidy.join(_page_polity(current), "page_id", "inner")
     names = codes.select("polity", F.col("code").alias("state"), F.col("name").alias("state_name"))
     tidy = tidy.join(names, ["polity", "state"], "left")
     return attach_group_sum(tidy, ["polity", "year"], "n_reps", "total_reps").select(
@@ -131,31 +123,16 @@ def seat_table(pages: DataFrame, codes: DataFrame) -> DataFrame:
 
 def roster_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(roster_rows, county_headings)`` from house member pages."""
-    current = current_pages(pages, "House_members")
-    # Table counts, rows and headlines all come from one parse of each page.
-    parsed = cut_lineage(parse_pages(current, [HEADLINE], WIKITABLE))
-    polity = _page_polity(current)
-    counts = table_counts(parsed).withColumn("__counties", F.col("n_tables") - ROSTER_TABLE_OFFSET)
-    rows = table_rows(parsed).where(
-        (F.col("table_idx") > ROSTER_TABLE_OFFSET) & (F.col("row_idx") > 1)
-    )
-    roster = rows.select(
-        "page_id",
-        (F.col("table_idx") - ROSTER_TABLE_OFFSET).cast("string").alias("county_id"),
-        *[F.try_element_at("cells", F.lit(i + 1)).alias(c) for i, c in enumerate(ROSTER_COLUMNS)],
-    )
-    roster = roster.join(polity, "page_id", "inner").select("polity", "county_id", *ROSTER_COLUMNS)
-    heads = select_nodes(parsed, HEADLINE).join(counts, "page_id", "inner")
-    heads = heads.where(
-        (F.col("node_idx") > ROSTER_HEADLINE_OFFSET)
-        & (F.col("node_idx") <= ROSTER_HEADLINE_OFFSET + F.col("__counties"))
-    )
-    headings = heads.join(polity, "page_id", "inner").select(
-        "polity",
-        (F.col("node_idx") - ROSTER_HEADLINE_OFFSET).cast("string").alias("county_id"),
-        F.lower("text").alias("county_name"),
-    )
-    return roster, headings
+    # Rows and headlines come from one parse of each page.
+    records = cut_lineage(page_records(current_pages(pages, "House_members"), [HEADLINE], WIKITABLE))
+    counties = F.slice("tables", ROSTER_TABLE_OFFSET + 1, F.size("tables"))
+    tables = records.select("polity", F.posexplode(counties).alias("at", "table"))
+    county_id = (F.col("at") + 1).cast("string").alias("county_id")
+    rows = tables.select("polity", county_id, F.explode(F.slice("table", 2, F.size("table"))).alias("cells"))
+    roster = rows.select("polity", "county_id", *[_cell("cells", i).alias(c) for i, c in enumerate(ROSTER_COLUMNS)])
+    headlines = F.slice(F.get("texts", F.lit(0)), F.lit(ROSTER_HEADLINE_OFFSET + 1), F.size(counties))
+    headings = records.select("polity", F.posexplode(headlines).alias("at", "headline"))
+    return roster, headings.select("polity", county_id, F.lower("headline").alias("county_name"))
 
 
 def infobox_pairs(current: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,29 +141,22 @@ def infobox_pairs(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     A page whose numbers of title and content cells differ yields no facts and
     one mismatch row ``(page_id, url, n_titles, n_contents)``.
     """
-    boxes = current.where(F.col("url").rlike(INFOBOX_URL)).select(
-        "page_id", "url", "html",
+    boxes = current.where(F.col("url").rlike(INFOBOX_URL)).select("page_id", "url", "html")
+    titles, contents = F.get("texts", F.lit(0)), F.get("texts", F.lit(1))
+    # Facts and mismatches come from one parse of each page.
+    records = cut_lineage(page_records(boxes, [INFO_TITLE, INFO_CONTENT]).select(
+        "page_id", "url", titles.alias("title"), contents.alias("content")
+    ))
+    paired = F.size("title") == F.size("content")
+    facts = records.where(paired).select("url", F.inline(F.arrays_zip("title", "content"))).select(
+        "url",
         F.regexp_extract("url", INFOBOX_URL, 1).alias("polity"),
         F.regexp_extract("url", INFOBOX_URL, 2).cast("int").alias("sd_id"),
+        clean_category("title").alias("category"),
+        strip_newlines("content").alias("value"),
     )
-    # Cell counts, titles and contents all come from one parse of each page.
-    parsed = cut_lineage(parse_pages(boxes.select("page_id", "html"), [INFO_TITLE, INFO_CONTENT], None))
-    nodes = parsed.where(F.col("kind") == "node")
-    per_page = nodes.groupBy("page_id").agg(
-        F.count_if(F.col("selector") == INFO_TITLE).alias("n_titles"),
-        F.count_if(F.col("selector") == INFO_CONTENT).alias("n_contents"),
-    )
-    bad = per_page.where(F.col("n_titles") != F.col("n_contents"))
-    titles = select_nodes(parsed, INFO_TITLE).withColumnRenamed("text", "__title")
-    contents = select_nodes(parsed, INFO_CONTENT).withColumnRenamed("text", "__content")
-    pairs = titles.join(contents, ["page_id", "node_idx"], "inner").join(bad.select("page_id"), "page_id", "left_anti")
-    facts = pairs.join(boxes.select("page_id", "url", "polity", "sd_id"), "page_id", "inner").select(
-        "url", "polity", "sd_id",
-        clean_category("__title").alias("category"),
-        strip_newlines("__content").alias("value"),
-    )
-    mismatches = bad.join(boxes.select("page_id", "url"), "page_id", "inner").select(
-        "page_id", "url", "n_titles", "n_contents"
+    mismatches = records.where(~paired).select(
+        "page_id", "url", F.size("title").cast("bigint").alias("n_titles"), F.size("content").cast("bigint").alias("n_contents")
     )
     return facts, mismatches
 

@@ -6,9 +6,17 @@ current copy of a url is its fetch with html and the latest ``fetched_at``
 (url, time, id: map-side combined, so a url fetched very often is reduced
 before the shuffle) and only the winning ids are joined back to the html.
 
-Parsing runs once per page in ``mapInPandas``, on Arrow batches, and emits a
-long table of selected nodes and table rows that Spark filters, joins and
-aggregates afterwards.
+Crawls that are read often are better stored once with ``store_by_url``: a url's fetches
+then lie together, and ``latest_in_store`` picks the current copies in one pass that
+shuffles nothing.
+
+There are two ways to parse pages, each once per page:
+
+* ``page_records`` applies a table function to every page and keeps the page's other
+  columns beside its tables and texts, as nested arrays.  Header cells, titles and contents
+  are then found by their place in an array, without windows or joins.
+* ``parse_pages`` emits one long table of nodes and table rows, for jobs that return them
+  as they are.
 """
 
 from __future__ import annotations
@@ -16,10 +24,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatshare.sources import html as html_helper
+from seatshare.sources.workers import ship_package
 
 PARSED_SCHEMA = (
     "page_id bigint, kind string, selector string, node_idx int, row_idx int, "
@@ -47,6 +56,23 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return pages.join(ids, pages["page_id"] == ids["__winner"], "left_semi")
 
 
+def store_by_url(pages: DataFrame, table: str, buckets: int) -> None:
+    """Store fetches as the new table ``table``, in ``buckets`` parts that keep a url's fetches together.
+
+    A bucket should hold some hundred MB.  ``has_html`` tells successful fetches from failed ones
+    without reading their html.
+    """
+    stored = pages.withColumn("has_html", F.col("html").isNotNull()).repartition(buckets, "url")
+    stored.write.bucketBy(buckets, "url").sortBy("url", "fetched_at").saveAsTable(table)
+
+
+def latest_in_store(spark: SparkSession, table: str) -> DataFrame:
+    """The current copy of every url of a table made by ``store_by_url``."""
+    newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    ranked = spark.table(table).where("has_html").withColumn("__nth", F.row_number().over(newest_first))
+    return ranked.where("__nth = 1").drop("__nth", "has_html")
+
+
 def fetches_per_url(pages: DataFrame) -> DataFrame:
     """One row per distinct url: its current copy (or nulls) and its fetch count."""
     narrow = pages.select("url", "fetched_at", "page_id", F.col("html").isNotNull().alias("__ok"))
@@ -69,6 +95,34 @@ def url_polity(url: str | F.Column = "url") -> F.Column:
     return F.regexp_extract(c, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/([^/?#]+)", 1)
 
 
+class PageParts:
+    """Table function: the tables (rows of cells) and selected texts of one page, in one row."""
+
+    def eval(self, html: str, selectors: list[str], table_selector: str):
+        nodes, rows, n_tables = html_helper.extract(html, list(selectors), table_selector or None, trim=False)
+        tables = [[] for _ in range(n_tables)]
+        for table, _, cells in rows:
+            tables[table - 1].append(cells)
+        texts = {selector: {} for selector in selectors}
+        for selector, place, text in nodes:
+            texts[selector][place] = text
+        yield tables, [[found[place] for place in sorted(found)] for found in texts.values()]
+
+
+def page_records(pages: DataFrame, selectors: list[str], table_selector: str = "") -> DataFrame:
+    """Every page with html as one record: its other columns, ``tables`` and ``texts``.
+
+    ``tables[t][r][c]`` is the text of a cell of the tables that match ``table_selector``, padded
+    with nulls to the table's width; ``texts[s]`` holds the texts of the nodes that match
+    ``selectors[s]``.  All are in document order and keep their white space.
+    """
+    ship_package(pages.sparkSession)
+    parts = F.udtf(PageParts, returnType="tables array<array<array<string>>>, texts array<array<string>>", useArrow=True)
+    wanted = F.array(*map(F.lit, selectors)).cast("array<string>")
+    parsed = parts(F.col("html").outer(), wanted, F.lit(table_selector))
+    return pages.where(F.col("html").isNotNull()).lateralJoin(parsed).drop("html")
+
+
 def parse_pages(
     pages: DataFrame, node_selectors: list[str], table_selector: str | None = None
 ) -> DataFrame:
@@ -131,8 +185,3 @@ def table_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == "row").select(
         "page_id", F.col("node_idx").alias("table_idx"), "row_idx", "cells"
     )
-
-
-def table_counts(parsed: DataFrame) -> DataFrame:
-    """``(page_id, n_tables)``: how many tables matched the table selector."""
-    return parsed.where(F.col("kind") == "tables").select("page_id", F.col("node_idx").alias("n_tables"))
