@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,15 +44,13 @@ def log_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.when(q > 0, F.ln(q))
 
 
-def positive_log(x: str | Column) -> Column:
-    """``ln(x)`` for positive ``x``; null otherwise."""
-    c = col(x)
-    return F.when(c > 0, F.ln(c))
+def replace_in_turn(text: str | Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    """Replace every occurrence of each searched text, one pair after the other.
 
-
-def round_half_even(x: str | Column, scale: int = 0) -> Column:
-    """Round to ``scale`` places with ties to even (banker's rounding)."""
-    return F.bround(col(x), scale)
+    Searched text is literal and its case matters.  A later pair sees what the earlier
+    ones left; text that no pair finds stays as it is.
+    """
+    return reduce(lambda left, pair: F.replace(left, F.lit(pair[0]), F.lit(pair[1])), replacements, col(text))
 
 
 def nearest_decade(year: str | Column) -> Column:

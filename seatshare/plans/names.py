@@ -1,19 +1,37 @@
 """Find the population table's spelling of names in the other tables.
 
 Exact joins lose units and places whose names differ in case, spaces or punctuation.
-This job lists every name with the spelling that the population side uses for it.
+One job lists every name with the spelling that the population side uses for it, another
+shortens place names for charts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatshare.functions.columns import replace_in_turn
+from seatshare.operators.totals import attach_group_count
 from seatshare.plans.crosswalk import crosswalk_from_facts
 from seatshare.plans.municipal import normalize_roster
 from seatshare.sources.tables import cut_lineage, load
 
 
+# Applied in this order: ``bridge`` has to go before the ``ridge`` in it.
+SHORT_FORMS = (
+    ("bridge", "brg"),
+    ("ridge", "rdg"),
+    (" Junction", " Jct"),
+    (" Springs", " Spgs"),
+    (" Landing", " Lndg"),
+    (" Center", " Ctr"),
+    ("s Location", " Loc"),
+    ("St. ", "St "),
+)
+
+
 def bare_name(name: Column) -> Column:
     """Lower case without white space, punctuation or a final ``territory``; null if nothing is left."""
     trimmed = F.regexp_replace(F.lower(name), r"(?U)^\s+|\s+$", "")
@@ -49,6 +67,19 @@ def resolve(names: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def short_names(places: DataFrame, replacements: Iterable[tuple[str, str]] = SHORT_FORMS) -> DataFrame:
+    """A short name for every municipality of a polity, or its full one where two would get the same."""
+    names = places.select("polity", "municipality").distinct()
+    named = attach_group_count(names.withColumn("short", replace_in_turn("municipality", replacements)), ["polity", "short"], "sharing")
+    short = F.when(F.col("sharing") == 1, F.col("short")).otherwise(F.col("municipality"))
+    return named.select("polity", "municipality", short.alias("short_name"))
+
+
+def short_place_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short but distinct municipality names for crowded charts."""
+    return short_names(load(spark, data_dir, "municipal_estimates", ["polity", "municipality"]))
+
+
 def name_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit names sought in the population table and place names in the estimates."""
     roster = normalize_roster(load(spark, data_dir, "roster_rows"), load(spark, data_dir, "county_headings"))
