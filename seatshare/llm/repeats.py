@@ -107,6 +107,14 @@ def report_anchors(rows: pa.Table, copies: pa.Table, least: int) -> pa.Table:
     return pa.table([block, pa.array(anchor[begin]), pa.array(documents, pa.int32())], ["block", "anchor", "documents"])
 
 
+def _covered(size: int, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Which of ``size`` bytes lie in any of the given stretches."""
+    depth = np.zeros(size + 1, dtype=np.int32)
+    np.add.at(depth, start, 1)
+    np.subtract.at(depth, start + length, 1)
+    return np.cumsum(depth, dtype=np.int32, out=depth)[:-1] > 0
+
+
 def _neighbours(order: np.ndarray, *columns: np.ndarray) -> np.ndarray:
     """Where any of ``columns`` differs from the row before, in ``order``."""
     changed = np.ones(len(order), dtype=bool)
@@ -219,6 +227,7 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least
     chosen = order[np.repeat(keep, size)]
     group = np.repeat(np.arange(int(keep.sum())), size[keep])
     text, at, left = text[chosen], at[chosen], left[chosen]
+    del hashes, order, begin, size, ordered, values, chosen  # large where very many documents share an anchor
 
     # Within a group, suffixes are sorted by the bytes that follow, eight at a time.
     length = bounds[text + 1] - at
@@ -257,11 +266,10 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least
 
 def later_cover(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     """Text, position in ``data`` and length of what repeats cover in texts after their first one."""
-    change = np.zeros(len(data) + 1, dtype=np.int64)
+    gone = np.zeros(len(data) + 1, dtype=bool)
     for _, length, first_id, text, at in maximal_repeats(data, bounds, ids, least):
         later = ids[text] > first_id
-        change += np.bincount(at[later], minlength=len(change)) - np.bincount((at + length)[later], minlength=len(change))
-    gone = np.append(np.cumsum(change)[:-1] > 0, False)
+        gone[:-1] |= _covered(len(data), at[later], length[later])
     opens, closes = gone & ~np.append(False, gone[:-1]), gone.copy()
     opens[bounds] = gone[bounds]
     closes[:-1] &= ~gone[1:] | opens[1:]
@@ -329,17 +337,15 @@ def cut_repeats(rows: pa.Table, spans: pa.Table, least: int) -> pa.Table:
     whole = spans["start"].is_null().to_numpy()[span]
     start = bounds[row] + np.where(whole, 0, spans["start"].fill_null(0).to_numpy()[span])
     length = np.where(whole, bounds[row + 1] - bounds[row], spans["length"].fill_null(0).to_numpy()[span])
-    start, length = start[length >= least], length[length >= least]
-    cover = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + length, minlength=len(data) + 1)
-    gone = np.cumsum(cover)[:-1] > 0
-    removed = np.append(0, np.cumsum(gone))
+    gone = _covered(len(data), start[length >= least], length[length >= least])
     opens = gone & ~np.append(False, gone[:-1])[: len(gone)]
     inner = bounds[:-1][np.diff(bounds) > 0]
     opens[inner] = gone[inner]
-    runs = np.append(0, np.cumsum(opens))
-    kept_bounds = (bounds - removed[bounds]).astype(np.int64)
+    # Positions of removed bytes and of gaps, counted up to each bound.
+    removed, runs = (np.searchsorted(np.flatnonzero(marks), bounds) for marks in (gone, opens))
+    kept_bounds = (bounds - removed).astype(np.int64)
     kept = pa.Array.from_buffers(pa.large_binary(), len(row_keys), [None, pa.py_buffer(kept_bounds), pa.py_buffer(data[~gone])])
-    counts = [np.diff(bounds), np.diff(removed[bounds]), np.diff(runs[bounds])]
+    counts = [np.diff(bounds), np.diff(removed), np.diff(runs)]
     return pa.table(
         [rows["row"], kept.cast(pa.binary()), *[pa.array(c, pa.int64()) for c in counts]],
         ["row", "kept", "n_bytes", "n_removed", "n_spans"],
