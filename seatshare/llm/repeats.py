@@ -41,7 +41,7 @@ LEAST_BYTES = 50
 ANCHOR_BYTES = 16
 NO_ID = 2**63 - 1
 # Text of the documents that are looked at together, and bytes hashed at a time.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 STEP_BYTES = 1 << 18
 # Documents around one anchor that a task sorts at once, at some 100 bytes each.
 MOST_SHARING = 50_000
