@@ -46,7 +46,8 @@ STEP_BYTES = 1 << 18
 # Documents around one anchor that a task sorts at once, at some 100 bytes each.
 MOST_SHARING = 50_000
 PART_ROWS = 8_000
-# Occurrences of repeats that are held at a time.
+# Suffixes that are sorted, and occurrences of repeats that are held, at a time.
+HELD_SUFFIXES = 100_000
 HELD_OCCURRENCES = 200_000
 
 BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -210,10 +211,25 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least
     Text ``i`` is ``data[bounds[i]:bounds[i + 1]]``.  Yields, for each occurrence, the number of
     its repeat, the length, the smallest id, the text and the position in ``data``.
     """
-    count = np.maximum(np.diff(bounds) - least + 1, 0)
-    text, at = np.repeat(np.arange(len(count)), count), _spread(bounds[:-1], count)
+    at = _spread(bounds[:-1], np.maximum(np.diff(bounds) - least + 1, 0))
     hashes = string_hashes(data, least)[at]
-    # Suffixes meet by their first ``least`` bytes.  The order of these groups has no meaning.
+    # Suffixes meet by their first ``least`` bytes, so those of other hashes can wait for their turn.
+    turns = len(at) // HELD_SUFFIXES + 1
+    turn_of = (hashes % np.uint64(turns)).astype(np.int32)
+    known = 0
+    for turn in range(turns):
+        mine = turn_of == turn
+        for repeat, *occurrence in _scan_suffixes(data, bounds, ids, at[mine], hashes[mine], least):
+            yield repeat + known, *occurrence
+        known += int(mine.sum())
+
+
+def _scan_suffixes(
+    data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, at: np.ndarray, hashes: np.ndarray, least: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """``maximal_repeats`` of the suffixes at ``at``; there are fewer repeats than suffixes."""
+    text = np.searchsorted(bounds, at, "right") - 1
+    # The order of suffixes that differ in their first ``least`` bytes has no meaning.
     order = np.argsort(hashes)
     begin = np.flatnonzero(_neighbours(order, hashes)) if len(order) else np.zeros(0, np.int64)
     size = np.diff(np.append(begin, len(order)))
@@ -227,7 +243,6 @@ def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least
     chosen = order[np.repeat(keep, size)]
     group = np.repeat(np.arange(int(keep.sum())), size[keep])
     text, at, left = text[chosen], at[chosen], left[chosen]
-    del hashes, order, begin, size, ordered, values, chosen  # large where very many documents share an anchor
 
     # Within a group, suffixes are sorted by the bytes that follow, eight at a time.
     length = bounds[text + 1] - at

@@ -54,6 +54,7 @@ def test_matches_brute_force(spark, monkeypatch, seed, least, most_sharing):
 @pytest.mark.parametrize("seed", range(5))
 def test_suffix_arrays_find_every_maximal_repeat(monkeypatch, seed):
     monkeypatch.setattr(repeats, "HELD_OCCURRENCES", 10)
+    monkeypatch.setattr(repeats, "HELD_SUFFIXES", 60)
     rng = random.Random(seed)
     texts = ["".join(rng.choices("ab\0", weights=[8, 3, 1], k=rng.randint(0, 30))).encode() for _ in range(12)]
     ids = np.array([rng.randrange(6) for _ in texts])
