@@ -179,9 +179,9 @@ def index_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_quantiles(_rows(spark, data_dir))
 
 
-# The ranking jobs read their index table several times (numbering, bucket
-# sizes, group counts); it is written once to the shared folder so the input
-# tables are scanned once instead of once per reading.
+# The ranking jobs read their index table several times (range bounds, sorting,
+# group counts); it is written once to the shared folder so the input tables are
+# scanned once instead of once per reading.
 
 
 def index_global_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:

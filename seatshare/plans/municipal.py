@@ -187,5 +187,5 @@ def municipal_house_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipal_ranked_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart series of the municipal house index."""
-    # The numbering reads the index twice (numbers and bucket sizes): it is written once.
+    # The numbering reads the index twice (range bounds and sorting): it is written once.
     return municipal_ranked_series(cut_lineage(municipal_house_index_job(spark, data_dir)))
