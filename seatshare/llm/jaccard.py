@@ -1,23 +1,22 @@
 """Link documents whose word shingles overlap, and group them by their links.
 
 Two documents link when their sets of four-word shingles have a Jaccard similarity of at
-least ``percent``.  The overlap counts are the product of the document-by-shingle
-incidence matrix with its transpose, taken in blocks and cut down by bounds that follow
-from the sizes of the two sets:
-
-1. **A first block of columns.** Documents of similar enough sets must share one of the
-   first ``n - least overlap + 1`` shingles in any fixed order.  Only these columns are
-   multiplied.  Shingles that many documents hold come last in the order, so most columns
-   are short.
-2. **Blocks of rows.** The documents of a column are compared in blocks, so that a column
-   held by very many documents becomes many tasks.  A pair goes on only if its sizes
-   allow enough overlap and the parities of their shingles in hash bins, each of which
-   takes an odd number of differences to change, allow few enough differences.
-3. **All columns** are then counted for the pairs that are left.
-
-Documents with equal sets are one row of the matrix.  Groups need links, not all pairs: a
-first pass compares each document with the first one that it may link to, and a second one
-only documents that the first has not already brought together.
+least ``percent``.  The overlap counts are a product of the sparse document-by-shingle
+incidence matrix with its transpose, worked out in blocks:
+
+1. **Blocks that can hold links.**  Documents of similar enough sets must share one of the
+   first ``n - least overlap + 1`` shingles in any fixed order.  Documents that meet in such
+   a column, and whose sizes and parity bits allow enough overlap, belong to one cluster.
+   Outside the clusters the product has no entry that counts.  Each column adds only as many
+   pairs as hold its documents together.  The least shingles by hash come first: they already
+   bring most copies together, so few columns are left that join different clusters.
+2. **The product.**  Each cluster is dealt into blocks of bounded size, and each pair of
+   blocks is one group of rows in a task.  Overlap counts are added up over blocks of
+   shingles; pairs below the bound that follows from the sizes of their sets are dropped.
+3. **Groups.**  Of the links in a pair of blocks only a spanning forest leaves the task: it
+   joins the same documents as all links do.
+
+Documents with equal sets are one row of the matrix.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatshare.llm.components import connected_components, merge_components
@@ -39,9 +38,19 @@ PERCENT = 85
 PARITY_BINS = 1024
 # Hash bins whose weights order the columns, and how many of them travel in one row.
 WEIGHT_BINS, WEIGHTS_PER_ROW = 1 << 20, 1 << 10
-BLOCK_ROWS = 4096
+# Most sets, and most shingles, in one block of rows.
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20
+# Shingles of the product that are multiplied at a time.
+PRODUCT_COLUMNS = 1024
+# Sets in a column up to which its pairs are listed one by one.
+FEW_SETS = 16
+# How many of its least shingles by hash each set is first compared by.
+LEAST_SHINGLES = 4
 
-PROFILES = "doc_id bigint, set_id bigint, n_shingles bigint, first_shingles array<bigint>, parity binary"
+PROFILES = (
+    "doc_id bigint, reader bigint, set_id bigint, n_shingles bigint,"
+    " least_shingles array<bigint>, first_shingles array<bigint>, parity binary"
+)
 
 
 def sets_of(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -120,10 +129,9 @@ def first_columns(found: np.ndarray, order: np.ndarray, percent: int) -> np.ndar
 
 
 def profile(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """What the first block needs of every document (columns ``PROFILES``).
+    """What the search for clusters needs of every document (columns ``PROFILES``).
 
-    ``set_id`` is a hash of the whole set.  Copies within a batch list their first
-    shingles once.
+    ``set_id`` is a hash of the whole set.  Copies within a batch list their shingles once.
     """
     # Only the order of the weights matters; ranks fit the bits above the hash.
     ranks = np.unique(column_weights(documents, size), return_inverse=True)[1].astype(np.uint32)
@@ -133,35 +141,39 @@ def profile(documents: DataFrame, size: int, percent: int) -> DataFrame:
         rank = order.value.astype(np.uint64)
         for batch in batches:
             listed: set[int] = set()
-            for part in row_slices(batch, 1):
-                ids, sizes, first, bits = [], [], [], []
-                for found in sets_of(part.column(1), size):
+            for part in row_slices(batch, 2):
+                ids, sizes, least, first, bits = [], [], [], [], []
+                for found in sets_of(part.column(2), size):
                     count = len(found)
                     name = set_name(found)
                     ids.append(name)
                     sizes.append(count)
                     bits.append(parities(found))
                     if name in listed or not count:
+                        least.append([])
                         first.append([])
                         continue
                     listed.add(name)
+                    least.append(found[:LEAST_SHINGLES].view(np.int64))
                     first.append(first_columns(found, rank, percent).view(np.int64))
                 yield pa.record_batch(
                     [
                         part.column(0),
+                        part.column(1),
                         pa.array(ids, pa.int64()),
                         pa.array(sizes, pa.int64()),
+                        pa.array(least, pa.list_(pa.int64())),
                         pa.array(first, pa.list_(pa.int64())),
                         pa.array(bits, pa.binary()),
                     ],
-                    ["doc_id", "set_id", "n_shingles", "first_shingles", "parity"],
+                    ["doc_id", "reader", "set_id", "n_shingles", "least_shingles", "first_shingles", "parity"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(describe, PROFILES)
+    return documents.select("doc_id", "reader", "text").mapInArrow(describe, PROFILES)
 
 
-def shared_columns(profiles: DataFrame) -> DataFrame:
-    """``(shingle, set_id)`` of first shingles that more than one set holds."""
+def shared_columns(profiles: DataFrame, shingles: str) -> DataFrame:
+    """``(shingle, set_id)`` of those in column ``shingles`` that more than one set lists."""
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows arrive in order; the last one of a batch is compared with the next batch.
@@ -181,124 +193,219 @@ def shared_columns(profiles: DataFrame) -> DataFrame:
         if held is not None and held[2]:
             yield pa.record_batch([pa.array([held[0]], pa.int64()), pa.array([held[1]], pa.int64())], ["shingle", "set_id"])
 
-    rows = profiles.select(F.explode("first_shingles").alias("shingle"), "set_id")
+    rows = profiles.select(F.explode(shingles).alias("shingle"), "set_id")
     return rows.repartition("shingle").sortWithinPartitions("shingle", "set_id").mapInArrow(
         shared, "shingle bigint, set_id bigint"
     )
 
 
-def in_blocks(columns: DataFrame) -> DataFrame:
-    """Deal the sets of each column into blocks and pair the blocks (``left``, ``right``).
-
-    A column of up to ``BLOCK_ROWS`` sets is one block paired with itself.
-    """
-    large = columns.groupBy("shingle").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    large = large.where("blocks > 1")
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    partners = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda k: F.struct(F.least(k, F.col("block")).alias("left"), F.greatest(k, F.col("block")).alias("right")),
+def pairs_of_blocks(blocks: Column, set_id: Column) -> Column:
+    """The pairs of blocks (``left``, ``right``) that a set is compared in, of ``blocks`` in all."""
+    own = F.pmod(F.xxhash64(set_id), blocks).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), blocks - 1),
+        lambda k: F.struct(F.least(k, own).alias("left"), F.greatest(k, own).alias("right")),
     )
-    return (
-        columns.join(large, "shingle", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", block)
-        .withColumn("pair", F.explode(partners))
-        .select("shingle", "pair.left", "pair.right", "block", "set_id")
-    )
-
 
-def candidates(rows: DataFrame, percent: int, leading: bool) -> DataFrame:
-    """Pairs ``(a, b)`` of sets in different ``root`` groups that may link.
 
-    ``leading`` keeps one pair for each set in each column, with the first set in order
-    that it may link to: near copies then gather around few sets.
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in order of their first three columns, cut only where one of these changes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(3)])
+        cut = int(np.argmax((key == key[:, -1:]).all(axis=0)))
+        last = [held[-1].column(i)[-1].as_py() for i in range(3)] if held else key[:, 0].tolist()
+        if cut or last != key[:, 0].tolist():
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def group_bounds(table: pa.Table) -> np.ndarray:
+    """Where the groups of ``whole_groups`` begin, and the end of the last one."""
+    keys = np.stack([table.column(i).to_numpy().astype(np.int64) for i in range(3)])
+    return np.flatnonzero(np.concatenate(([True], (np.diff(keys) != 0).any(axis=0), [True]))) if len(table) else np.zeros(1, int)
+
+
+def spanning_forest(near: np.ndarray) -> np.ndarray:
+    """Edges (two rows of indices) that connect what the symmetric matrix ``near`` connects."""
+    np.fill_diagonal(near, False)
+    waiting = near.any(axis=1)
+    edges = [np.zeros((2, 0), dtype=np.int64)]
+    while waiting.any():
+        reached = np.array([waiting.argmax()])
+        waiting[reached] = False
+        while len(reached):
+            seen = near[reached] & waiting
+            fresh = np.flatnonzero(seen.any(axis=0))
+            edges.append(np.stack((reached[seen[:, fresh].argmax(axis=0)], fresh)))
+            waiting[fresh] = False
+            reached = fresh
+    return np.concatenate(edges, axis=1)
+
+
+def may_link(size: np.ndarray, other: np.ndarray, differ: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes, with at least ``differ`` shingles in one only, can be similar enough."""
+    fits = (100 * size >= percent * other) & (100 * other >= percent * size)
+    return fits & ((100 + percent) * differ <= (100 - percent) * (size + other))
+
+
+def near_in_column(size: np.ndarray, parity: np.ndarray, root: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of one large column may link, as a matrix; only pairs of different ``root`` count."""
+    roots, held = np.unique(root, return_counts=True)
+    # One set of each such pair is outside the most frequent root.
+    rare = np.flatnonzero(root != roots[held.argmax()])
+    signs = np.unpackbits(parity.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    differ = (PARITY_BINS - signs[rare] @ signs.T) / 2
+    fits = may_link(size[rare, None], size, differ, percent) & (root[rare, None] != root)
+    near = np.zeros((len(size), len(size)), dtype=bool)
+    near[rare] = fits
+    near[:, rare] |= fits.T
+    return near
+
+
+def candidates(shared: DataFrame, sets: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that connect the sets which may link and share a column.
+
+    ``shared`` comes from ``shared_columns``; ``sets`` has ``n_shingles`` and ``parity`` of
+    each ``set_id``.  Sets that ``roots`` (``node``, ``root``) has already brought together
+    are not compared again.
     """
-    columns = ["shingle", "left", "right", "block", "set_id", "n_shingles", "parity", "root"]
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        shingle, left, right, block, name, size, root = (
-            table[c].to_numpy() for c in columns if c != "parity"
-        )
-        parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(size), -1)
-        group = np.cumsum(np.append(False, (np.diff(shingle) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)))
-        within = left == right
-        found, apart = [np.zeros((2, 0), dtype=np.int64)], 1
-        i = np.arange(len(size))
-        earliest, later = np.full(len(size), -1), np.full(len(size), -1)
-        while len(i := i[i + apart < len(size)]) and len(i := i[group[i] == group[i + apart]]):
-            a = i[(root[i] != root[i + apart]) & (within[i] | (block[i] != block[i + apart]))]
-            b = a + apart
-            fits = (100 * size[a] >= percent * size[b]) & (100 * size[b] >= percent * size[a])
-            a, b = a[fits], b[fits]
-            differ = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
-            fits = (100 + percent) * differ <= (100 - percent) * (size[a] + size[b])
-            a, b = a[fits], b[fits]
-            if leading:
-                earliest[b], later[a] = a, b
-            else:
-                found.append(np.stack((name[a], name[b])))
-            apart += 1
-        if leading:
-            partner = np.where(earliest >= 0, earliest, later)
-            found.append(np.stack((name[partner >= 0], name[partner[partner >= 0]])))
-        pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-        return pa.record_batch([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], ["a", "b"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Hold back the last group until it is complete; a block bounds its size.
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            key = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(3)])
-            cut = int(np.argmax((key == key[:, -1:]).all(axis=0)))
-            last = [held[-1].column(i)[-1].as_py() for i in range(3)] if held else key[:, 0].tolist()
-            if cut or last != key[:, 0].tolist():
-                yield compare(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield compare(pa.Table.from_batches(held))
+    if roots is None:
+        shared = shared.withColumn("root", F.col("set_id"))
+    else:
+        shared = shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        shared = shared.withColumn("root", F.coalesce("root", "set_id"))
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")
+    open_columns = shared.groupBy("shingle").agg(
+        blocks, F.min("root").alias("low"), F.max("root").alias("high")
+    ).where("low <> high")
+    placed = shared.join(open_columns.select("shingle", "blocks"), "shingle").withColumn(
+        "pair", F.explode(pairs_of_blocks(F.col("blocks"), F.col("set_id")))
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            bounds = group_bounds(table)
+            name, size, root = (table[c].to_numpy() for c in ("set_id", "n_shingles", "root"))
+            parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(size), -1)
+            lengths = np.diff(bounds)
+            found = [np.zeros((2, 0), dtype=np.int64)]
+            for begin, end in zip(bounds[:-1][lengths > FEW_SETS], bounds[1:][lengths > FEW_SETS], strict=True):
+                part = slice(begin, end)
+                found.append(name[part][spanning_forest(near_in_column(size[part], parity[part], root[part], percent))])
+            end = np.repeat(bounds[1:], lengths)
+            i = np.flatnonzero(np.repeat(lengths <= FEW_SETS, lengths))
+            for apart in range(1, FEW_SETS):
+                i = i[i + apart < end[i]]
+                a = i[root[i] != root[i + apart]]
+                differ = np.bitwise_count(parity[a] ^ parity[a + apart]).sum(axis=1, dtype=np.int64)
+                a = a[may_link(size[a], size[a + apart], differ, percent)]
+                found.append(np.stack((name[a], name[a + apart])))
+            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+            yield pa.record_batch([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], ["a", "b"])
 
     return (
-        rows.select(*columns)
+        placed.select("shingle", "pair.left", "pair.right", "set_id", "root")
+        .join(sets.select("set_id", "n_shingles", "parity"), "set_id")
+        .select("shingle", "left", "right", "set_id", "root", "n_shingles", "parity")
         .repartition("shingle", "left", "right")
         .sortWithinPartitions("shingle", "left", "right", "set_id")
-        .mapInArrow(scan, "a bigint, b bigint")
+        .mapInArrow(compare, "a bigint, b bigint")
         .distinct()
     )
 
 
-def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets (``set_id``, ``shingles``) are similar enough."""
+def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of ``sets`` share: the incidence matrix times its transpose.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                x, y = unpack_set(left), unpack_set(right)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    Shingles are multiplied in blocks, in order of the first set that holds them; each block
+    touches only the sets that hold one of its shingles.
+    """
+    counts = np.zeros((len(sets), len(sets)), dtype=np.float32)  # exact below 2**24
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, first, column, held = np.unique(np.concatenate(sets), return_index=True, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(held > 1)
+    place = np.full(len(held), -1)
+    place[shared[np.argsort(first[shared])]] = np.arange(len(shared))
+    column = place[column]
+    order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0) :]
+    row, column = row[order], column[order]
+    for begin in range(0, len(shared), PRODUCT_COLUMNS):
+        low, high = np.searchsorted(column, (begin, begin + PRODUCT_COLUMNS))
+        rows, at = np.unique(row[low:high], return_inverse=True)
+        block = np.zeros((len(rows), PRODUCT_COLUMNS), dtype=np.float32)
+        block[at, column[low:high] - begin] = 1
+        counts[np.ix_(rows, rows)] += block @ block.T
+    return counts
+
+
+def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop rows whose first four columns equal those of the row before."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(4)])
+        fresh = np.append(last is None or bool((key[:, 0] != last).any()), (np.diff(key) != 0).any(axis=0))
+        last = key[:, -1]
+        yield batch.filter(pa.array(fresh))
+
+
+def multiply(clusters: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the similar sets of each cluster.
+
+    ``clusters`` has ``root``, ``left``, ``right``, ``set_id`` and the packed ``shingles``.
+    """
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return joined.mapInArrow(count, "a bigint, b bigint")
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(without_repeats(batches)):
+            bounds = group_bounds(table)
+            name = table["set_id"].to_numpy()
+            found = [np.zeros((2, 0), dtype=np.int64)]
+            for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+                sets = [unpack_set(s) for s in table["shingles"][begin:end].to_pylist()]
+                size = np.array([len(s) for s in sets])
+                both = overlap_counts(sets).astype(np.int64)
+                similar = 100 * both >= percent * (size[:, None] + size - both)
+                found.append(name[begin:end][spanning_forest(similar)])
+            pairs = np.concatenate(found, axis=1)
+            yield pa.record_batch([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], ["a", "b"])
 
+    return (
+        clusters.select("root", "left", "right", "set_id", "shingles")
+        .repartition("root", "left", "right")
+        .sortWithinPartitions("root", "left", "right", "set_id")
+        .mapInArrow(links, "a bigint, b bigint")
+    )
 
-def whole_sets(texts: DataFrame, size: int) -> DataFrame:
-    """``set_id`` and all ``shingles`` of every ``text``."""
+
+def clustered_sets(documents: DataFrame, sets: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
+    """The whole sets of all ``clusters`` (``node``, ``root``), dealt into pairs of blocks."""
+    members = clusters.withColumnRenamed("node", "set_id").join(sets.drop("parity"), "set_id")
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = members.groupBy("root").agg(F.ceil(needed).cast("int").alias("blocks"))
+    places = store(members.join(blocks, "root").select("reader", "set_id", "root", "blocks"), "clusters")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch, 0):
-                found = list(sets_of(part.column(0), size))
-                columns = [pa.array(map(set_name, found), pa.int64()), pa.array(map(pack_set, found), pa.binary())]
-                yield pa.record_batch(columns, ["set_id", "shingles"])
-
-    return texts.select("text").mapInArrow(hashes, "set_id bigint, shingles binary")
+            for part in row_slices(batch, 3):
+                found = list(sets_of(part.column(3), size))
+                # Another text may go by the same id.
+                same = pa.array(np.array([set_name(s) for s in found], dtype=np.int64) == part.column(0).to_numpy())
+                packed = pa.array(map(pack_set, found), pa.binary())
+                columns = [*part.columns[:3], packed]
+                yield pa.record_batch(columns, ["set_id", "root", "blocks", "shingles"]).filter(same)
+
+    texts = documents.select("reader", "text").join(places, "reader").select("set_id", "root", "blocks", "text")
+    whole = texts.mapInArrow(hashes, "set_id bigint, root bigint, blocks int, shingles binary")
+    return whole.withColumn("pair", F.explode(pairs_of_blocks(F.col("blocks"), F.col("set_id")))).select(
+        "root", "pair.left", "pair.right", "set_id", "shingles"
+    )
 
 
 def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -307,35 +414,30 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
     ``component_id`` is the smallest id that links lead to, the document's own included.
     A text with fewer than ``size`` words is one shingle; a null text or one without words
     has none and links with nothing.  Rows with the same id count as one document that has
-    the links of each of them.  Columns other than ``doc_id`` and ``text`` are ignored.
+    the links of each of them.  Rows without an id are documents of their own: they pass links
+    on, and their ``component_id`` is null only if no document they lead to has an id.
+    Columns other than ``doc_id`` and ``text`` are ignored.
     """
     ship_package(documents.sparkSession)
+    documents = documents.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("reader"), "text")
     profiles = cut_lineage(profile(documents, size, percent))
     filled = profiles.where("n_shingles > 0")
-    by_set = filled.groupBy("set_id").agg(
-        F.min("doc_id").alias("reader"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
+    sets = store(
+        filled.groupBy("set_id").agg(
+            F.min("reader").alias("reader"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
+        ),
+        "sets",
     )
-    blocks = cut_lineage(in_blocks(cut_lineage(shared_columns(profiles))))
-    rows = blocks.join(by_set.drop("reader"), "set_id")
-    leading = store(candidates(rows.withColumn("root", F.col("set_id")), percent, leading=True), "leading_pairs")
-
-    # Every set with any candidate is in one of these pairs.
-    suspects = leading.select(F.col("a").alias("set_id")).union(leading.select("b")).distinct()
-    readers = by_set.join(suspects, "set_id", "left_semi").select(F.col("reader").alias("doc_id")).distinct()
-    readers = store(readers.sort("doc_id"), "readers")
-    sets = cut_lineage(whole_sets(documents.join(readers, "doc_id", "left_semi"), size))
-    first = store(links(leading, sets, percent), "links")
-    roots = connected_components(first)
-
-    known = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    known = known.withColumn("root", F.coalesce("root", "set_id"))
-    others = store(candidates(known, percent, leading=False).join(leading, ["a", "b"], "left_anti"), "other_pairs")
-    second = store(links(others, sets, percent), "links")
+    near = candidates(cut_lineage(shared_columns(profiles, "least_shingles")), sets, None, percent)
+    clusters = connected_components(near)
+    near = candidates(cut_lineage(shared_columns(profiles, "first_shingles")), sets, clusters, percent)
+    clusters = merge_components(clusters, store(near, "candidates"))
+    links = store(multiply(clustered_sets(documents, sets, clusters, size), percent), "links")
 
     # Documents with the same id, or the same set, belong together too.
     same_id = filled.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
     several = filled.join(same_id.select("doc_id", "a"), "doc_id").select("a", F.col("set_id").alias("b"))
-    roots = merge_components(roots, second.union(several))
+    roots = connected_components(links.union(several))
     placed = profiles.select("doc_id", "set_id", "n_shingles").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left"
     )

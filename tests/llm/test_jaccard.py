@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from seatshare.llm import jaccard
@@ -51,9 +52,12 @@ def corpus(rng):
     return list(zip(rng.sample(range(5000), len(rows)), rows, strict=True))
 
 
-@pytest.mark.parametrize(("seed", "percent", "block"), [(1, 85, 4096), (2, 60, 4096), (3, 85, 5)])
-def test_matches_brute_force(spark, monkeypatch, seed, percent, block):
+@pytest.mark.parametrize(
+    ("seed", "percent", "block", "few"), [(1, 85, 1024, 16), (2, 60, 1024, 2), (3, 85, 5, 16), (4, 70, 7, 3)]
+)
+def test_matches_brute_force(spark, monkeypatch, seed, percent, block, few):
     monkeypatch.setattr(jaccard, "BLOCK_ROWS", block)
+    monkeypatch.setattr(jaccard, "FEW_SETS", few)
     rows = corpus(random.Random(seed))
     documents = spark.createDataFrame([("clash", i, t, "clash") for i, t in rows], SCHEMA).repartition(3)
     got = jaccard.similar_groups(documents, percent=percent).collect()
@@ -70,6 +74,34 @@ def test_repeated_ids_and_no_rows(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_rows_without_an_id_pass_links_on(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, middle, last = (" ".join(words[i : i + 50]) for i in (0, 3, 6))
+    rows = [("", 4, first, ""), ("", None, middle, ""), ("", 9, last, ""), ("", None, "a b", ""), ("", None, None, "")]
+    got = jaccard.similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.n_shingles, r.doc_id or 0, r.component_id) for r in got if r.n_shingles > 1) == [
+        (47, 0, 4), (47, 4, 4), (47, 9, 4)
+    ]
+    assert [(r.doc_id, r.component_id) for r in got if r.n_shingles < 2] == [(None, None)] * 2
+
+
+def test_overlap_counts_over_blocks_of_shingles(monkeypatch):
+    monkeypatch.setattr(jaccard, "PRODUCT_COLUMNS", 7)
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(80), rng.randint(1, 40))) for _ in range(30)]
+    got = jaccard.overlap_counts([np.array(sorted(s), dtype=np.uint64) for s in sets])
+    assert all(got[i, j] == len(a & b) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
+
+
+def test_spanning_forest_connects_what_the_matrix_connects():
+    near = np.zeros((7, 7), dtype=bool)
+    for i, j in [(0, 2), (2, 3), (1, 3), (5, 6), (0, 3)]:
+        near[i, j] = near[j, i] = True
+    edges = jaccard.spanning_forest(near).T.tolist()
+    assert len(edges) == 4
+    assert {frozenset(e) for e in edges} <= {frozenset(e) for e in [(0, 2), (2, 3), (1, 3), (5, 6), (0, 3)]}
+
+
 def grouped(roots):
     groups = {}
     for r in roots.collect():
