@@ -163,10 +163,11 @@ def encode(
         return pa.RecordBatch.from_pydict(columns)
 
     def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = tokenizer.encoder().ids
+        encoder = tokenizer.encoder()
         for batch in batches:
             for part in row_slices(batch, 1):
-                yield result(part.column(0), [ids(t) for t in part.column(1).to_pylist()])
+                yield result(part.column(0), [encoder.ids(t) for t in part.column(1).to_pylist()])
+        encoder.forget()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -52,11 +52,11 @@ def cut_pieces(
     end, width = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, codec = tokenizer.encoder().ids, pa.Codec(CODEC)
+        encoder, codec = tokenizer.encoder(), pa.Codec(CODEC)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encode(text) + end
+                ids = encoder.ids(text) + end
                 for at in range(0, len(ids), width):
                     piece = ids[at : at + width]
                     rows.append((doc_id, at // width, at // 4, len(piece) // 4, codec.compress(piece, asbytes=True)))
@@ -66,6 +66,7 @@ def cut_pieces(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                 ["doc_id", "piece", "start", "length", "compressed_ids"],
             )
+        encoder.forget()
 
     ship_package(documents.sparkSession)
     raw = documents.select("doc_id", F.col("text").cast("binary").alias("text"))

@@ -25,10 +25,11 @@ def encoded_lengths(documents: DataFrame, tokenizer: SharedTokenizer, text: str
     """``n_tokens`` of every row's text; a null text counts as empty (0 tokens)."""
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = tokenizer.encoder().ids
+        encoder = tokenizer.encoder()
         for batch in batches:
-            counts = [len(ids(t)) // 4 for t in batch.column(0).to_pylist()]
+            counts = [len(encoder.ids(t)) // 4 for t in batch.column(0).to_pylist()]
             yield pa.record_batch([pa.array(counts, pa.int64())], ["n_tokens"])
+        encoder.forget()
 
     ship_package(documents.sparkSession)
     raw = documents.select(F.col(text).cast("binary").alias("text"))

@@ -20,8 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-# Words remembered per worker: two generations of this many, some 40 MB each.  Workers keep
-# them between jobs, so they count against the memory of whatever runs next.
+# Words remembered during a task: two generations of this many, some 40 MB each.
 REMEMBERED_WORDS = 150_000
 UNKNOWN = "\0"
 _TAIL = string.punctuation + string.digits
@@ -114,6 +113,11 @@ class TextEncoder(dict):
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Give back the memory of the words learned; for the end of a task, as workers live on."""
+        self.clear()
+        self.older = {}
+
     def ids(self, text: bytes | None) -> bytes:
         """Packed ids of a whole text (``None`` counts as empty)."""
         if not text:
@@ -126,7 +130,7 @@ class TextEncoder(dict):
 
 @lru_cache(maxsize=2)
 def encoder_of(text: str) -> TextEncoder:
-    """The worker's encoder, kept between tasks so that its words are learned once."""
+    """The worker's encoder, kept between tasks so that the tokenizer is built once."""
     return TextEncoder(text)
 
 

@@ -23,6 +23,8 @@ _WORD_BASE = 0xC2B2AE3D27D4EB4F
 _MASK = (1 << 64) - 1
 # Words hashed at a time: bounds the temporary arrays whatever the batch holds.
 _WORDS_PER_BLOCK = 1 << 16
+# Longest table of powers that a worker keeps: four of 8 MB each.
+_KEPT_POWERS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -51,15 +53,17 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class _PowerTable:
-    """Powers of an odd base and of its inverse, extended when longer input arrives."""
+    """Powers of an odd base and of its inverse; those for very long input are not kept."""
 
     def __init__(self, base: int):
         self.base, self.inverse = base, pow(base, -1, 1 << 64)
         self.up = self.down = np.ones(0, dtype=np.uint64)
 
     def upto(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if count > _KEPT_POWERS:
+            return _powers(self.base, count), _powers(self.inverse, count)
         if len(self.up) < count:
-            size = max(count, 1 << 20)
+            size = 1 << (count - 1).bit_length()
             self.up, self.down = _powers(self.base, size), _powers(self.inverse, size)
         return self.up[:count], self.down[:count]
 
