@@ -10,23 +10,17 @@ census year only a polity's latest counts, and repeated rows count once.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterable
-from fractions import Fraction
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatshare.functions.columns import log_band, log_ratio, nearest_decade, ratio
+from seatshare.operators.apportion import equal_proportions
 from seatshare.operators.ranking import number_rows
 from seatshare.operators.totals import attach_group_aggregates
 from seatshare.plans.census import KEYS, census_panel, senator_power_panel
 from seatshare.sources.tables import cut_lineage, load
-from seatshare.sources.workers import ship_package
 
 PARTY_YEAR = 2010
-FAIR = "polity string, state string, year int, state_name string, apportioned_pop bigint, n_reps bigint, fair_seats bigint"
 
 
 def latest_apportionment(seats: DataFrame) -> DataFrame:
@@ -49,39 +43,12 @@ def seated_units(seats: DataFrame, codes: DataFrame, population: DataFrame, peop
     return units.where((F.col("n_reps") > 0) & (F.col(people) > 0))
 
 
-def equal_proportions(people: Iterable[int], seats: int) -> list[int]:
-    """Seats of each unit by the method of equal proportions.
-
-    Every unit gets one seat; each further one goes to the unit with the highest
-    ``people / sqrt(s * (s + 1))`` at its ``s`` seats so far.  Ties go to more people, then
-    to the unit listed first.  Squares are compared as fractions, so no tie is lost or
-    made up by rounding.
-    """
-    held = [1] * len(people := list(people))
-    queue = [(-Fraction(p * p, 2), -p, i) for i, p in enumerate(people)]
-    heapq.heapify(queue)
-    for _ in range(seats - len(people)):
-        _, minus, i = queue[0]
-        held[i] += 1
-        heapq.heapreplace(queue, (-Fraction(minus * minus, held[i] * (held[i] + 1)), minus, i))
-    return held
-
-
 def fair_house_apportionment(units: DataFrame) -> DataFrame:
-    """Add each unit's fair share of its house (``fair_seats``) to ``seated_units``.
-
-    One house is apportioned as a whole; it has as many rows as the polity has units.
-    """
-    ship_package(units.sparkSession)
-
-    def apportion(house: pa.Table) -> pa.Table:
-        house = house.sort_by("state")
-        fair = equal_proportions(house["apportioned_pop"].to_pylist(), sum(house["n_reps"].to_pylist()))
-        return house.append_column("fair_seats", pa.array(fair, pa.int64()))
-
+    """Add each unit's fair share of its house (``fair_seats``) to ``seated_units``."""
     columns = ["polity", "state", "year", "state_name", "apportioned_pop", "n_reps"]
-    fair = units.select(*columns).groupBy("polity", "year").applyInArrow(apportion, FAIR)
-    sized = attach_group_aggregates(cut_lineage(fair), ["polity", "year"], {"house_size": F.sum("n_reps")})
+    house = ["polity", "year"]
+    fair = equal_proportions(units.select(*columns), house, "state", "apportioned_pop", "n_reps", "fair_seats")
+    sized = attach_group_aggregates(cut_lineage(fair), house, {"house_size": F.sum("n_reps")})
     return sized.select(*columns, "house_size", "fair_seats", (F.col("n_reps") - F.col("fair_seats")).alias("difference"))
 
 

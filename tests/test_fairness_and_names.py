@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
+from fractions import Fraction
 
 import pytest
 
+from seatshare.operators.apportion import equal_proportions
 from seatshare.plans import fairness, names
 
 
@@ -18,13 +21,28 @@ CODES = "polity string, code string, name string"
 PEOPLE = "polity string, name string, year int, population bigint"
 
 
-def test_equal_proportions():
-    # Equal units: the one listed first gets the odd seat.
-    assert fairness.equal_proportions([9, 9, 9], 4) == [2, 1, 1]
-    assert fairness.equal_proportions([1_000_000, 1], 10) == [9, 1]
-    assert fairness.equal_proportions([6, 3], 3) == [2, 1]
-    # The last seat: 2 / sqrt(2) = 1.41 against 6 / sqrt(20) = 1.34.
-    assert fairness.equal_proportions([6, 2], 6) == [4, 2]
+def dealt_one_by_one(people, seats):
+    held = [1] * len(people)
+    for _ in range(seats - len(people)):
+        best = max(range(len(people)), key=lambda i: (Fraction(people[i] ** 2, held[i] * (held[i] + 1)), people[i], -i))
+        held[best] += 1
+    return held
+
+
+def test_equal_proportions(spark):
+    rng = random.Random(3)
+    houses = [([9, 9, 9], 4), ([1_000_000, 1], 10), ([6, 3], 3), ([6, 2], 6), ([5], 1), ([7], 30), ([4, 4], 2)]
+    # Multiples of one number make many exact ties.
+    houses += [([rng.choice([2, 6, 12, 20]) * 7 for _ in range(n)], n + rng.randrange(60)) for n in range(1, 25)]
+    houses += [([int(rng.paretovariate(0.5) * 1000) % 10**9 + 1 for _ in range(n)], n * 9) for n in (2, 10, 60)]
+    rows = [
+        (str(h), f"u{i:03}", p, seats - len(people) + 1 if i == 0 else 1)
+        for h, (people, seats) in enumerate(houses) for i, p in enumerate(people)
+    ]
+    units = spark.createDataFrame(rows, "house string, unit string, people bigint, seats bigint")
+    got = equal_proportions(units, ["house"], "unit", "people", "seats", "fair").collect()
+    want = [(str(h), f"u{i:03}", n) for h, house in enumerate(houses) for i, n in enumerate(dealt_one_by_one(*house))]
+    assert sorted((r.house, r.unit, r.fair) for r in got) == sorted(want)
 
 
 def test_seated_units_use_the_latest_apportionment(spark):
