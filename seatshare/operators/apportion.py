@@ -27,13 +27,16 @@ def claimed(quotient: Column) -> Column:
     return F.floor(F.sqrt(quotient * quotient + 0.25) - 0.5)
 
 
-def squared_priority(people: str, seats: str) -> Column:
-    """``people ** 2 / (seats * (seats + 1))``, exact enough to tell any two such fractions apart.
+def squared_priority(people: str, seats: str) -> tuple[Column, Column]:
+    """``people ** 2 / (seats * (seats + 1))`` as a whole number and a fraction below 1.
 
-    This holds for up to 10 ** 10 people and 30,000 seats of one unit.
+    Apart, they tell any two such values apart for up to 10 ** 16 people and 30,000 seats of
+    one unit; one decimal would run out of digits.
     """
-    count, held = F.col(people).cast("decimal(10,0)"), F.col(seats).cast("decimal(8,0)")
-    return (count * count).cast("decimal(20,0)") / (held * (held + 1)).cast("decimal(17,0)")
+    count, held = F.col(people).cast("decimal(19,0)"), F.col(seats).cast("decimal(8,0)")
+    square, shares = count * count, (held * (held + 1)).cast("decimal(17,0)")
+    rest = (square % shares).cast("decimal(17,0)")
+    return (square - rest) / shares, rest / shares
 
 
 def equal_proportions(units: DataFrame, house: list[str], unit: str, people: str, seats: str, name: str) -> DataFrame:
@@ -55,8 +58,9 @@ def equal_proportions(units: DataFrame, house: list[str], unit: str, people: str
         *house, unit, people, (left - F.col("__dealt")).alias("__open"),
         F.explode(F.sequence(F.col("__sure") + 1, F.col("__most"))).alias("__held"),
     )
-    ties = [F.desc(people), F.asc(unit)]
-    ranked = number_rows(listed, house, squared_priority(people, "__held"), True, ties, "__nth", dtype="bigint")
+    whole, fraction = squared_priority(people, "__held")
+    ties = [fraction.desc(), F.desc(people), F.asc(unit)]
+    ranked = number_rows(listed, house, whole, True, ties, "__nth", dtype="bigint")
     won = ranked.where("__nth <= __open").groupBy(*house, unit).agg(F.count(F.lit(1)).alias("__won"))
     fair = 1 + F.col("__sure") + F.coalesce("__won", F.lit(0))
     return sized.join(won, [*house, unit], "left").select(*units.columns, fair.cast("bigint").alias(name))

@@ -35,6 +35,7 @@ def test_equal_proportions(spark):
     # Multiples of one number make many exact ties.
     houses += [([rng.choice([2, 6, 12, 20]) * 7 for _ in range(n)], n + rng.randrange(60)) for n in range(1, 25)]
     houses += [([int(rng.paretovariate(0.5) * 1000) % 10**9 + 1 for _ in range(n)], n * 9) for n in (2, 10, 60)]
+    houses += [([10**15 + i // 2 for i in range(9)], 400)]
     rows = [
         (str(h), f"u{i:03}", p, seats - len(people) + 1 if i == 0 else 1)
         for h, (people, seats) in enumerate(houses) for i, p in enumerate(people)
