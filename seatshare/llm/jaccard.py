@@ -11,8 +11,9 @@ incidence matrix with its transpose, worked out in blocks:
    pairs as hold its documents together.  The least shingles by hash come first: they already
    bring most copies together, so few columns are left that join different clusters.
 2. **The product.**  Each cluster is dealt into blocks of bounded size, and each pair of
-   blocks is one group of rows in a task.  Overlap counts are added up over blocks of
-   shingles; pairs below the bound that follows from the sizes of their sets are dropped.
+   blocks whose sets are not yet linked is one group of rows in a task.  Overlap counts are
+   added up over blocks of shingles; pairs below the bound that follows from the sizes of
+   their sets are dropped.
 3. **Groups.**  Of the links in a pair of blocks only a spanning forest leaves the task: it
    joins the same documents as all links do.
 
@@ -199,11 +200,15 @@ def shared_columns(profiles: DataFrame, shingles: str) -> DataFrame:
     )
 
 
-def pairs_of_blocks(blocks: Column, set_id: Column) -> Column:
-    """The pairs of blocks (``left``, ``right``) that a set is compared in, of ``blocks`` in all."""
-    own = F.pmod(F.xxhash64(set_id), blocks).cast("int")
+def block_of(set_id: Column, blocks: Column, turn: int = 0) -> Column:
+    """One of ``blocks`` blocks for a set, dealt anew in every ``turn``."""
+    return F.pmod(F.xxhash64(set_id, F.lit(turn)), blocks).cast("int")
+
+
+def pairs_of_blocks(own: Column, partners: Column) -> Column:
+    """The pairs (``left``, ``right``) of block ``own`` with each of the first ``partners`` blocks."""
     return F.transform(
-        F.sequence(F.lit(0), blocks - 1),
+        F.sequence(F.lit(0), partners - 1),
         lambda k: F.struct(F.least(k, own).alias("left"), F.greatest(k, own).alias("right")),
     )
 
@@ -285,7 +290,7 @@ def candidates(shared: DataFrame, sets: DataFrame, roots: DataFrame | None, perc
         blocks, F.min("root").alias("low"), F.max("root").alias("high")
     ).where("low <> high")
     placed = shared.join(open_columns.select("shingle", "blocks"), "shingle").withColumn(
-        "pair", F.explode(pairs_of_blocks(F.col("blocks"), F.col("set_id")))
+        "pair", F.explode(pairs_of_blocks(block_of(F.col("set_id"), F.col("blocks")), F.col("blocks")))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -384,12 +389,8 @@ def multiply(clusters: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def clustered_sets(documents: DataFrame, sets: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
-    """The whole sets of all ``clusters`` (``node``, ``root``), dealt into pairs of blocks."""
-    members = clusters.withColumnRenamed("node", "set_id").join(sets.drop("parity"), "set_id")
-    needed = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    blocks = members.groupBy("root").agg(F.ceil(needed).cast("int").alias("blocks"))
-    places = store(members.join(blocks, "root").select("reader", "set_id", "root", "blocks"), "clusters")
+def with_shingles(documents: DataFrame, places: DataFrame, size: int) -> DataFrame:
+    """The whole set of each row of ``places``, once for each of its ``pairs`` of blocks."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -397,15 +398,55 @@ def clustered_sets(documents: DataFrame, sets: DataFrame, clusters: DataFrame, s
                 found = list(sets_of(part.column(3), size))
                 # Another text may go by the same id.
                 same = pa.array(np.array([set_name(s) for s in found], dtype=np.int64) == part.column(0).to_numpy())
-                packed = pa.array(map(pack_set, found), pa.binary())
-                columns = [*part.columns[:3], packed]
-                yield pa.record_batch(columns, ["set_id", "root", "blocks", "shingles"]).filter(same)
-
-    texts = documents.select("reader", "text").join(places, "reader").select("set_id", "root", "blocks", "text")
-    whole = texts.mapInArrow(hashes, "set_id bigint, root bigint, blocks int, shingles binary")
-    return whole.withColumn("pair", F.explode(pairs_of_blocks(F.col("blocks"), F.col("set_id")))).select(
-        "root", "pair.left", "pair.right", "set_id", "shingles"
+                columns = [*part.columns[:3], pa.array(map(pack_set, found), pa.binary())]
+                yield pa.record_batch(columns, ["set_id", "root", "pairs", "shingles"]).filter(same)
+
+    texts = documents.select("reader", "text").join(places, "reader").select("set_id", "root", "pairs", "text")
+    schema = "set_id bigint, root bigint, pairs array<struct<left: int, right: int>>, shingles binary"
+    whole = texts.mapInArrow(hashes, schema).withColumn("pair", F.explode("pairs"))
+    return whole.select("root", "pair.left", "pair.right", "set_id", "shingles")
+
+
+def blocks_needed(counts: Column | None = None) -> Column:
+    """How many blocks the sets of a group fill; with ``counts``, only those for which it is true."""
+    size = F.col("n_shingles") if counts is None else F.when(counts, F.col("n_shingles"))
+    return F.ceil(F.greatest(F.count(size) / BLOCK_ROWS, F.sum(size) / BLOCK_SHINGLES)).cast("int")
+
+
+def cluster_links(documents: DataFrame, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the similar sets of all ``clusters`` (``node``, ``root``).
+
+    A cluster of one block is done in one go.  The sets of a larger one are first dealt into
+    blocks twice, which brings copies together wherever they lie.  Then only sets of different
+    parts need comparing, and one of each such pair is outside the largest part: that part is
+    sent once for each block of the others, and not for each of its own.
+    """
+    members = clusters.withColumnRenamed("node", "set_id").join(sets.drop("parity"), "set_id")
+    blocks = members.groupBy("root").agg(blocks_needed().alias("blocks"))
+    members = store(members.join(blocks, "root"), "clusters")
+    once, again = (
+        F.struct(F.lit(turn).alias("left"), block_of(F.col("set_id"), F.col("blocks"), turn).alias("right"))
+        for turn in (0, 1)
+    )
+    dealt = members.withColumn("pairs", F.when(F.col("blocks") > 1, F.array(once, again)).otherwise(F.array(once)))
+    links = store(multiply(with_shingles(documents, dealt.drop("n_shingles", "blocks"), size), percent), "links")
+
+    parts = connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("part"))
+    large = members.where("blocks > 1").drop("blocks").join(parts, "set_id", "left")
+    large = large.withColumn("part", F.coalesce("part", "set_id"))
+    counts = large.groupBy("root", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("root").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count("n").alias("parts"))
+    split = large.join(largest.where("parts > 1"), "root").withColumn("inside", F.col("part") == F.col("largest"))
+    needed = split.groupBy("root").agg(
+        blocks_needed(~F.col("inside")).alias("others"), blocks_needed(F.col("inside")).alias("own")
+    )
+    block = F.when(F.col("inside"), F.col("others") + block_of(F.col("set_id"), F.col("own"))).otherwise(
+        block_of(F.col("set_id"), F.col("others"))
     )
+    partners = F.when(F.col("inside"), F.col("others")).otherwise(F.col("others") + F.col("own"))
+    crossed = split.join(needed, "root").withColumn("pairs", pairs_of_blocks(block, partners))
+    crossed = store(crossed.select("root", "set_id", "reader", "pairs"), "clusters")
+    return links.union(store(multiply(with_shingles(documents, crossed, size), percent), "links"))
 
 
 def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -432,7 +473,7 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int
     clusters = connected_components(near)
     near = candidates(cut_lineage(shared_columns(profiles, "first_shingles")), sets, clusters, percent)
     clusters = merge_components(clusters, store(near, "candidates"))
-    links = store(multiply(clustered_sets(documents, sets, clusters, size), percent), "links")
+    links = cluster_links(documents, sets, clusters, size, percent)
 
     # Documents with the same id, or the same set, belong together too.
     same_id = filled.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
