@@ -36,7 +36,8 @@ from seatshare.sources.workers import ship_package
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-PARITY_BINS = 1024
+# Hash bins with one parity bit each; sets of more than ``PARITY_BINS`` shingles have the wider number.
+PARITY_BINS, WIDE_PARITY_BINS = 1024, 4096
 # Hash bins whose weights order the columns, and how many of them travel in one row.
 WEIGHT_BINS, WEIGHTS_PER_ROW = 1 << 20, 1 << 10
 # Most sets, and most shingles, in one block of rows.
@@ -80,8 +81,17 @@ def unpack_set(packed: bytes) -> np.ndarray:
 
 def parities(found: np.ndarray) -> bytes:
     """For each hash bin, whether it holds an odd number of the set's shingles."""
-    bins = (found & np.uint64(PARITY_BINS - 1)).astype(np.int64)
-    return np.packbits((np.bincount(bins, minlength=PARITY_BINS) & 1).astype(bool)).tobytes()
+    count = WIDE_PARITY_BINS if len(found) > PARITY_BINS else PARITY_BINS
+    bins = (found & np.uint64(count - 1)).astype(np.int64)
+    return np.packbits((np.bincount(bins, minlength=count) & 1).astype(bool)).tobytes()
+
+
+def parity_rows(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bits of ``parities`` as they are (padded) and in ``PARITY_BINS`` bins, and which are wide."""
+    full = np.frombuffer(b"".join(p.ljust(WIDE_PARITY_BINS // 8, b"\0") for p in packed), np.uint64)
+    full = full.reshape(len(packed), -1)
+    folded = np.bitwise_xor.reduce(full.reshape(len(packed), -1, PARITY_BINS // 64), axis=1)
+    return full, folded, np.array([len(p) * 8 > PARITY_BINS for p in packed], dtype=bool)
 
 
 def column_weights(documents: DataFrame, size: int) -> np.ndarray:
@@ -259,13 +269,19 @@ def may_link(size: np.ndarray, other: np.ndarray, differ: np.ndarray, percent: i
     return fits & ((100 + percent) * differ <= (100 - percent) * (size + other))
 
 
-def near_in_column(size: np.ndarray, parity: np.ndarray, root: np.ndarray, percent: int) -> np.ndarray:
+def bins_that_differ(bits: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """In how many bins each of the rows ``rare`` differs from every row."""
+    signs = np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    return (signs.shape[1] - signs[rare] @ signs.T) / 2
+
+
+def near_in_column(size: np.ndarray, packed: list[bytes], root: np.ndarray, percent: int) -> np.ndarray:
     """Which sets of one large column may link, as a matrix; only pairs of different ``root`` count."""
     roots, held = np.unique(root, return_counts=True)
     # One set of each such pair is outside the most frequent root.
     rare = np.flatnonzero(root != roots[held.argmax()])
-    signs = np.unpackbits(parity.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
-    differ = (PARITY_BINS - signs[rare] @ signs.T) / 2
+    full, folded, wide = parity_rows(packed)
+    differ = np.where(wide[rare, None] == wide, bins_that_differ(full, rare), bins_that_differ(folded, rare))
     fits = may_link(size[rare, None], size, differ, percent) & (root[rare, None] != root)
     near = np.zeros((len(size), len(size)), dtype=bool)
     near[rare] = fits
@@ -297,18 +313,21 @@ def candidates(shared: DataFrame, sets: DataFrame, roots: DataFrame | None, perc
         for table in whole_groups(batches):
             bounds = group_bounds(table)
             name, size, root = (table[c].to_numpy() for c in ("set_id", "n_shingles", "root"))
-            parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(size), -1)
+            packed = table["parity"].to_pylist()
+            full, folded, wide = parity_rows(packed)
             lengths = np.diff(bounds)
             found = [np.zeros((2, 0), dtype=np.int64)]
             for begin, end in zip(bounds[:-1][lengths > FEW_SETS], bounds[1:][lengths > FEW_SETS], strict=True):
                 part = slice(begin, end)
-                found.append(name[part][spanning_forest(near_in_column(size[part], parity[part], root[part], percent))])
+                found.append(name[part][spanning_forest(near_in_column(size[part], packed[part], root[part], percent))])
             end = np.repeat(bounds[1:], lengths)
             i = np.flatnonzero(np.repeat(lengths <= FEW_SETS, lengths))
             for apart in range(1, FEW_SETS):
                 i = i[i + apart < end[i]]
                 a = i[root[i] != root[i + apart]]
-                differ = np.bitwise_count(parity[a] ^ parity[a + apart]).sum(axis=1, dtype=np.int64)
+                differ = np.bitwise_count(folded[a] ^ folded[a + apart]).sum(axis=1, dtype=np.int64)
+                alike = wide[a] & wide[a + apart]
+                differ[alike] = np.bitwise_count(full[a[alike]] ^ full[a[alike] + apart]).sum(axis=1, dtype=np.int64)
                 a = a[may_link(size[a], size[a + apart], differ, percent)]
                 found.append(np.stack((name[a], name[a + apart])))
             pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)

@@ -93,6 +93,17 @@ def test_overlap_counts_over_blocks_of_shingles(monkeypatch):
     assert all(got[i, j] == len(a & b) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
 
 
+def test_long_and_short_sets_that_link_are_near_in_a_column():
+    rng = np.random.default_rng(1)
+    whole = np.unique(rng.integers(0, 1 << 63, 1100, dtype=np.uint64))
+    sets = [whole[:n] for n in (1100, 1090, 1000, 990)] + [np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (1000, 1100)]
+    near = jaccard.near_in_column(
+        np.array([len(s) for s in sets]), [jaccard.parities(s) for s in sets], np.arange(len(sets)), 85
+    )
+    assert near[:4, :4].sum() == 12
+    assert not near[4:].any()
+
+
 def test_spanning_forest_connects_what_the_matrix_connects():
     near = np.zeros((7, 7), dtype=bool)
     for i, j in [(0, 2), (2, 3), (1, 3), (5, 6), (0, 3)]:
