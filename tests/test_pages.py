@@ -9,6 +9,7 @@ hold markup, colspans and nested tables.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import time
 
@@ -131,6 +132,18 @@ def test_seat_table_rounds_years_and_totals(spark, page_dir):
     ], key=repr)
 
 
+def rows_that_carry_tables(df, capsys):
+    """Steps of the plan that take out rows and repeat their whole table beside each."""
+    df.explain()
+    steps = re.findall(r"Generate \w*explode\(.*\), \[(.*?)\], (?:true|false), \[", capsys.readouterr().out)
+    assert steps
+    return [kept for kept in steps if re.search(r"\btable#", kept)]
+
+
+def test_seat_rows_do_not_carry_their_table(spark, page_dir, capsys):
+    assert not rows_that_carry_tables(pages_etl.seat_table_from_pages_job(spark, page_dir), capsys)
+
+
 def test_roster_rows_and_headings(spark, page_dir):
     got = rows(pages_etl.roster_from_pages_job(spark, page_dir))
     assert got == sorted([
