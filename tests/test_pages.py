@@ -144,6 +144,10 @@ def test_seat_rows_do_not_carry_their_table(spark, page_dir, capsys):
     assert not rows_that_carry_tables(pages_etl.seat_table_from_pages_job(spark, page_dir), capsys)
 
 
+def test_census_rows_do_not_carry_their_table(spark, page_dir, capsys):
+    assert not rows_that_carry_tables(pages_etl.population_tables_from_pages_job(spark, page_dir), capsys)
+
+
 def test_roster_rows_and_headings(spark, page_dir):
     got = rows(pages_etl.roster_from_pages_job(spark, page_dir))
     assert got == sorted([
