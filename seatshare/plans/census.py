@@ -16,7 +16,7 @@ from seatshare.functions.columns import log_band, log_ratio, ratio
 from seatshare.operators.scale import rescale_by_group
 from seatshare.operators.totals import attach_group_aggregates, attach_group_sum
 from seatshare.sources.csvio import write_csv
-from seatshare.sources.tables import cut_lineage, fresh_output_folder, load
+from seatshare.sources.tables import cut_lineage, fresh_output_folder, load, sorted_join
 
 # Historical weight of the subgroup in the apportionment base.
 SUBGROUP_WEIGHT = 0.6
@@ -44,7 +44,7 @@ def census_panel(population: DataFrame, subgroup: DataFrame, weight: float = SUB
     """
     p = population.select(*KEYS, "population")
     s = subgroup.select(*KEYS, "subgroup_pop")
-    joined = p.join(s, on=KEYS, how="left")
+    joined = p.join(sorted_join(s), on=KEYS, how="left")
     return joined.select(
         *KEYS,
         "population",

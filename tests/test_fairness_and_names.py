@@ -10,12 +10,18 @@ import pytest
 
 from seatshare.operators.apportion import equal_proportions
 from seatshare.plans import fairness, names
+from seatshare.plans.census import census_panel
 
 
 def table(spark, schema, *rows):
     return spark.createDataFrame(list(rows), schema)
 
 
+def small_table(spark, columns, values):
+    """A table that Spark knows to be small, as it takes a well compressed one to be."""
+    return spark.sql(f"SELECT * FROM VALUES ({values}) AS t({columns})")
+
+
 SEATS = "polity string, code string, year int, seats bigint"
 CODES = "polity string, code string, name string"
 PEOPLE = "polity string, name string, year int, population bigint"
@@ -46,6 +52,12 @@ def test_equal_proportions(spark):
     assert sorted((r.house, r.unit, r.fair) for r in got) == sorted(want)
 
 
+def test_census_panel_broadcasts_no_table(spark, capsys):
+    people = small_table(spark, "polity, name, year, population", "'P', 'Elm', 1800, 90L")
+    census_panel(people, people.withColumnRenamed("population", "subgroup_pop")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_seated_units_use_the_latest_apportionment(spark):
     seats = table(
         spark, SEATS, ("P", "A", 1789, 9), ("P", "A", 1793, 2), ("P", "A", 1793, 2), ("P", "B", 1793, 1),
