@@ -18,7 +18,7 @@ from seatshare.operators.apportion import equal_proportions
 from seatshare.operators.ranking import number_rows
 from seatshare.operators.totals import attach_group_aggregates
 from seatshare.plans.census import KEYS, census_panel, senator_power_panel
-from seatshare.sources.tables import cut_lineage, load
+from seatshare.sources.tables import cut_lineage, load, sorted_join
 
 PARTY_YEAR = 2010
 
@@ -27,7 +27,7 @@ def latest_apportionment(seats: DataFrame) -> DataFrame:
     """Seat rows of each polity's latest apportionment per census year (``year``)."""
     dated = seats.select("polity", "code", "seats", F.col("year").alias("__held"), nearest_decade("year").alias("year"))
     last = dated.groupBy("polity", "year").agg(F.max("__held").alias("__held"))
-    return dated.join(last, ["polity", "year", "__held"], "left_semi").drop("__held")
+    return dated.join(sorted_join(last), ["polity", "year", "__held"], "left_semi").drop("__held")
 
 
 def seated_units(seats: DataFrame, codes: DataFrame, population: DataFrame, people: str) -> DataFrame:
@@ -36,7 +36,8 @@ def seated_units(seats: DataFrame, codes: DataFrame, population: DataFrame, peop
     ``population`` has ``polity``, ``name``, ``year`` and the column ``people``.
     """
     names = codes.select("polity", "code", "name").distinct()
-    joined = latest_apportionment(seats).join(names, ["polity", "code"]).join(population.select(*KEYS, people), KEYS)
+    named = latest_apportionment(seats).join(sorted_join(names), ["polity", "code"])
+    joined = named.join(sorted_join(population.select(*KEYS, people)), KEYS)
     units = joined.groupBy("polity", F.col("code").alias("state"), "year").agg(
         F.max("name").alias("state_name"), F.max(people).alias(people), F.max("seats").alias("n_reps")
     )

@@ -58,6 +58,14 @@ def test_census_panel_broadcasts_no_table(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_seated_units_broadcast_no_table(spark, capsys):
+    seats = small_table(spark, "polity, code, year, seats", "'P', 'EL', 1803, 2L")
+    codes = small_table(spark, "polity, code, name", "'P', 'EL', 'Elm'")
+    people = small_table(spark, "polity, name, year, population", "'P', 'Elm', 1800, 90L")
+    fairness.seated_units(seats, codes, people, "population").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_seated_units_use_the_latest_apportionment(spark):
     seats = table(
         spark, SEATS, ("P", "A", 1789, 9), ("P", "A", 1793, 2), ("P", "A", 1793, 2), ("P", "B", 1793, 1),
