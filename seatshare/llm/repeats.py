@@ -5,7 +5,8 @@ hash of the shorter strings inside them.  So the suffix array of a corpus falls
 for each anchor, that Spark sorts and tasks scan on their own.  A part holds only the text
 around its anchor.
 
-1. **Which anchors matter.**  Blocks of documents report their anchors.  Those that a single
+1. **Which anchors matter.**  Blocks of documents report their anchors, packed in shares, and
+   get back a bit for each.  Those that a single
    document holds, most of them, end here.  Exact copies of whole texts are known before
    and take no part.
 2. **Suffix arrays.**  Around each anchor that is left, suffixes are sorted and the lengths of
@@ -28,7 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,13 +67,13 @@ def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([window_hashes(BYTE_HASHES[data[at : at + STEP_BYTES + size - 1]], size) for at in steps])
 
 
-def anchor_runs(bounds: np.ndarray, data: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``anchor``, ``row``, ``start`` and ``count`` of neighbouring strings with the same anchor."""
+def anchor_runs(bounds: np.ndarray, data: np.ndarray, least: int, bits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``anchor`` (of ``bits`` bits), ``row``, ``start`` and ``count`` of neighbouring strings with the same anchor."""
     size = max(1, min(ANCHOR_BYTES, least // 2))
     row_of = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
     for at in range(0, len(data) - least + 1, STEP_BYTES):
         hashes = BYTE_HASHES[data[at : at + STEP_BYTES + least - 1]]
-        anchors = sliding_minimum(window_hashes(hashes, size), least - size + 1) >> np.uint64(16)
+        anchors = sliding_minimum(window_hashes(hashes, size), least - size + 1) >> np.uint64(64 - bits)
         row = row_of[at : at + len(anchors)]
         whole = np.flatnonzero(row == row_of[at + least - 1 : at + least - 1 + len(anchors)])
         if not len(whole):
@@ -94,18 +95,58 @@ def _texts(rows: pa.Table, copies: pa.Table) -> tuple[np.ndarray, np.ndarray, np
     return ids[left], keys[left], *utf8_bytes(rows["text"].filter(pa.array(left)).combine_chunks())
 
 
-def report_anchors(rows: pa.Table, copies: pa.Table, least: int) -> pa.Table:
-    """The anchors of one block, each with the number of its documents."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2 ** 32, all first bytes before all second ones, which compresses well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def report_anchors(rows: pa.Table, copies: pa.Table, least: int, bits: int) -> pa.Table:
+    """The anchors of one block, each with the number of its documents, in shares by their upper bits.
+
+    A share holds the steps between its sorted anchors.
+    """
     _, _, bounds, data = _texts(rows, copies)
-    found = [run[:2] for run in anchor_runs(bounds, data, least)]
+    found = [run[:2] for run in anchor_runs(bounds, data, least, bits)]
     anchor, row = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in (0, 1))
     order = np.lexsort((row, anchor))
     anchor, row = anchor[order], row[order]
     fresh = np.append(True, np.diff(anchor) != 0)[: len(anchor)]
     begin = np.flatnonzero(fresh)
     documents = np.add.reduceat((fresh | np.append(True, np.diff(row) != 0)[: len(row)]).astype(np.int32), begin) if len(begin) else begin
-    block = pa.repeat(rows["block"][0], len(begin))
-    return pa.table([block, pa.array(anchor[begin]), pa.array(documents, pa.int32())], ["block", "anchor", "documents"])
+    share, lower = anchor[begin] >> 32, anchor[begin] & 0xFFFFFFFF
+    shares, first = np.unique(share, return_index=True)
+    turns = list(zip(first, np.append(first, len(share))[1:], strict=True))
+    steps = [_pack(np.diff(lower[at:end], prepend=0)) for at, end in turns]
+    counts = [_pack(documents[at:end]) for at, end in turns]
+    columns = [pa.repeat(rows["block"][0], len(shares)), pa.array(shares, pa.int64()), pa.array(steps, pa.binary()), pa.array(counts, pa.binary())]
+    return pa.table(columns, ["block", "share", "steps", "documents"])
+
+
+def mark_shared(reports: pa.Table, most_sharing: int) -> pa.Table:
+    """For one share of the anchors, bits that tell each block which several and which very many documents hold."""
+    anchors = [np.cumsum(_unpack(steps), dtype=np.int64) for steps in reports["steps"].to_pylist()]
+    counts = np.concatenate([_unpack(documents) for documents in reports["documents"].to_pylist()])
+    _, place = np.unique(np.concatenate(anchors), return_inverse=True)
+    sharing = np.bincount(place, weights=counts)[place]
+    ends = np.cumsum([len(a) for a in anchors])[:-1]
+    marks = [[np.packbits(m).tobytes() for m in np.split(sharing > least, ends)] for least in (1, most_sharing)]
+    columns = [reports["block"], reports["share"], pa.array([len(a) for a in anchors], pa.int32()), *(pa.array(m, pa.binary()) for m in marks)]
+    return pa.table(columns, ["block", "share", "anchors", "shared", "common"])
+
+
+def _shared_anchors(runs: list[tuple[np.ndarray, ...]], marks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted anchors of a block that several documents hold, and which of them very many do."""
+    anchors = np.unique(np.concatenate([np.zeros(0, np.int64), *(run[0] for run in runs)]))
+    marks, sizes = marks.sort_by("share"), marks.sort_by("share")["anchors"].to_pylist()
+    shared, common = (
+        np.concatenate([np.zeros(0, bool), *(np.unpackbits(np.frombuffer(m, np.uint8), count=n).astype(bool) for m, n in zip(marks[c].to_pylist(), sizes, strict=True))])
+        for c in ("shared", "common")
+    )
+    return anchors[shared], common[shared]
 
 
 def _covered(size: int, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -132,18 +173,18 @@ def _digests(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
     return mix(np.add.reduceat(terms, np.cumsum(size) - size)).view(np.int64)
 
 
-def text_around_anchors(rows: pa.Table, notes: pa.Table, least: int, settle: bool) -> pa.Table:
-    """Text around the anchors in ``notes``, as rows of ``AROUND``.
+def text_around_anchors(rows: pa.Table, notes: pa.Table, least: int, bits: int, settle: bool) -> pa.Table:
+    """Text around the anchors marked in ``notes``, as rows of ``AROUND``.
 
     With ``settle``, and always around common anchors, text that an earlier document of the
     block has in the same form is known to repeat: it is listed without its bytes.
     """
-    is_copy = notes["anchor"].is_null()
+    is_copy = notes["share"].is_null()
     ids, keys, bounds, data = _texts(rows, notes.filter(is_copy))
-    shared = notes.filter(pc.invert(is_copy)).sort_by("anchor")
-    anchors, common = shared["anchor"].to_numpy(), shared["common"].to_numpy()
+    runs = list(anchor_runs(bounds, data, least, bits))
+    anchors, common = _shared_anchors(runs, notes.filter(pc.invert(is_copy)))
     pieces = [[np.zeros(0, dtype=np.int64)] * 6]
-    for anchor, row, start, count in anchor_runs(bounds, data, least):
+    for anchor, row, start, count in runs:
         at = np.searchsorted(anchors, anchor)
         hit = at < len(anchors)
         hit[hit] = anchors[at[hit]] == anchor[hit]
@@ -393,16 +434,19 @@ def _with_notes(rows: DataFrame, notes: DataFrame, work: Callable[[pa.Table, pa.
     return rows.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(work, schema)
 
 
-def _parts(rows: DataFrame, copies: DataFrame, least: int, most_sharing: int, settle: bool) -> DataFrame:
+def _parts(rows: DataFrame, n_blocks: int, copies: DataFrame, least: int, most_sharing: int, settle: bool) -> DataFrame:
     """The text around all shared anchors, each part sorted together in one task."""
+    # Anchors are compared in at least 256 shares, and in more where these would outgrow a task.
+    bits = 32 + min(16, max(8, (n_blocks >> 5).bit_length()))
     reported = _with_notes(
-        rows, copies, lambda texts, known: report_anchors(texts, known, least), "block bigint, anchor bigint, documents int"
+        rows, copies, lambda texts, known: report_anchors(texts, known, least, bits),
+        "block bigint, share bigint, steps binary, documents binary",
+    )
+    marks = reported.groupBy("share").applyInArrow(
+        lambda reports: mark_shared(reports, most_sharing), "block bigint, share bigint, anchors int, shared binary, common binary"
     )
-    sharing = F.sum("documents").over(Window.partitionBy("anchor"))
-    shared = reported.withColumn("sharing", sharing).where("sharing > 1")
-    notes = shared.select("block", "anchor", (F.col("sharing") > most_sharing).alias("common")).unionByName(copies, allowMissingColumns=True)
     around = _with_notes(
-        rows, notes, lambda texts, known: text_around_anchors(texts, known, least, settle),
+        rows, marks.unionByName(copies, allowMissingColumns=True), lambda texts, known: text_around_anchors(texts, known, least, bits, settle),
         "part bigint, id bigint, key bigint, start int, length int, bytes binary",
     )
     return around.repartition("part").sortWithinPartitions("part")
@@ -416,8 +460,8 @@ def repeat_groups(documents: DataFrame, least: int = LEAST_BYTES, most_sharing:
     share, later occurrences in one block of documents have no ``repeat``.
     """
     ship_package(documents.sparkSession)
-    rows, _ = _in_blocks(documents.select("doc_id", "text"))
-    parts = _parts(rows, _whole_copies(rows), least, most_sharing, settle=False)
+    rows, n_blocks = _in_blocks(documents.select("doc_id", "text"))
+    parts = _parts(rows, n_blocks, _whole_copies(rows), least, most_sharing, settle=False)
     found = parts.mapInArrow(lambda batches: scan_for_groups(batches, least), "repeat bigint, length int, id bigint, start int")
     return found.select("repeat", "length", F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "start")
 
@@ -434,7 +478,7 @@ def remove_repeats(documents: DataFrame, least: int = LEAST_BYTES, most_sharing:
     ship_package(documents.sparkSession)
     rows, n_blocks = _in_blocks(documents.drop("kept", "n_bytes", "n_removed", "n_spans"))
     copies = _whole_copies(rows)
-    spans = _parts(rows, copies, least, most_sharing, settle=True).mapInArrow(
+    spans = _parts(rows, n_blocks, copies, least, most_sharing, settle=True).mapInArrow(
         lambda batches: scan_for_cover(batches, least), "id bigint, key bigint, start int, length int"
     )
     spans = spans.withColumn("block", _block(n_blocks))

@@ -6,6 +6,8 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from seatshare.llm import repeats
@@ -94,6 +96,23 @@ def test_groups_list_all_occurrences(spark):
     assert covered == set(range(len(passage)))
 
 
+def test_anchors_are_reported_in_few_small_rows():
+    text = "".join(random.Random(4).choices("abcdefgh", k=100_000))
+    none = pa.table({"id": pa.array([], pa.int64()), "key": pa.array([], pa.int64())})
+    blocks = [pa.table({"block": [b], "id": [b], "key": [b], "text": [t]}) for b, t in enumerate([text, text[50_000:] * 2])]
+    reports = [repeats.report_anchors(block, none, 50, 40) for block in blocks]
+    runs = list(repeats.anchor_runs(np.array([0, len(text)]), np.frombuffer(text.encode(), np.uint8), 50, 40))
+    anchors = np.unique(np.concatenate([run[0] for run in runs]))
+    assert reports[0].num_rows <= 256 < len(anchors) / 10
+    by_share = pa.concat_tables(reports)
+    marks = [repeats.mark_shared(by_share.filter(pc.equal(by_share["share"], s)), 2) for s in set(by_share["share"].to_pylist())]
+    marks = pa.concat_tables(marks)
+    shared, common = repeats._shared_anchors(runs, marks.filter(pc.equal(marks["block"], 0)))
+    other = repeats.anchor_runs(np.array([0, len(text)]), np.frombuffer((text[50_000:] * 2).encode(), np.uint8), 50, 40)
+    assert shared.tolist() == np.intersect1d(anchors, np.concatenate([run[0] for run in other])).tolist()
+    assert not common.any()
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
