@@ -13,7 +13,9 @@ around its anchor.
    the prefixes that neighbours share are scanned with a stack.  That gives the tree of common
    prefixes; each of its nodes is a string with all its occurrences.  A node is a maximal repeat
    if its occurrences differ in the byte to their left; all others are part of a longer one.
-3. **Removal.**  Every occurrence of a repeat in a later document than its first is cut out.
+3. **Removal.**  Every occurrence of a repeat in a later document than its first is cut out.  For
+   this the tree is walked from its root, to the longest prefix of each suffix that an earlier
+   document has as well, without a list of all occurrences.
 
 A repeat that reaches beyond the text around one anchor is listed as several overlapping ones,
 which merge when they are cut out.  Text that documents of one block have in the same form is
@@ -68,7 +70,11 @@ def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchor_runs(bounds: np.ndarray, data: np.ndarray, least: int, bits: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``anchor`` (of ``bits`` bits), ``row``, ``start`` and ``count`` of neighbouring strings with the same anchor."""
+    """``anchor`` (of ``bits`` bits), ``row``, ``start`` and ``count`` of neighbouring strings with the same anchor.
+
+    Periodic text keeps its anchor for thousands of bytes; it is cut into runs of ``least`` strings,
+    so that all text around an anchor is short.
+    """
     size = max(1, min(ANCHOR_BYTES, least // 2))
     row_of = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
     for at in range(0, len(data) - least + 1, STEP_BYTES):
@@ -80,6 +86,8 @@ def anchor_runs(bounds: np.ndarray, data: np.ndarray, least: int, bits: int) ->
             continue
         anchors, row = anchors[whole].view(np.int64), row[whole]
         begin = np.flatnonzero(np.append(True, (np.diff(anchors) != 0) | (np.diff(row) != 0)))
+        runs = -(-np.diff(np.append(begin, len(whole))) // least)
+        begin = np.repeat(begin, runs) + least * _spread(np.zeros_like(runs), runs)
         yield anchors[begin], row[begin], at + whole[begin], np.diff(np.append(begin, len(whole)))
 
 
@@ -183,6 +191,7 @@ def text_around_anchors(rows: pa.Table, notes: pa.Table, least: int, bits: int,
     ids, keys, bounds, data = _texts(rows, notes.filter(is_copy))
     runs = list(anchor_runs(bounds, data, least, bits))
     anchors, common = _shared_anchors(runs, notes.filter(pc.invert(is_copy)))
+    strings = string_hashes(data if common.any() else data[:0], least)
     pieces = [[np.zeros(0, dtype=np.int64)] * 6]
     for anchor, row, start, count in runs:
         at = np.searchsorted(anchors, anchor)
@@ -194,9 +203,8 @@ def text_around_anchors(rows: pa.Table, notes: pa.Table, least: int, bits: int,
         size = count[few] + least - 1
         pieces.append([anchor[few], row[few], start[few], size, _digests(data, start[few], size), np.full(few.sum(), settle)])
         single = _spread(start[often], count[often])
-        size = np.full(len(single), least)
-        digest = _digests(data, single, size)
-        pieces.append([digest, np.repeat(row[often], count[often]), single, size, digest, np.ones(len(single), dtype=bool)])
+        digest = strings[single].view(np.int64)
+        pieces.append([digest, np.repeat(row[often], count[often]), single, np.full(len(single), least), digest, np.ones(len(single), dtype=bool)])
     part, row, start, size, digest, settled = (np.concatenate(column) for column in zip(*pieces, strict=True))
 
     order = np.argsort(digest)
@@ -246,29 +254,26 @@ def prefix_tree(shared: np.ndarray) -> np.ndarray:
     return np.array(nodes, dtype=np.int64).reshape(-1, 3)
 
 
-def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Maximal strings of ``least`` bytes or more that texts of several ids hold.
+def suffix_arrays(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sorted suffixes of texts, a bounded number at a time.
 
-    Text ``i`` is ``data[bounds[i]:bounds[i + 1]]``.  Yields, for each occurrence, the number of
-    its repeat, the length, the smallest id, the text and the position in ``data``.
+    Text ``i`` is ``data[bounds[i]:bounds[i + 1]]``.  Yields, for each suffix, its text, its position in
+    ``data``, the byte to its left and the length of the prefix it shares with the one before, or 0 if
+    that is below ``least``.  Suffixes are left out if all that begin with the same ``least`` bytes belong
+    to one id, or follow the same byte and so are part of longer repeats.
     """
     at = _spread(bounds[:-1], np.maximum(np.diff(bounds) - least + 1, 0))
     hashes = string_hashes(data, least)[at]
     # Suffixes meet by their first ``least`` bytes, so those of other hashes can wait for their turn.
     turns = len(at) // HELD_SUFFIXES + 1
     turn_of = (hashes % np.uint64(turns)).astype(np.int32)
-    known = 0
     for turn in range(turns):
         mine = turn_of == turn
-        for repeat, *occurrence in _scan_suffixes(data, bounds, ids, at[mine], hashes[mine], least):
-            yield repeat + known, *occurrence
-        known += int(mine.sum())
+        yield _sort_suffixes(data, bounds, ids, at[mine], hashes[mine], least)
 
 
-def _scan_suffixes(
-    data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, at: np.ndarray, hashes: np.ndarray, least: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """``maximal_repeats`` of the suffixes at ``at``; there are fewer repeats than suffixes."""
+def _sort_suffixes(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, at: np.ndarray, hashes: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """``suffix_arrays`` of the suffixes at ``at``."""
     text = np.searchsorted(bounds, at, "right") - 1
     # The order of suffixes that differ in their first ``least`` bytes has no meaning.
     order = np.argsort(hashes)
@@ -304,28 +309,61 @@ def _scan_suffixes(
         shared[equal] += same[equal]
         equal &= differ == 0
     shared[1:] = np.minimum(shared[1:], np.minimum(length[1:], length[:-1]))
+    return text, at, left, shared
+
 
-    depth, first, end = prefix_tree(shared).T
-    changes = np.cumsum(np.append(0, left[1:] != left[:-1])[: len(at)])
-    maximal = changes[end - 1] > changes[first]
-    depth, first, end = depth[maximal], first[maximal], end[maximal]
-    edges, owners = np.ravel(np.column_stack([first, end])), np.append(ids[text], NO_ID)
-    earliest, latest = (f.reduceat(owners, edges)[::2] if len(edges) else edges for f in (np.minimum, np.maximum))
-    several = earliest < latest
-    depth, first, end, earliest = (c[several] for c in (depth, first, end, earliest))
-    size = end - first
-    turn = np.cumsum(size) // HELD_OCCURRENCES
-    for at_once in np.split(np.arange(len(size)), np.flatnonzero(np.diff(turn)) + 1):
-        member, times = _spread(first[at_once], size[at_once]), size[at_once]
-        yield *(np.repeat(c, times) for c in (at_once, depth[at_once], earliest[at_once])), text[member], at[member]
+def maximal_repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Maximal strings of ``least`` bytes or more that texts of several ids hold.
+
+    Text ``i`` is ``data[bounds[i]:bounds[i + 1]]``.  Yields, for each occurrence, the number of
+    its repeat, the length, the smallest id, the text and the position in ``data``.
+    """
+    known = 0
+    for text, at, left, shared in suffix_arrays(data, bounds, ids, least):
+        depth, first, end = prefix_tree(shared).T
+        changes = np.cumsum(np.append(0, left[1:] != left[:-1])[: len(at)])
+        maximal = changes[end - 1] > changes[first]
+        depth, first, end = depth[maximal], first[maximal], end[maximal]
+        edges, owners = np.ravel(np.column_stack([first, end])), np.append(ids[text], NO_ID)
+        earliest, latest = (f.reduceat(owners, edges)[::2] if len(edges) else edges for f in (np.minimum, np.maximum))
+        several = earliest < latest
+        depth, first, end, earliest = (c[several] for c in (depth, first, end, earliest))
+        size = end - first
+        turn = np.cumsum(size) // HELD_OCCURRENCES
+        for at_once in np.split(np.arange(len(size)), np.flatnonzero(np.diff(turn)) + 1):
+            member, times = _spread(first[at_once], size[at_once]), size[at_once]
+            yield *(np.repeat(c, times) for c in (at_once + known, depth[at_once], earliest[at_once])), text[member], at[member]
+        # There are fewer repeats than suffixes.
+        known += len(at)
+
+
+def longest_earlier(shared: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each suffix of a suffix array, the length of its longest prefix that a smaller id has as well.
+
+    ``shared`` is as in ``prefix_tree``.  The tree is walked level by level from its root, and only
+    branches that hold several ids are followed.
+    """
+    longest, place = np.zeros(len(shared), dtype=np.int64), np.arange(len(shared))
+    for depth in np.unique(shared[shared > 0]):
+        begin = np.flatnonzero(shared < depth)
+        if not len(begin):
+            break
+        size = np.diff(np.append(begin, len(shared)))
+        later = ids > np.repeat(np.minimum.reduceat(ids, begin), size)
+        longest[place[later]] = depth
+        several = np.repeat(np.logical_or.reduceat(later, begin), size)
+        place, shared, ids = place[several], shared[several], ids[several]
+    return longest
 
 
 def later_cover(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     """Text, position in ``data`` and length of what repeats cover in texts after their first one."""
-    gone = np.zeros(len(data) + 1, dtype=bool)
-    for _, length, first_id, text, at in maximal_repeats(data, bounds, ids, least):
-        later = ids[text] > first_id
-        gone[:-1] |= _covered(len(data), at[later], length[later])
+    starts = np.zeros(len(data) + 1, dtype=np.int32)
+    for text, at, _, shared in suffix_arrays(data, bounds, ids, least):
+        length = longest_earlier(shared, ids[text])
+        starts[at[length > 0]] += 1
+        np.subtract.at(starts, (at + length)[length > 0], 1)
+    gone = np.cumsum(starts, dtype=np.int32) > 0
     opens, closes = gone & ~np.append(False, gone[:-1]), gone.copy()
     opens[bounds] = gone[bounds]
     closes[:-1] &= ~gone[1:] | opens[1:]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,51 @@ def test_anchors_are_reported_in_few_small_rows():
     assert not common.any()
 
 
+def test_long_periodic_text_takes_little_memory():
+    # Made-up texts: one pattern over and over, beside many short passages that two documents share.
+    rng = random.Random(5)
+    passages = ["".join(rng.choices("abcdefgh", k=120)) for _ in range(1500)]
+    texts = [f"{i}{'+-' * 10_000}{i}{''.join(f'{i}{p}' for p in passages)}" for i in (1, 2)]
+    rows = pa.table({"block": [0, 0], "id": [1, 2], "key": [1, 2], "text": texts})
+    none = rows.select(["block", "id", "key"]).slice(0, 0).append_column("share", pa.array([], pa.int64()))
+    reports = repeats.report_anchors(rows, none, 50, 40)
+    marks = pa.concat_tables([repeats.mark_shared(reports.slice(i, 1), 10) for i in range(len(reports))])
+    notes = pa.concat_tables([marks, none], promote_options="default")
+    around = repeats.text_around_anchors(rows, notes, 50, 40, False).sort_by("part").combine_chunks()
+    tracemalloc.start()
+    found = pa.Table.from_batches(repeats.scan_for_cover(iter(around.to_batches()), 50))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
+    gone = np.zeros(len(texts[1]), dtype=bool)
+    for start, length in zip(found["start"].to_pylist(), found["length"].to_pylist(), strict=True):
+        gone[start : start + length] = True
+    assert set(found["id"].to_pylist()) == {2}
+    assert "".join(c for c, g in zip(texts[1], gone, strict=True) if not g) == "2" * 1502
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_longest_prefix_of_an_earlier_document(seed):
+    rng = random.Random(seed)
+    suffixes = sorted("".join(rng.choices("ab", k=12)) for _ in range(60))
+    ids = np.array([rng.randrange(8) for _ in suffixes])
+
+    def common(a, b):
+        return next((k for k in range(12) if a[k] != b[k]), 12)
+
+    shared = np.array([0, *(common(a, b) for a, b in zip(suffixes, suffixes[1:], strict=False))])
+    want = [max((common(a, b) for b, j in zip(suffixes, ids, strict=True) if j < i), default=0) for a, i in zip(suffixes, ids, strict=True)]
+    assert repeats.longest_earlier(shared, ids).tolist() == want
+
+
+def test_periodic_text_matches_brute_force(spark):
+    # Made-up texts of patterns that go on for much longer than the strings compared.
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choice(["=", "-+", "abc ", f"own {i} "]) * rng.randint(1, 90) for _ in range(5))) for i in range(40)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), 20).collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) == expected(rows, 20)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
