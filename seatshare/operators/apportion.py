Rank only contested seats of a house (fair_house_apportionment)

Symptom: fair_house_apportionment shuffled 220 MB for 2.8 million small input rows.
Evidence: about three seats per unit were listed and sorted, and their winners joined back to all units; the house size was added up a second time; units without seats went through every join.
Fix: the claims of a house are added up at 16 steps between the two divisors, so about one seat for every three units is left to rank, and only units with such a seat are joined to the winners. The house size comes from the first sums. Rows without seats are dropped once the latest apportionment is known.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 786 -> 459 s, shuffle 2.48 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 2807 -> 1284 s, shuffle 15.20 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.45 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 875 -> 411 MB; with hot keys, at 1 GB of input CPU 518 -> 423 s, shuffle 1.43 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -4,12 +4,13 @@ Every unit of a house gets one seat; each further one goes to the unit with the
 ``people / sqrt(s * (s + 1))`` at its ``s`` seats so far.  Dealing seats one by one would need
 a loop per house.  Here two divisors enclose the one that fills the house:
 
-* at ``total people / seats left`` the units' quotients claim no more seats than there are, so
-  those seats are certain;
+* at ``total people / seats left`` the units' quotients claim no more seats than there are;
 * at a divisor smaller by one and a half seats per unit they claim at least as many.
 
-Only the few seats between the two (about three per unit, however large the house) are listed
-and ranked, over as many tasks as they need.
+The claims are added up at evenly spaced steps between the two.  Seats claimed where the house
+still has enough are certain, and no unit gets more than it claims where the house is short.
+Only the few seats between these steps (about one for every three units, however large the
+house) are listed and ranked, over as many tasks as they need.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from seatshare.operators.ranking import number_rows
 from seatshare.operators.totals import attach_group_aggregates
 from seatshare.sources.tables import cut_lineage
 
+# Steps between the two divisors: more of them leave fewer seats to rank, but are more sums per house.
+STEPS = 16
+
 
 def claimed(quotient: Column) -> Column:
     """The most seats ``s`` with ``s * (s + 1) <= quotient ** 2``."""
@@ -39,28 +43,40 @@ def squared_priority(people: str, seats: str) -> tuple[Column, Column]:
     return (square - rest) / shares, rest / shares
 
 
-def equal_proportions(units: DataFrame, house: list[str], unit: str, people: str, seats: str, name: str) -> DataFrame:
-    """Add each unit's fair share (``name``) of its house's seats.
+def equal_proportions(
+    units: DataFrame, house: list[str], unit: str, people: str, seats: str, name: str, size: str = "house_size"
+) -> DataFrame:
+    """Add each unit's fair share (``name``) of its house's seats and their number (``size``).
 
     ``units`` has one row per ``unit`` of each ``house`` (key columns, not null), with
     ``people`` and ``seats`` above 0; the sum of ``seats`` is shared out.  Ties go to more
     people, then to the smaller ``unit``.
     """
-    totals = {"__people": F.sum(people), "__units": F.count(F.lit(1)), "__seats": F.sum(seats)}
+    totals = {"__people": F.sum(people), "__units": F.count(F.lit(1)), size: F.sum(seats)}
     sized = attach_group_aggregates(cut_lineage(units), house, totals)
-    part, left = F.col(people) / F.col("__people"), F.col("__seats") - F.col("__units")
-    # One seat of slack on both sides covers the rounding of the quotients.
-    sized = sized.withColumn("__sure", F.greatest(F.lit(0), claimed(part * left) - 1)).withColumn(
-        "__most", claimed(part * (left + 1 + 1.5 * F.col("__units"))) + 1
-    )
-    sized = cut_lineage(attach_group_aggregates(sized, house, {"__dealt": F.sum("__sure")}))
-    listed = sized.select(
-        *house, unit, people, (left - F.col("__dealt")).alias("__open"),
-        F.explode(F.sequence(F.col("__sure") + 1, F.col("__most"))).alias("__held"),
+    part, left = F.col(people) / F.col("__people"), F.col(size) - F.col("__units")
+    width = (1 + 1.5 * F.col("__units")) / STEPS
+    # One more step on both sides covers the rounding of the quotients.
+    steps = [F.greatest(F.lit(0), left + k * width) for k in range(-1, STEPS + 2)]
+    sized = sized.withColumn("__claims", F.array(*[claimed(part * step) for step in steps]))
+    sums = F.array(*[F.sum(F.col("__claims")[k]) for k in range(len(steps))])
+    sized = attach_group_aggregates(sized, house, {"__dealt": sums})
+    enough = F.size(F.filter("__dealt", lambda dealt: dealt <= left))
+    sized = cut_lineage(sized.select(
+        *units.columns, size, (left - F.col("__dealt")[enough - 2]).alias("__open"),
+        F.col("__claims")[enough - 2].alias("__sure"), F.col("__claims")[enough + 1].alias("__most"),
+    ))
+    contested = sized.where("__most > __sure")
+    listed = contested.select(
+        *house, unit, people, "__open", F.explode(F.sequence(F.col("__sure") + 1, F.col("__most"))).alias("__held")
     )
     whole, fraction = squared_priority(people, "__held")
     ties = [fraction.desc(), F.desc(people), F.asc(unit)]
     ranked = number_rows(listed, house, whole, True, ties, "__nth", dtype="bigint")
     won = ranked.where("__nth <= __open").groupBy(*house, unit).agg(F.count(F.lit(1)).alias("__won"))
+    # Most units have no seat among the ranked ones and need no look-up.
+    shared = contested.join(won, [*house, unit], "left").unionByName(
+        sized.where("__most = __sure"), allowMissingColumns=True
+    )
     fair = 1 + F.col("__sure") + F.coalesce("__won", F.lit(0))
-    return sized.join(won, [*house, unit], "left").select(*units.columns, fair.cast("bigint").alias(name))
+    return shared.select(*units.columns, size, fair.cast("bigint").alias(name))

@@ -36,21 +36,22 @@ def seated_units(seats: DataFrame, codes: DataFrame, population: DataFrame, peop
     ``population`` has ``polity``, ``name``, ``year`` and the column ``people``.
     """
     names = codes.select("polity", "code", "name").distinct()
-    named = latest_apportionment(seats).join(sorted_join(names), ["polity", "code"])
+    seated = latest_apportionment(seats).where("seats > 0")
+    named = seated.join(sorted_join(names), ["polity", "code"])
     joined = named.join(sorted_join(population.select(*KEYS, people)), KEYS)
     units = joined.groupBy("polity", F.col("code").alias("state"), "year").agg(
         F.max("name").alias("state_name"), F.max(people).alias(people), F.max("seats").alias("n_reps")
     )
-    return units.where((F.col("n_reps") > 0) & (F.col(people) > 0))
+    return units.where(F.col(people) > 0)
 
 
 def fair_house_apportionment(units: DataFrame) -> DataFrame:
     """Add each unit's fair share of its house (``fair_seats``) to ``seated_units``."""
     columns = ["polity", "state", "year", "state_name", "apportioned_pop", "n_reps"]
-    house = ["polity", "year"]
-    fair = equal_proportions(units.select(*columns), house, "state", "apportioned_pop", "n_reps", "fair_seats")
-    sized = attach_group_aggregates(cut_lineage(fair), house, {"house_size": F.sum("n_reps")})
-    return sized.select(*columns, "house_size", "fair_seats", (F.col("n_reps") - F.col("fair_seats")).alias("difference"))
+    fair = equal_proportions(
+        units.select(*columns), ["polity", "year"], "state", "apportioned_pop", "n_reps", "fair_seats", "house_size"
+    )
+    return fair.select(*columns, "house_size", "fair_seats", (F.col("n_reps") - F.col("fair_seats")).alias("difference"))
 
 
 def senate_majority(population: DataFrame, codes: DataFrame) -> DataFrame:

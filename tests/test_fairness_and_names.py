@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from seatshare.operators import apportion
 from seatshare.operators.apportion import equal_proportions
 from seatshare.plans import fairness, names
 from seatshare.plans.census import census_panel
@@ -52,6 +53,25 @@ def test_equal_proportions(spark):
     assert sorted((r.house, r.unit, r.fair) for r in got) == sorted(want)
 
 
+def test_few_seats_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    def counting(seats, *args, **options):
+        ranked.append(seats.count())
+        return number_rows(seats, *args, **options)
+
+    number_rows = apportion.number_rows
+    monkeypatch.setattr(apportion, "number_rows", counting)
+    people = [1000 + 37 * i * i % 90_001 for i in range(300)]
+    units = spark.createDataFrame(
+        [("h", f"u{i:03}", p, 10) for i, p in enumerate(people)], "house string, unit string, people bigint, seats int"
+    )
+    got = sorted(equal_proportions(units, ["house"], "unit", "people", "seats", "fair").collect())
+    assert ranked[0] < len(people) / 2
+    assert [r.fair for r in got] == dealt_one_by_one(people, 3000)
+    assert {r.house_size for r in got} == {3000}
+
+
 def test_census_panel_broadcasts_no_table(spark, capsys):
     people = small_table(spark, "polity, name, year, population", "'P', 'Elm', 1800, 90L")
     census_panel(people, people.withColumnRenamed("population", "subgroup_pop")).explain()
@@ -82,6 +102,17 @@ def test_seated_units_use_the_latest_apportionment(spark):
     assert sorted((r.state, r.house_size, r.fair_seats, r.difference) for r in fair.collect()) == [("A", 3, 2, 0), ("B", 3, 1, 0)]
 
 
+def test_a_latest_apportionment_without_seats_hides_earlier_ones(spark):
+    seats = table(
+        spark, SEATS, ("P", "A", 1789, 5), ("P", "A", 1793, 0), ("Q", "A", 1789, 5), ("Q", "A", 1793, None),
+        ("R", "A", 1793, 0), ("R", "A", 1793, 4), (None, "A", 1793, 4), ("R", None, 1793, 4), ("R", "A", None, 4),
+    )
+    codes = table(spark, CODES, *[(p, "A", n) for p in "PQR" for n in ("Ash", "Oak")])
+    people = table(spark, PEOPLE, *[(p, "Ash", 1790, 50) for p in "PQR"], ("R", "Oak", 1790, None), ("R", "Ash", None, 9))
+    units = fairness.seated_units(seats, codes, people, "population")
+    assert [tuple(r) for r in units.collect()] == [("R", "A", 1790, "Oak", 50, 4)]
+
+
 def test_senate_majority(spark):
     people = [("P", n, 1800, p) for n, p in (("A", 10), ("B", 20), ("C", 20), ("D", 50), ("Total", 100))]
     people += [("P", "A", 1800, 5), ("P", "E", 1800, None), ("P", "A", 1810, 7)]
