Join seats to population once for all indices (index_global_rank)

Symptom: index_global_rank shuffled 122 MB and read 140 MB of shuffled rows for 0.01 GB of input.
Evidence: the population totals were joined back to the rows they came from, so the plan joined seats to population twice; rows that cannot have an index were shuffled and written too.
Fix: the joined rows are written once and read for the totals and for the indices. The ranking drops units without seats or people before the totals are attached, and keeps five columns of the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 341 s, shuffle 1.33 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 222 -> 185 MB; at 6 GB of input CPU 1334 -> 1036 s, shuffle 10.26 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.35 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 336 -> 296 s, shuffle 1.03 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 239 -> 218 MB.

@@ -52,13 +52,14 @@ def log_index_rows(seats: DataFrame, codes: DataFrame, population: DataFrame, ye
     """House and senate indices for every seat row, optionally for some years.
 
     The year filter keeps or drops whole (polity, year) groups, so it is
-    applied before the totals and reaches the population scan.
+    applied before the totals and reaches the population scan.  The joined rows
+    are read for the totals and again to attach them, so they are written once.
     """
     panel = tidy_seat_panel(seats, codes)
     if years is not None:
         panel = panel.where(F.col("year").isin(list(years)))
         population = population.where(F.col("year").isin(list(years)))
-    return add_log_indices(seats_with_population(panel, population))
+    return add_log_indices(cut_lineage(seats_with_population(panel, population)))
 
 
 def report_label(state: str, share: str, index: str) -> F.Column:
@@ -101,9 +102,10 @@ def index_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def index_global_rank(rows: DataFrame) -> DataFrame:
     """One global order of all unit-years by house index, descending."""
-    vals = rows.where(F.col("rep_index").isNotNull()).select("polity", "state", "year", "population", "rep_index")
+    # No index without seats and people: such rows can go before the totals are joined to them.
+    vals = rows.where("n_reps <> 0 AND population <> 0").where(F.col("rep_index").isNotNull())
     ranked = number_rows(
-        vals, [], "rep_index", True,
+        cut_lineage(vals.select("polity", "state", "year", "population", "rep_index")), [], "rep_index", True,
         [F.asc("polity"), F.asc("state"), F.asc("year"), F.asc_nulls_last("population")],
         "global_rank", dtype="bigint",
     )
@@ -186,7 +188,7 @@ def index_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_global_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global rank of all unit-years by house index."""
-    return index_global_rank(cut_lineage(_rows(spark, data_dir)))
+    return index_global_rank(_rows(spark, data_dir))
 
 
 def unit_order_by_index_job(spark: SparkSession, data_dir: str) -> DataFrame:

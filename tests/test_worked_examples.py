@@ -38,6 +38,26 @@ def test_house_index_report(spark):
     assert (a.label, found["?"].label) == ("A: 80%, RI: -3.69", "?: NA%, RI: NA")
 
 
+def test_index_global_rank_leaves_out_units_without_seats_or_people(spark):
+    seat_rows = [("P", "A", 1803, 3), ("P", "B", 1803, 1), ("P", "C", 1803, 0), ("P", "D", 1803, None), ("P", "E", 1803, 2)]
+    seat_rows += [("P", "F", 1803, 4), ("P", None, 1803, 1), (None, "A", 1803, 1)]
+    people = [("Ash", 30), ("Birch", 12), ("Birch", 20), ("Cedar", 40), ("Dill", 5), ("Fir", 0)]
+    rows = indices.log_index_rows(
+        spark.createDataFrame(seat_rows, SEATS),
+        spark.createDataFrame([("P", n[0], n) for n in ("Ash", "Birch", "Cedar", "Dill", "Elm", "Fir")], CODES),
+        spark.createDataFrame([("P", n, 1800, p) for n, p in people], PEOPLE),
+    )
+    got = sorted(indices.index_global_rank(rows).collect())
+    assert [tuple(r)[:5] for r in got] == [(1, "P", "A", 1800, 30), (2, "P", "B", 1800, 12), (3, "P", "B", 1800, 20)]
+    # 11 seats and 107 people in all, also those of units without an index.
+    assert [r.rep_index for r in got] == pytest.approx([math.log(s / 11 * 107 / p) for s, p in ((3, 30), (1, 12), (1, 20))])
+
+
+def test_index_rows_are_joined_once(spark, small_dir, capsys):
+    indices.log_index_all_years_job(spark, small_dir).explain()
+    assert "FileScan" not in capsys.readouterr().out
+
+
 def test_delegation_party_report(spark):
     members = [("P", "A", "Democrat"), ("P", "A", "Independent"), ("P", "B", "Democrat"), ("P", "B", "Democrat")]
     members += [("P", "C", "Democrat")] * 3 + [("P", "D", "Independent")] * 2
