Sort by the key column itself when numbering rows (index_global_rank)

Symptom: numbering rows shuffled and wrote the sort key twice.
Evidence: the exchange that sorts the rows of index_global_rank carried the index and a copy of it.
Fix: a key that is a column is sorted by as it is; only a computed key gets a column of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 341 s, shuffle 1.33 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 222 -> 185 MB; at 6 GB of input CPU 1334 -> 1036 s, shuffle 10.26 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.35 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 336 -> 296 s, shuffle 1.03 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 239 -> 218 MB.

@@ -62,9 +62,11 @@ def number_rows(
     Returns ``df`` with a column ``name`` of type ``dtype`` (``"bigint"`` for groups
     beyond two billion rows).
     """
-    key = F.col(key) if isinstance(key, str) else key
-    work = df.drop(name).withColumn("__rk_key", key)
-    in_key_order = F.desc_nulls_last("__rk_key") if descending else F.asc_nulls_last("__rk_key")
+    work = df.drop(name)
+    if not isinstance(key, str):
+        # Computed once per row instead of in every comparison of the sort.
+        work, key = work.withColumn("__rk_key", key), "__rk_key"
+    in_key_order = F.desc_nulls_last(key) if descending else F.asc_nulls_last(key)
     placed = number_table(work, [*[F.asc(c) for c in partition_by], in_key_order, *tiebreak], "__rk_place")
     number = F.col("__rk_place")
     if partition_by:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seatshare.operators import ranking
 from seatshare.operators.density import kernel_density
 from seatshare.operators.ranking import number_rows, number_table
 from seatshare.operators.totals import attach_group_count, attach_group_sum, strict_sum
@@ -95,6 +96,23 @@ def test_number_rows_over_whole_table(spark):
     assert sorted(result.values()) == list(range(1, len(rows) + 1))
 
 
+def test_number_rows_sorts_by_a_column_without_copying_it(spark):
+    df = spark.range(9).select(F.col("id").alias("v"), (F.col("id") % 2).alias("g"))
+    sorted_columns = []
+
+    def noting(rows, *args):
+        sorted_columns.append(rows.columns)
+        return number_table(rows, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ranking, "number_table", noting)
+        by_column = number_rows(df, ["g"], "v", True, [], "n")
+        by_expression = number_rows(df, ["g"], -F.col("v"), False, [], "n")
+    assert sorted_columns[0] == ["v", "g"]
+    assert by_column.columns == by_expression.columns == ["v", "g", "n"]
+    assert sorted(by_column.collect()) == sorted(by_expression.collect())
+
+
 @pytest.fixture
 def small_tasks(spark):
     """Keep the tasks of a shuffle apart, however few rows they hold."""
